@@ -1,0 +1,26 @@
+"""Expand rows carrying a multiplicity back into that many rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def replicate_rows(df: DataFrame, count: str, chunk_rows: int = 100_000) -> DataFrame:
+    """Emit each row ``count`` times (rows with a count below 1 vanish) and drop
+    the count column.
+
+    A row with a huge count would make one task emit all its copies, so each
+    row is first cut into chunks of at most ``chunk_rows`` copies, the chunks
+    are spread over the cluster, and every chunk is expanded where it lands.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    n = F.col(count).cast("long")
+    chunks = df.where(n > 0).withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows)))
+    )
+    spread = chunks.repartition(parts, "__chunk", *[c for c in df.columns if c != count])
+    size = F.least(F.lit(chunk_rows).cast("long"), n - F.col("__chunk") * chunk_rows)
+    expanded = spread.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+    return expanded.select(*[c for c in df.columns if c != count])
