@@ -49,43 +49,67 @@ QUARANTINE_SCHEMA = "file_name string, line_no int, line string"
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 _SHAPE = rf"^{_FIELD}(?:,{_FIELD}){{{len(REGISTRATION_HEADER) - 1}}}$"
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^-?[0-9]+$"
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.startswith('"'), inner).otherwise(field)
+_RAW_SCHEMA = ", ".join(f"{name} string" for name, _ in REGISTRATION_COLUMNS)
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``__good`` and the 17 typed registration columns to data lines
-    (headers and empty lines already removed)."""
-    fields = F.split(F.col("line"), _COMMA_OUTSIDE_QUOTES, -1)
-    typed, checks = [], [F.col("line").rlike(_SHAPE)]
-    for i, (name, kind) in enumerate(REGISTRATION_COLUMNS):
-        text = _unquote(F.get(fields, i))
+    (headers and empty lines already removed).
+
+    The full-line pattern decides the shape: exactly 17 fields, each either
+    unquoted without quotes or commas, or quoted with inner quotes doubled.
+    Lines of that shape are then split by Spark's CSV parser (``from_csv``),
+    once per line, into 17 text fields that are checked and converted.
+    """
+    shaped = lines.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.col("line").rlike(_SHAPE).alias("__shape"),
+        F.from_csv(F.col("line"), _RAW_SCHEMA, _CSV_OPTIONS).alias("__raw"),
+    )
+    typed, checks = [], [F.col("__shape")]
+    for name, kind in REGISTRATION_COLUMNS:
+        text = F.col("__raw")[name]
         if kind == "string":
             typed.append(F.nullif(text, F.lit("")).alias(name))
             continue
-        value = F.when(text.isin("", "NA"), F.lit(None).cast(kind)).otherwise(text.try_cast(kind))
-        checks.append(text.isin("", "NA") | (text.rlike(_INTEGER) & text.try_cast(kind).isNotNull()))
+        missing = text.isNull() | (text == F.lit("")) | (text == F.lit("NA"))
+        number = text.try_cast(kind)
+        checks.append(missing | (text.rlike(_INTEGER) & number.isNotNull()))
         if name == "dol_vehicle_id":
-            checks.append(text != F.lit(""))
-        typed.append(value.alias(name))
+            checks.append(text.isNotNull() & (text != F.lit("")))
+        typed.append(F.when(missing, F.lit(None).cast(kind)).otherwise(number).alias(name))
     good = checks[0]
     for c in checks[1:]:
         good = good & F.coalesce(c, F.lit(False))
-    return lines.select("file_name", "line_no", "line", F.coalesce(good, F.lit(False)).alias("__good"), *typed)
+    return shaped.select(
+        "file_name", "line_no", "line", F.coalesce(good, F.lit(False)).alias("__good"), *typed
+    )
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Drop empty lines and header lines, a header being any line equal to the
-    first line of its file. The first lines form a table with one row per file,
-    joined back to the lines."""
-    first = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("__header"))
+    first line of its file.
+
+    The first line number of each file comes from a hash aggregation over the
+    two narrow columns file_name and line_no; the header texts (one row per
+    file) are then fetched by joining those numbers back, and joined to the
+    lines. Taking the text with ``min_by`` directly would need a sort-based
+    aggregation over every line.
+    """
+    first = lines.groupBy("file_name").agg(F.min("line_no").alias("__first"))
     first = first.withColumnRenamed("file_name", "__file")
-    joined = lines.join(first, lines["file_name"] == F.col("__file"), "inner")
+    headers = (
+        lines.join(first, (lines["file_name"] == F.col("__file")) & (lines["line_no"] == F.col("__first")))
+        .select(F.col("file_name").alias("__hfile"), F.col("line").alias("__header"))
+        .distinct()
+    )
+    joined = lines.join(headers, lines["file_name"] == F.col("__hfile"), "inner")
     return joined.where(
         (F.col("line") != F.lit("")) & (F.col("line") != F.col("__header"))
     ).select(*lines.columns)
@@ -116,8 +140,16 @@ def ingest_registration_csv(
 ) -> DataFrame:
     """Write parsed registrations to ``good_path`` and bad lines (file_name,
     line_no, line) to ``quarantine_path``, both Parquet and both replacing
-    earlier output, and return the registrations read back."""
-    good, bad = parse_registration_lines(lines)
-    good.write.mode("overwrite").parquet(good_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    earlier output, and return the registrations read back.
+
+    Lines are classified once: the classified rows are persisted for the two
+    writes and released afterwards (lost blocks are recomputed from the
+    lines), so each line is parsed a single time.
+    """
+    classified = classify_lines(data_lines(lines)).persist()
+    try:
+        good_rows(classified).write.mode("overwrite").parquet(good_path)
+        bad_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        classified.unpersist()
     return spark.read.schema(registration_schema()).parquet(good_path)
