@@ -22,10 +22,11 @@ def previous_row(
 
     A plain ``lag`` over ``partitionBy(key)`` sends every row of a key to one
     task, so a key with a large share of the rows becomes a straggler. With a
-    ``segment`` (an expression that never decreases along ``order``, such as the
-    year of a date) the lag runs per (key, segment) instead. The first row of a
-    segment then takes the last row of the nearest earlier segment of the same
-    key, found from a table with one row per (key, segment).
+    ``segment`` (a non-NULL expression that never decreases along ``order``,
+    such as the year of a date) the lag runs per (key, segment) instead. The
+    first row of a segment then takes the last row of the nearest earlier
+    segment of the same key, found from a table with one row per (key,
+    segment).
     """
     if segment is None:
         w = Window.partitionBy(key).orderBy(*order)
@@ -42,23 +43,24 @@ def previous_row(
         "*",
         *[F.lag(c).over(w).alias("__local_" + c) for c in carry],
         F.lag(F.lit(True)).over(w).isNotNull().alias("__local_has"),
+        F.lead(F.lit(True)).over(w).isNull().alias("__is_tail"),
     )
-    tails = seg.groupBy(key, "__seg").agg(
-        F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias("__c_" + c) for c in carry])).alias("__last")
-    )
-    w_seg = Window.partitionBy(key).orderBy("__seg")
-    before = tails.select(
+    # the last row of each segment, read off the same windowed rows (one
+    # shuffle serves both uses), then the tail of the previous segment
+    tails = local.where(F.col("__is_tail")).select(
         F.col(key).alias("__tkey"),
         F.col("__seg").alias("__tseg"),
-        F.lag("__last").over(w_seg).alias("__before"),
+        F.struct(*[F.col(c).alias("__c_" + c) for c in carry]).alias("__last"),
     )
+    w_seg = Window.partitionBy("__tkey").orderBy("__tseg")
+    before = tails.select("__tkey", "__tseg", F.lag("__last").over(w_seg).alias("__before"))
     joined = local.join(
         before,
         local[key].eqNullSafe(F.col("__tkey")) & (local["__seg"] == F.col("__tseg")),
         "left",
     )
     has_prev = F.col("__local_has") | F.col("__before").isNotNull()
-    out = joined.select(
+    return joined.select(
         *[local[c] for c in df.columns],
         *[
             F.when(F.col("__local_has"), F.col("__local_" + c))
@@ -68,4 +70,3 @@ def previous_row(
         ],
         has_prev.alias("__has_prev"),
     )
-    return out

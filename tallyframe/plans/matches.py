@@ -110,9 +110,12 @@ def top_scorers(
     ``keep_ties`` only the goals order, and equal totals share a rank.
     """
     year = F.year("date")
-    stage = results.where(
-        final_stage(F.col("tournament"), tournament) & (year >= min_year)
-    ).select(*MATCH_KEYS, "tournament", "country", year.alias("year"))
+    # the same cut as year >= min_year, written on the column itself so that it
+    # reaches the Parquet scan and skips row groups of older matches
+    since = F.col("date") >= F.make_date(F.lit(min_year), F.lit(1), F.lit(1))
+    stage = results.where(final_stage(F.col("tournament"), tournament) & since).select(
+        *MATCH_KEYS, "tournament", "country", year.alias("year")
+    )
     totals = (
         goals_per_match(goals)
         .join(stage, MATCH_KEYS, "inner")
