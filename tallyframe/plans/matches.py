@@ -99,6 +99,7 @@ def top_scorers(
     min_year: int = 1990,
     top: int = 2,
     keep_ties: bool = False,
+    split_by_host: bool = True,
 ) -> DataFrame:
     """The best scorers of each edition (tournament as stored, year) since
     ``min_year``.
@@ -107,7 +108,10 @@ def top_scorers(
     with two hosts splits a player's total by host. Within an edition the
     totals are dense-ranked by goals descending and then by scorer (NULL
     first), so equal totals of different players get different ranks; with
-    ``keep_ties`` only the goals order, and equal totals share a rank.
+    ``keep_ties`` only the goals order, and equal totals share a rank. With
+    ``split_by_host=False`` a player's goals are summed over all hosts of the
+    edition, and the column ``hosts`` lists them (sorted, joined by `` / ``)
+    in place of ``country``.
     """
     year = F.year("date")
     # the same cut as year >= min_year, written on the column itself so that it
@@ -116,15 +120,21 @@ def top_scorers(
     stage = results.where(final_stage(F.col("tournament"), tournament) & since).select(
         *MATCH_KEYS, "tournament", "country", year.alias("year")
     )
-    totals = (
-        goals_per_match(goals)
-        .join(stage, MATCH_KEYS, "inner")
-        .groupBy("tournament", "year", "country", "scorer", "team")
-        .agg(F.sum("goals").alias("goals"))
-    )
+    joined = goals_per_match(goals).join(stage, MATCH_KEYS, "inner")
+    if split_by_host:
+        place = "country"
+        totals = joined.groupBy("tournament", "year", "country", "scorer", "team").agg(
+            F.sum("goals").alias("goals")
+        )
+    else:
+        place = "hosts"
+        totals = joined.groupBy("tournament", "year", "scorer", "team").agg(
+            F.sum("goals").alias("goals"),
+            F.array_join(F.array_sort(F.collect_set("country")), " / ").alias("hosts"),
+        )
     order = [F.desc("goals")] if keep_ties else [F.desc("goals"), F.asc_nulls_first("scorer")]
     ranked = top_per_group(totals, ["tournament", "year"], order, top, method="dense_rank")
-    return ranked.select("scorer", "team", "goals", "rank", "year", "tournament", "country")
+    return ranked.select("scorer", "team", "goals", "rank", "year", "tournament", place)
 
 
 def run_top_scorers(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +169,51 @@ WHERE rank <= 2
 """
 
 
+def run_top_scorers_shared_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    return top_scorers(
+        read_table(spark, folder, "goal_scorers"), read_table(spark, folder, "match_results"), keep_ties=True
+    )
+
+
+def run_top_scorers_across_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return top_scorers(
+        read_table(spark, folder, "goal_scorers"), read_table(spark, folder, "match_results"), split_by_host=False
+    )
+
+
+TOP_SCORERS_SHARED_RANKS_SQL = TOP_SCORERS_SQL.replace(
+    "ORDER BY goals DESC, scorer ASC NULLS FIRST", "ORDER BY goals DESC"
+)
+
+TOP_SCORERS_ACROSS_HOSTS_SQL = """
+WITH per_match AS (
+    SELECT date, home_team, away_team, team, scorer, count(*) AS goals
+    FROM goal_scorers
+    WHERE own_goal IS NULL OR lower(own_goal) IN ('false', '0')
+    GROUP BY date, home_team, away_team, team, scorer
+),
+editions AS (
+    SELECT r.tournament, CAST(year(r.date) AS INTEGER) AS year, p.scorer, p.team,
+           CAST(sum(p.goals) AS BIGINT) AS goals,
+           string_agg(DISTINCT r.country, ' / ' ORDER BY r.country) AS hosts
+    FROM per_match p
+    JOIN match_results r
+      ON r.date = p.date AND r.home_team = p.home_team AND r.away_team = p.away_team
+    WHERE contains(lower(r.tournament), 'world cup')
+      AND NOT contains(lower(r.tournament), 'qualification')
+      AND year(r.date) >= 1990
+    GROUP BY r.tournament, year(r.date), p.scorer, p.team
+)
+SELECT scorer, team, goals, rank, year, tournament, hosts
+FROM (
+    SELECT *, CAST(dense_rank() OVER (
+        PARTITION BY tournament, year ORDER BY goals DESC, scorer ASC NULLS FIRST) AS INTEGER) AS rank
+    FROM editions
+)
+WHERE rank <= 2
+"""
+
+
 TOP_SCORERS_CSV_SCHEMA = (
     "scorer string, team string, goals bigint, rank int, year int, tournament string, country string"
 )

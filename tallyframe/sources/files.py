@@ -80,6 +80,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     )
 
 
+# Marks a quoted empty field while reading: Spark would otherwise read it as
+# NULL, because NULL is also written as the empty text.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` with a declared schema."""
-    return spark.read.csv(path, header=True, schema=schema, escape='"')
+    """Read a CSV folder written by :func:`write_csv` with a declared schema.
+
+    An unquoted empty field is NULL and a quoted one (``""``) the empty string,
+    so the rows written come back unchanged.
+    """
+    df = spark.read.csv(path, header=True, schema=schema, escape='"', emptyValue=_EMPTY_MARK)
+    return df.select(
+        *[
+            F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c)
+            if t == "string"
+            else F.col(c)
+            for c, t in df.dtypes
+        ]
+    )

@@ -16,6 +16,8 @@ CASES = [
     (m.run_scorer_career_goals, m.SCORER_CAREER_GOALS_SQL),
     (m.run_orphan_goals, m.ORPHAN_GOALS_SQL),
     (m.run_export_top_scorers_csv, m.TOP_SCORERS_SQL),
+    (m.run_top_scorers_shared_ranks, m.TOP_SCORERS_SHARED_RANKS_SQL),
+    (m.run_top_scorers_across_hosts, m.TOP_SCORERS_ACROSS_HOSTS_SQL),
 ]
 
 
