@@ -70,10 +70,11 @@ def latest_rows(
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     values = [c for c in columns if c not in keys]
     if one_per_key:
-        latest = log.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), "batch_id").alias("__v")
-        )
-        return latest.select(*keys, *[F.col("__v")[v].alias(v) for v in values]).select(*columns)
+        # one row per key and batch, so each column's value at the latest batch
+        # comes from the same row; per-column max_by keeps numeric buffers
+        # fixed-width, which lets Spark use a hash aggregation
+        latest = log.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+        return latest.select(*columns)
     marked = attach_group_aggregates(log, keys, {"__last": F.max("batch_id")})
     return marked.where(F.col("batch_id") == F.col("__last")).select(*columns)
 
