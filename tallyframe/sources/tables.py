@@ -9,6 +9,7 @@ which matters when a table is split into many thousands of files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Column names and types of every table, in stored order (Spark DDL).
 TABLE_SCHEMAS: dict[str, str] = {
@@ -48,3 +49,22 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema (columns are bound by name)."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Select the columns of table ``name`` from ``df`` (by name) and convert
+    text columns to the declared types.
+
+    Conversions use ``try_cast``, so a malformed number, date or flag becomes
+    NULL instead of failing the job, which ANSI mode would do with a plain
+    cast. Columns already of the declared type are left as they are.
+    """
+    parts = [part.split(" ", 1) for part in TABLE_SCHEMAS[name].split(", ")]
+    current = dict(df.dtypes)
+    cols = []
+    for column, kind in parts:
+        value = F.col(column)
+        if current.get(column) != kind:
+            value = value.try_cast(kind)
+        cols.append(value.alias(column))
+    return df.select(*cols)

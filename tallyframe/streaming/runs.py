@@ -16,8 +16,14 @@ from ..workspace import job_folder
 from . import jobs
 
 
+# Version of the jobs' state and output layout; a change to a job's streaming
+# plan gets a new number so that it never resumes from an incompatible
+# checkpoint.
+LAYOUT = "v1"
+
+
 def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
-    base = job_folder(spark, job, folder)
+    base = job_folder(spark, f"{job}/{LAYOUT}", folder)
     return f"{base}/table", f"{base}/checkpoint"
 
 

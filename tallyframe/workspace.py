@@ -15,9 +15,15 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, made for local sessions if unset."""
+    """The session's shared checkpoint folder, made for local sessions if unset.
+
+    The configured ``spark.checkpoint.dir`` comes first: it names the same
+    folder for every application, so a restarted job finds its earlier
+    checkpoints. (``SparkContext.getCheckpointDir`` adds a fresh subfolder per
+    context and is used only when the folder was set on the context alone.)
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):

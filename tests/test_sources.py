@@ -65,3 +65,19 @@ def test_snake_case_headers():
         "clean_alternative_fuel_vehicle_cafv_eligibility"
     )
     assert snake_case("2020 Census Tract") == "2020_census_tract"
+
+
+def test_conform_turns_text_scans_into_declared_types(spark, scratch):
+    from tallyframe.sources import conform
+
+    results = read_table(spark, f"{data_dir()}/odd", "match_results")
+    path = os.path.join(scratch, "results")
+    write_csv(results, path)
+    typed = conform(csv_scan_strings(spark, path), "match_results")
+    assert typed.dtypes == results.dtypes
+    assert typed.exceptAll(results).count() == 0 and results.exceptAll(typed).count() == 0
+    # made-up malformed values become NULL instead of failing
+    bad = literal_table(spark, [("2001-13-45", "x", "y", "three", "1", "t", "c", "h", "maybe")], ", ".join(
+        f"{c} string" for c in results.columns))
+    row = conform(bad, "match_results").first()
+    assert (row.date, row.home_score, row.away_score, row.neutral) == (None, None, 1, None)
