@@ -35,6 +35,16 @@ def goals_per_match(goals: DataFrame) -> DataFrame:
     )
 
 
+def in_matches(goals: DataFrame, matches: DataFrame) -> DataFrame:
+    """Goals of the given matches only (a semi join on the match key).
+
+    The match key is part of every per-match grouping, so reducing goals to
+    the selected matches before counting gives the same counts while the
+    aggregation only sees goals that can survive the later join.
+    """
+    return goals.join(matches.select(*MATCH_KEYS), MATCH_KEYS, "left_semi")
+
+
 def team_sides(results: DataFrame) -> DataFrame:
     """Each match once from each side: date, team, opponent, team_score,
     opponent_score, tournament."""
@@ -57,13 +67,14 @@ def hat_tricks(
     """Players with at least ``min_goals`` counted goals in one match of a
     tournament's final stage, paired with every result row of that match.
 
-    Both inputs are reduced before the join: goals to the per-match counts that
-    reach the threshold, results to final-stage matches.
+    Both inputs are reduced before the join: results to final-stage matches,
+    goals to those matches and then to per-match counts that reach the
+    threshold.
     """
-    scored = goals_per_match(goals).where(F.col("goals") >= min_goals)
     stage = results.where(final_stage(F.col("tournament"), tournament)).select(
         *MATCH_KEYS, "tournament", "country"
     )
+    scored = goals_per_match(in_matches(goals, stage)).where(F.col("goals") >= min_goals)
     return scored.join(stage, MATCH_KEYS, "inner").select(
         *MATCH_KEYS, "team", "scorer", "goals", "tournament", "country"
     )
@@ -120,7 +131,7 @@ def top_scorers(
     stage = results.where(final_stage(F.col("tournament"), tournament) & since).select(
         *MATCH_KEYS, "tournament", "country", year.alias("year")
     )
-    joined = goals_per_match(goals).join(stage, MATCH_KEYS, "inner")
+    joined = goals_per_match(in_matches(goals, stage)).join(stage, MATCH_KEYS, "inner")
     if split_by_host:
         place = "country"
         totals = joined.groupBy("tournament", "year", "country", "scorer", "team").agg(

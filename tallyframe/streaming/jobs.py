@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.goals import counted_goal, final_stage
 from ..functions.text import line_tokens
 from ..operators.groups import attach_group_aggregates
-from ..plans.matches import MATCH_KEYS
+from ..plans.matches import MATCH_KEYS, in_matches
 from ..sources.registration_csv import HEADER_LINE, bad_lines, classify_lines, good_rows, registration_schema
 from ..sources.tables import TABLE_SCHEMAS
 
@@ -100,18 +100,20 @@ def hat_tricks_stream(
     """Keep hat-tricks of a tournament's final stage up to date while goals
     arrive; ``results`` is a static table.
 
-    Counted goals are aggregated per (match, team, scorer) in the state store,
-    with no watermark, so late goals still count. Each batch joins the groups
+    Counted goals of final-stage matches (a stream-static semi join) are
+    aggregated per (match, team, scorer) in the state store, with no
+    watermark, so late goals still count. Each batch joins the groups
     that changed and reached ``min_goals`` to the final-stage results.
     """
+    stage = results.where(final_stage(F.col("tournament"), tournament)).select(
+        *MATCH_KEYS, "tournament", "country"
+    )
+    # only goals of final-stage matches enter the state store
     counts = (
-        goals.where(counted_goal(F.col("own_goal")))
+        in_matches(goals.where(counted_goal(F.col("own_goal"))), stage)
         .groupBy(*HAT_TRICK_GROUP)
         .agg(F.count(F.lit(1)).alias("goals"))
     )
-    stage = results.where(final_stage(F.col("tournament"), tournament)).select(
-        *MATCH_KEYS, "tournament", "country"
-    )
 
     def shape(batch: DataFrame) -> DataFrame:
         return (

@@ -19,7 +19,7 @@ from . import jobs
 # Version of the jobs' state and output layout; a change to a job's streaming
 # plan gets a new number so that it never resumes from an incompatible
 # checkpoint.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
