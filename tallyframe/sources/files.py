@@ -50,7 +50,7 @@ def csv_scan_inferred(spark: SparkSession, path: str, null_value: str = "NA") ->
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as ``(file_name, line)`` rows, one per line."""
     return spark.read.text(path).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("line")
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
 
 
