@@ -66,3 +66,10 @@ def test_filters_reach_the_scan(spark):
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(vehicles.run_model_share_by_county(spark, f"{data_dir()}/sf0.01"))
     assert "ReadSchema: struct<county:string,model:string>" in plan
+
+
+def test_rank_filters_are_limited_before_the_shuffle(spark):
+    from tallyframe.plans import retail as r
+
+    for run in (r.run_top_products_per_category, matches.run_top_scorers):
+        assert plan_of(run(spark, f"{data_dir()}/sf0.01")).count("WindowGroupLimit") == 2
