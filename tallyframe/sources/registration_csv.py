@@ -4,8 +4,8 @@ Input rows are ``(file_name, line_no, line)``: the lines of extract files, each
 file starting with a header line. A data line holds the 17 registration
 fields in the order of the header below, comma-separated; a field containing
 a comma is double-quoted, with quotes inside doubled. Parsing is done with
-column expressions (a full-line pattern for the shape and a quote-aware split
-for the fields), so it runs inside generated code with no Python worker.
+column expressions (a full-line pattern for the shape, then Spark's CSV
+parser for the fields), so it runs in the JVM with no Python worker.
 
 A line is good when it has exactly 17 fields and each integer field is empty,
 ``NA`` or a decimal integer that fits its type, with the vehicle id present.
@@ -15,7 +15,7 @@ text, spaces included, and only the empty text becomes NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import TABLE_SCHEMAS
@@ -47,11 +47,11 @@ REGISTRATION_COLUMNS = [
 ]
 QUARANTINE_SCHEMA = "file_name string, line_no int, line string"
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# One field: quoted (inner quotes doubled) or unquoted without quotes or
+# commas. Possessive quantifiers keep the match linear on very long lines.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _SHAPE = rf"^{_FIELD}(?:,{_FIELD}){{{len(REGISTRATION_HEADER) - 1}}}$"
 _INTEGER = r"^-?[0-9]+$"
-
-
 _RAW_SCHEMA = ", ".join(f"{name} string" for name, _ in REGISTRATION_COLUMNS)
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 

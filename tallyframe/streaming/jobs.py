@@ -13,7 +13,14 @@ from ..functions.goals import counted_goal, final_stage
 from ..functions.text import line_tokens
 from ..operators.groups import attach_group_aggregates
 from ..plans.matches import MATCH_KEYS, in_matches
-from ..sources.registration_csv import HEADER_LINE, bad_lines, classify_lines, good_rows, registration_schema
+from ..sources.registration_csv import (
+    HEADER_LINE,
+    QUARANTINE_SCHEMA,
+    bad_lines,
+    classify_lines,
+    good_rows,
+    registration_schema,
+)
 from ..sources.tables import TABLE_SCHEMAS
 
 
@@ -225,7 +232,7 @@ def read_ingested_registrations(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
-    schema = "file_name string, line_no int, line string"
+    schema = QUARANTINE_SCHEMA
     try:
         return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{output}/quarantine").drop("batch_id")
     except AnalysisException:
