@@ -234,8 +234,11 @@ def export_top_scorers_csv(
     spark: SparkSession, goals: DataFrame, results: DataFrame, path: str, **params
 ) -> DataFrame:
     """Write :func:`top_scorers` to ``path`` as CSV with a header, replacing
-    earlier output there, and return the rows read back from the files."""
-    write_csv(top_scorers(goals, results, **params), path)
+    earlier output there, and return the rows read back from the files.
+
+    The result has at most ``top`` ranks per edition, so it is written as one
+    file."""
+    write_csv(top_scorers(goals, results, **params), path, single_file=True)
     return read_csv(spark, path, TOP_SCORERS_CSV_SCHEMA)
 
 

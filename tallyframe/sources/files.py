@@ -66,10 +66,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     NULL is written as an empty field and the empty string as ``""``, so a
     read with the same header gives back the same rows. Leading and trailing
-    spaces inside values are kept. ``single_file`` gathers the rows into one
-    part file, which only suits small results.
+    spaces inside values are kept. ``single_file`` moves the final rows into
+    one task with a shuffle (the work before it stays parallel) and writes one
+    part file, which only suits results of bounded size.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("header", True)
