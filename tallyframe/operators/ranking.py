@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..workspace import work_root
+
 
 def _range_of(value: Column, cuts: list, lo: int, hi: int) -> Column:
     """Number of cut points strictly below ``value`` among ``cuts[lo:hi]`` plus ``lo``."""
@@ -41,13 +43,24 @@ def global_rank(
     name: str = "rank",
     descending: bool = True,
     ranges: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``name``: SQL ``rank()`` of ``value`` over all rows of ``df``.
 
     Equal values share a rank and the next rank skips. ``value`` must not be
     NULL. ``ranges`` defaults to the session's shuffle partition count.
+
+    The input is read several times (for the cut points, the ranges and the
+    final join). With ``materialize`` it is first written once as a reliable
+    checkpoint in the session's shared checkpoint folder, which cuts its
+    lineage: an expensive input (such as an aggregation of a large table) is
+    computed once, and a lost executor costs a re-read rather than a
+    recomputation.
     """
     spark = df.sparkSession
+    if materialize:
+        work_root(spark)
+        df = df.checkpoint(eager=True)
     if ranges is None:
         ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
