@@ -22,8 +22,14 @@ def work_root(spark: SparkSession) -> str:
     checkpoints. (``SparkContext.getCheckpointDir`` adds a fresh subfolder per
     context and is used only when the folder was set on the context alone.)
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception as err:  # a remote session has no local context to ask
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share") from err
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
