@@ -64,16 +64,34 @@ def _start(
     return writer.start()
 
 
-def latest_rows(
-    spark: SparkSession, output: str, schema: str, keys: Sequence[str], one_per_key: bool = True
-) -> DataFrame:
-    """The current result of a streaming job: for every group ``keys`` the rows
-    of the latest batch that wrote it (NULL keys are group values)."""
-    full = f"{schema}, batch_id bigint"
+def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
     try:
-        log = spark.read.schema(full).parquet(output)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def _log_since_snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame | None:
+    """Rows of the newest snapshot (tagged with the batch it covers) and of
+    the batches written after it."""
+    log = _read_or_none(spark, f"{schema}, batch_id bigint", output)
+    snaps = _read_or_none(spark, f"{schema}, upto bigint", f"{output}{SNAPSHOT_SUFFIX}")
+    if snaps is None:
+        return log
+    # one number, read from the folder names; as a literal it prunes the
+    # folders of older snapshots and batches from both scans
+    newest = snaps.agg(F.max("upto")).first()[0]
+    if newest is None:
+        return log
+    base = snaps.where(F.col("upto") == newest).select(
+        *[c for c in snaps.columns if c != "upto"], F.col("upto").alias("batch_id")
+    )
+    if log is None:
+        return base
+    return base.unionByName(log.where(F.col("batch_id") > newest))
+
+
+def _latest(log: DataFrame, schema: str, keys: Sequence[str], one_per_key: bool) -> DataFrame:
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     values = [c for c in columns if c not in keys]
     if one_per_key:
@@ -86,6 +104,48 @@ def latest_rows(
     return marked.where(F.col("batch_id") == F.col("__last")).select(*columns)
 
 
+def latest_rows(
+    spark: SparkSession, output: str, schema: str, keys: Sequence[str], one_per_key: bool = True
+) -> DataFrame:
+    """The current result of a streaming job: for every group ``keys`` the rows
+    of the latest batch that wrote it (NULL keys are group values). Reads the
+    newest snapshot written by :func:`compact`, if any, and the batches after it.
+    """
+    log = _log_since_snapshot(spark, output, schema)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    return _latest(log, schema, keys, one_per_key)
+
+
+SNAPSHOT_SUFFIX = "_snapshots"
+
+
+def compact(
+    spark: SparkSession, output: str, schema: str, keys: Sequence[str], one_per_key: bool = True
+) -> int | None:
+    """Write the current result of a streaming job as a snapshot, so that
+    readers no longer aggregate every batch written so far.
+
+    The snapshot goes to a new folder ``<output>_snapshots/upto=<n>``, ``n``
+    being the last batch it covers; nothing is deleted or replaced (folders of
+    older batches and snapshots may be removed by whoever owns the table).
+    Returns ``n``, or None when there is nothing to compact. Run it between
+    runs of the job, or while it runs: batches after ``n`` are still read.
+    """
+    log = _read_or_none(spark, f"{schema}, batch_id bigint", output)
+    if log is None:
+        return None
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    target = f"{output}{SNAPSHOT_SUFFIX}/upto={upto}"
+    if _read_or_none(spark, schema, target) is not None:
+        return upto
+    covered = _log_since_snapshot(spark, output, schema).where(F.col("batch_id") <= upto)
+    _latest(covered, schema, keys, one_per_key).write.mode("errorifexists").parquet(target)
+    return upto
+
+
 # ------------------------------------------------------------------ jobs
 
 HAT_TRICK_SCHEMA = (

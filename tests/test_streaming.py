@@ -90,3 +90,37 @@ def test_ingest_stream_matches_batch_parse(spark, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, good.collect()), key=str)
     got_bad = jobs.read_quarantined_lines(spark, output)
     assert got_bad.count() == bad.count()
+
+
+def test_compaction_keeps_results_across_later_batches(spark, scratch):
+    folder = f"{data_dir()}/odd"
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    arrivals = _split_into_arrivals(folder, "retail_purchases", scratch, 3)
+    output, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    keys = ["gender", "age", "city_category"]
+    assert jobs.compact(spark, output, jobs.SEGMENT_SPEND_SCHEMA, keys) is None
+    for i, path in enumerate(arrivals):
+        os.link(path, os.path.join(source, os.path.basename(path)))
+        purchases = jobs.stream_table(spark, source, "retail_purchases")
+        jobs.segment_spend_stream(purchases, output, checkpoint).awaitTermination()
+        if i < 2:
+            upto = jobs.compact(spark, output, jobs.SEGMENT_SPEND_SCHEMA, keys)
+            assert upto == i
+            assert jobs.compact(spark, output, jobs.SEGMENT_SPEND_SCHEMA, keys) == upto
+    assert_same(jobs.read_segment_spend(spark, output), runs.SEGMENT_SPEND_STREAM_SQL, folder)
+
+
+def test_compaction_of_multi_row_groups(spark, scratch):
+    folder = f"{data_dir()}/odd"
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    arrivals = _split_into_arrivals(folder, "goal_scorers", scratch, 2)
+    output, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    results = read_table(spark, folder, "match_results")
+    for path in arrivals:
+        os.link(path, os.path.join(source, os.path.basename(path)))
+        goals = jobs.stream_table(spark, source, "goal_scorers")
+        jobs.hat_tricks_stream(goals, results, output, checkpoint).awaitTermination()
+        jobs.compact(spark, output, jobs.HAT_TRICK_SCHEMA, jobs.HAT_TRICK_GROUP, one_per_key=False)
+    assert_same(jobs.read_hat_tricks(spark, output), runs.HAT_TRICKS_STREAM_SQL, folder)
