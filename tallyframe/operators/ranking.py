@@ -5,38 +5,29 @@ row into a single partition. Here the rank of a value is computed as one plus
 the number of rows with a strictly better value:
 
 1. the distinct values are counted (a partial aggregation);
-2. they are cut into ranges of about equal size at approximate quantiles;
-   the cut points are fetched to the driver once, their number is bounded by
-   ``ranges``, and a value finds its range by binary search in a nested
-   ``CASE`` expression;
+2. Spark's range partitioner cuts them into ``ranges`` partitions of about
+   equal size, in rank order, and each value is tagged with its partition
+   (its range); the tagged values are checkpointed, which fixes the ranges
+   for both uses below;
 3. inside a range, a running sum over the distinct values (a window
    partitioned by range) counts the better rows of the same range;
 4. the row counts of the ranges, at most ``ranges`` rows, give how many rows
-   lie in better ranges;
+   lie in better ranges (a running sum over that small table, broadcast);
 5. the rank of each distinct value is joined back to the rows.
 
-No step handles more than one range of distinct values in a task, and the
-only broadcast is the table of range sizes.
+No step handles more than one range of distinct values in a task; equal
+values are counted once per range, so a value shared by many rows is no
+burden.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import work_root
 
 
-def _range_of(value: Column, cuts: list, lo: int, hi: int) -> Column:
-    """Number of cut points strictly below ``value`` among ``cuts[lo:hi]`` plus ``lo``."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(value > F.lit(cuts[mid]), _range_of(value, cuts, mid + 1, hi)).otherwise(
-        _range_of(value, cuts, lo, mid)
-    )
-
-
 def global_rank(
     df: DataFrame,
     value: str,
@@ -50,36 +41,34 @@ def global_rank(
     Equal values share a rank and the next rank skips. ``value`` must not be
     NULL. ``ranges`` defaults to the session's shuffle partition count.
 
-    The input is read several times (for the cut points, the ranges and the
-    final join). With ``materialize`` it is first written once as a reliable
+    The input is read twice (for the distinct values and for the final
+    join). With ``materialize`` it is first written once as a reliable
     checkpoint in the session's shared checkpoint folder, which cuts its
     lineage: an expensive input (such as an aggregation of a large table) is
     computed once, and a lost executor costs a re-read rather than a
     recomputation.
     """
     spark = df.sparkSession
-    if materialize:
-        work_root(spark)
-        df = df.checkpoint(eager=True)
     if ranges is None:
         ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    work_root(spark)
+    if materialize:
+        df = df.checkpoint(eager=True)
+    better = F.desc(value) if descending else F.asc(value)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
-    cuts = []
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        found = counts.agg(F.percentile_approx(value, probs, 10000)).first()[0]
-        cuts = sorted(set(found or []))
-    ranged = counts.withColumn("__range", _range_of(F.col(value), cuts, 0, len(cuts)))
+    ranged = (
+        counts.repartitionByRange(ranges, better)
+        .withColumn("__range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
 
-    better = F.desc(value) if descending else F.asc(value)
     before = Window.partitionBy("__range").orderBy(better).rowsBetween(
         Window.unboundedPreceding, -1
     )
     within = ranged.withColumn("__above", F.coalesce(F.sum("__n").over(before), F.lit(0)))
 
-    better_range = F.desc("__range") if descending else F.asc("__range")
     sizes = ranged.groupBy("__range").agg(F.sum("__n").alias("__size"))
-    prior = Window.orderBy(better_range).rowsBetween(Window.unboundedPreceding, -1)
+    prior = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "__range", F.coalesce(F.sum("__size").over(prior), F.lit(0)).alias("__offset")
     )
