@@ -1,4 +1,17 @@
-"""The previous row of each key in a given order, without one task per key."""
+"""Order-dependent values per key (previous row, running sums) without one
+task per key.
+
+A window partitioned by a key sends every row of that key to one task, so a
+key holding a large share of the rows becomes a straggler. Both operators here
+accept a ``segment``: a non-NULL value that never decreases along the order
+within a key, such as the year of a date. The window then runs per (key,
+segment), and values that cross a segment boundary are stitched together from
+a small table with one row per (key, segment).
+
+``segment="ranges"`` derives the segments from the data with Spark's range
+partitioner over (key, order): every segment holds about the same number of
+rows, so even one key with most of the rows is spread over many tasks.
+"""
 
 from __future__ import annotations
 
@@ -7,37 +20,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..workspace import work_root
+
+Order = Sequence["str | Column"]
+
+
+def range_segments(df: DataFrame, key: str, order: Order, parts: int | None = None) -> DataFrame:
+    """Add ``__seg``: the number of the range of (key, order) a row falls in.
+
+    Ranges are cut by Spark's range partitioner into ``parts`` (default: the
+    session's shuffle partition count) pieces of about equal size. The tagged
+    rows are checkpointed in the shared checkpoint folder, which fixes the
+    ranges for every later use of them.
+    """
+    spark = df.sparkSession
+    if parts is None:
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    work_root(spark)
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    return (
+        df.repartitionByRange(parts, F.col(key), *cols)
+        .withColumn("__seg", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+
+
+def _segmented(df: DataFrame, key: str, order: Order, segment) -> DataFrame:
+    if isinstance(segment, str) and segment == "ranges":
+        return range_segments(df, key, order)
+    return df.withColumn("__seg", segment)
+
 
 def previous_row(
     df: DataFrame,
     key: str,
-    order: Sequence[str],
+    order: Order,
     carry: Sequence[str],
-    segment: Column | None = None,
+    segment: Column | str | None = None,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``prefix + c`` for every ``c`` in ``carry``: the value of the row that
     comes just before in ``order`` among rows of the same ``key``; NULL on the
     first row of a key. Also adds ``__has_prev``.
 
-    A plain ``lag`` over ``partitionBy(key)`` sends every row of a key to one
-    task, so a key with a large share of the rows becomes a straggler. With a
-    ``segment`` (a non-NULL expression that never decreases along ``order``,
-    such as the year of a date) the lag runs per (key, segment) instead. The
-    first row of a segment then takes the last row of the nearest earlier
-    segment of the same key, found from a table with one row per (key,
-    segment).
+    ``order`` holds column names or sort expressions (``F.desc(...)``). Without
+    a ``segment`` this is a plain ``lag`` over ``partitionBy(key)``. With one,
+    the lag runs per (key, segment), and the first row of a segment takes the
+    last row of the nearest earlier segment of the same key.
     """
     if segment is None:
         w = Window.partitionBy(key).orderBy(*order)
-        prev = df.select(
+        return df.select(
             "*",
             *[F.lag(c).over(w).alias(prefix + c) for c in carry],
             F.lag(F.lit(True)).over(w).isNotNull().alias("__has_prev"),
         )
-        return prev
 
-    seg = df.withColumn("__seg", segment)
+    seg = _segmented(df, key, order, segment)
     w = Window.partitionBy(key, "__seg").orderBy(*order)
     local = seg.select(
         "*",
@@ -70,3 +109,44 @@ def previous_row(
         ],
         has_prev.alias("__has_prev"),
     )
+
+
+def running_sum(
+    df: DataFrame,
+    key: str,
+    order: Order,
+    value: str,
+    name: str,
+    segment: Column | str | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``key`` that
+    come strictly before in ``order`` (0 for the first row). Rows tied in
+    ``order`` are taken one after another, so give ``order`` a total order
+    when ties must not matter.
+
+    With a ``segment`` the sum runs per (key, segment), and each segment adds
+    the totals of the earlier segments of its key, summed over a table with
+    one row per (key, segment).
+    """
+    if segment is None:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)))
+
+    seg = _segmented(df, key, order, segment)
+    w = Window.partitionBy(key, "__seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = seg.withColumn("__local", F.coalesce(F.sum(value).over(w), F.lit(0)))
+    totals = seg.groupBy(key, "__seg").agg(F.sum(value).alias("__total"))
+    earlier = Window.partitionBy(key).orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col(key).alias("__okey"),
+        F.col("__seg").alias("__oseg"),
+        F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"),
+    )
+    joined = local.join(
+        offsets,
+        local[key].eqNullSafe(F.col("__okey")) & (local["__seg"] == F.col("__oseg")),
+        "inner",
+    )
+    return joined.select(
+        *[local[c] for c in df.columns], (F.col("__local") + F.col("__offset")).alias(name)
+    )

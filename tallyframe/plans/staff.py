@@ -5,16 +5,18 @@ exactly, and every row, repeats included, appears once in each per-employee
 result. Sectors and faculties are few and skewed, so a window partitioned by
 sector would give one task per sector; instead the per-group statistics are
 aggregated (partially, before the shuffle) and joined back to the rows. The
-only windows run over tables with one row per (sector, salary).
+only windows run over tables with one row per (sector, salary), cut into
+balanced ranges so that no sector is one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.groups import attach_group_aggregates, keep_group_max
 from ..operators.replicate import replicate_rows
+from ..operators.sequence import previous_row, running_sum
 from ..sources.tables import read_table
 
 STAFF_COLUMNS = ["name", "birth_year", "faculty", "sector", "salary"]
@@ -32,15 +34,16 @@ def _join_on_sector_salary(staff: DataFrame, table: DataFrame) -> DataFrame:
 
 def salary_rank_in_sector(staff: DataFrame) -> DataFrame:
     """Each row plus ``salary_rank``: 1 + rows of the sector with a strictly
-    higher salary (ties share a rank, the next rank skips)."""
+    higher salary (ties share a rank, the next rank skips).
+
+    The rows of each (sector, salary) are counted, and the counts of higher
+    salaries are summed over balanced ranges of (sector, salary), so even a
+    sector with very many distinct salaries is spread over many tasks.
+    """
     counts = _per_sector_salary(staff, F.count(F.lit(1)).alias("__n"))
-    higher = Window.partitionBy("sector").orderBy(F.desc("salary")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = counts.select(
-        "sector",
-        "salary",
-        (F.coalesce(F.sum("__n").over(higher), F.lit(0)) + 1).cast("int").alias("salary_rank"),
+    above = running_sum(counts, "sector", [F.desc("salary")], "__n", "__above", segment="ranges")
+    ranks = above.select(
+        "sector", "salary", (F.col("__above") + 1).cast("int").alias("salary_rank")
     )
     return _join_on_sector_salary(staff, ranks).select(*STAFF_COLUMNS, "salary_rank")
 
@@ -67,17 +70,20 @@ def salary_gap_to_next(staff: DataFrame) -> DataFrame:
     Only the last row of a run of equal salaries has a non-zero gap (the
     distance to the next higher salary); all others get 0. The last row of
     each (sector, salary) and the next salary come from a table with one row
-    per (sector, salary). When the last row has exact copies, one copy takes
+    per (sector, salary), ordered in balanced ranges. When the last row has exact copies, one copy takes
     the gap and the others 0; the copies are counted and re-expanded, so a
     row repeated very many times is never held by one task.
     """
     tie = ["name", "birth_year", "faculty"]
-    upward = Window.partitionBy("sector").orderBy("salary")
-    runs = _per_sector_salary(staff, F.max(F.struct(*tie)).alias("__last")).select(
+    runs = _per_sector_salary(staff, F.max(F.struct(*tie)).alias("__last"))
+    # the next higher salary is the previous one in descending order
+    runs = previous_row(
+        runs, "sector", [F.desc("salary")], ["salary"], segment="ranges", prefix="__higher_"
+    ).select(
         "sector",
         "salary",
         "__last",
-        F.coalesce(F.lead("salary").over(upward) - F.col("salary"), F.lit(0.0)).alias("__gap"),
+        F.coalesce(F.col("__higher_salary") - F.col("salary"), F.lit(0.0)).alias("__gap"),
     )
     joined = _join_on_sector_salary(staff, runs)
     is_last = F.struct(*[staff[c] for c in tie]).eqNullSafe(F.col("__last"))

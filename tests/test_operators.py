@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import (
     attach_group_aggregates,
+    running_sum,
     both_sides,
     extremes,
     full_outer_join,
@@ -97,3 +98,22 @@ def test_both_sides_gives_two_rows_per_input_row(spark):
     df = spark.createDataFrame([("A", "B", 1, 2)], "h string, a string, hs int, as_ int")
     got = both_sides(df, {"t": "h", "o": "a", "s": "hs"}, {"t": "a", "o": "h", "s": "as_"}).collect()
     assert sorted(map(tuple, got)) == [("A", "B", 1), ("B", "A", 2)]
+
+
+def test_range_segments_spread_a_hot_key_and_keep_lag_and_sums(spark):
+    rng = random.Random(11)
+    rows = [("hot", i, rng.randint(0, 5)) for i in range(400)]
+    rows += [(k, i, rng.randint(0, 5)) for k in ("a", "b", None) for i in range(30)]
+    df = spark.createDataFrame(rows, "k string, t int, v long")
+    w = Window.partitionBy("k").orderBy(F.desc("t"))
+    want = sorted(
+        df.select(
+            "k", "t", F.lag("t").over(w).alias("prev_t"),
+            F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("s"),
+        ).collect(),
+        key=lambda r: (str(r.k), r.t),
+    )
+    lagged = previous_row(df, "k", [F.desc("t")], ["t"], segment="ranges")
+    summed = running_sum(lagged, "k", [F.desc("t")], "v", "s", segment="ranges")
+    got = sorted(summed.select("k", "t", "prev_t", "s").collect(), key=lambda r: (str(r.k), r.t))
+    assert got == want
