@@ -235,3 +235,28 @@ def test_labels_and_null_product_winner(spark):
     assert got == [("Muskarci", "P1"), ("Zene", "None")]
     assert retail.top_segment_per_product_join(df).where("product_id is null").count() == 0
     assert retail.top_segment_per_product(df).where("product_id is null").count() == 1
+
+
+def test_raw_line_counts_agree_with_typed_counts_on_clean_lines(spark):
+    typed = [_vehicle(f"C{i % 3}", "Q", make="KESTREL")[:2] + (f"City{i % 4}",) + _vehicle("C", "Q", make="KESTREL")[3:] for i in range(12)]
+    vehicles_df = table(spark, "ev_registrations", typed)
+    lines = spark.createDataFrame(
+        [("f", i + 1, ",".join("" if v is None else str(v) for v in row)) for i, row in enumerate(typed)],
+        TABLE_SCHEMAS["ev_registration_csv"],
+    )
+    from_lines = {r.value: r.n for r in vehicles.top_cities_in_raw_lines(lines, "KESTREL", 2, 5).collect()}
+    from_rows = {r.city: r.n for r in vehicles.cities_by_make(vehicles_df, "KESTREL").collect()}
+    assert from_lines == from_rows
+
+
+def test_raw_line_counts_differ_where_the_line_misleads(spark):
+    # made-up lines: the make text inside another field, and a quoted comma
+    rows = [
+        ("f", 1, "V1,C1,Town,WN,1,2020,OTHER,KESTREL-LIKE,BEV"),
+        ("f", 2, 'V2,"C2, North",Town,WN,1,2020,KESTREL,K1,BEV'),
+        ("f", 3, "V3,C3,Town,WN,1,2020,KESTREL,K1,BEV"),
+        ("f", 4, "KESTREL,short"),
+    ]
+    lines = spark.createDataFrame(rows, TABLE_SCHEMAS["ev_registration_csv"])
+    got = {r.value: r.n for r in vehicles.top_cities_in_raw_lines(lines, "KESTREL", 2, 5).collect()}
+    assert got == {"Town": 2, " North\"": 1}
