@@ -264,6 +264,10 @@ def longest_gaps_between_defeats(
     opponent's; a NULL score is never a defeat) are kept from ``since`` on and
     ordered per team by (date, opponent). A team's first defeat has no
     predecessor and gives no row; repeated results give 0-day spans.
+
+    The previous defeat is found over balanced ranges of (team, date,
+    opponent), so a team that plays far more often than others is not one
+    task; the n longest spans are then a per-partition top-n.
     """
     sides = team_sides(results)
     teams = sides.where(tournament_is(F.col("tournament"), eligible)).select("team")
@@ -273,7 +277,7 @@ def longest_gaps_between_defeats(
         .select("team", "opponent", "date")
     )
     paired = previous_row(
-        defeats, "team", ["date", "opponent"], ["date", "opponent"], segment=F.year("date")
+        defeats, "team", ["date", "opponent"], ["date", "opponent"], segment="ranges"
     ).where(F.col("__has_prev"))
     gaps = paired.select(
         "team",
