@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import TABLE_SCHEMAS
+from .tables import TABLE_SCHEMAS, conform
 
 # Header names of the 17 fields of an extract file, in file order.
 REGISTRATION_HEADER = [
@@ -153,3 +153,22 @@ def ingest_registration_csv(
     finally:
         classified.unpersist()
     return spark.read.schema(registration_schema()).parquet(good_path)
+
+
+def read_registration_extracts(spark: SparkSession, path: str) -> DataFrame:
+    """Registrations from extract CSV files (with their header line) as typed
+    rows with the ``ev_registrations`` columns.
+
+    Files are read by Spark's CSV reader with every column as text: quoted
+    fields may hold commas, and the header names map to the columns by
+    position. Values are then converted with ``try_cast``, so a malformed
+    number becomes NULL. For a line-by-line check that sends bad lines to a
+    quarantine, parse the lines with :func:`ingest_registration_csv` instead.
+    """
+    raw = spark.read.csv(path, header=True, escape='"', inferSchema=False, enforceSchema=False)
+    if len(raw.columns) != len(REGISTRATION_COLUMNS):
+        raise ValueError(
+            f"expected {len(REGISTRATION_COLUMNS)} columns in {path}, found {len(raw.columns)}"
+        )
+    named = raw.toDF(*[name for name, _ in REGISTRATION_COLUMNS])
+    return conform(named, "ev_registrations")

@@ -81,3 +81,14 @@ def test_conform_turns_text_scans_into_declared_types(spark, scratch):
         f"{c} string" for c in results.columns))
     row = conform(bad, "match_results").first()
     assert (row.date, row.home_score, row.away_score, row.neutral) == (None, None, 1, None)
+
+
+def test_registration_extracts_round_trip(spark, scratch):
+    from tallyframe.sources.registration_csv import REGISTRATION_HEADER, read_registration_extracts
+
+    vehicles = read_table(spark, f"{data_dir()}/odd", "ev_registrations")
+    path = os.path.join(scratch, "extracts")
+    write_csv(vehicles.toDF(*REGISTRATION_HEADER), path)
+    back = read_registration_extracts(spark, path)
+    assert back.dtypes == vehicles.dtypes
+    assert back.exceptAll(vehicles).count() == 0 and vehicles.exceptAll(back).count() == 0
