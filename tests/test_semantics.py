@@ -123,8 +123,8 @@ def test_top_scorers_tie_rules(spark):
     results, goals = [], []
     for i, scorer in enumerate(["A", "B", "C"]):
         date = f"2002-06-{10 + i:02d}"
-        results.append(_result(date, "T1", "T2", 5, 0))
-        goals += [_goal(date, "T1", "T2", "T1", scorer)] * 5
+        results.append(_result(date, "Alden", "Brisk", 5, 0))
+        goals += [_goal(date, "Alden", "Brisk", "Alden", scorer)] * 5
     g, r = table(spark, "goal_scorers", goals), table(spark, "match_results", results)
     default = sorted((x.scorer, x.rank) for x in matches.top_scorers(g, r).collect())
     assert default == [("A", 1), ("B", 2)]
@@ -134,12 +134,12 @@ def test_top_scorers_tie_rules(spark):
 
 def test_co_hosted_edition_splits_totals(spark):
     results = [
-        _result("2002-06-01", "T1", "T2", 3, 0, country="H1"),
-        _result("2002-06-02", "T1", "T3", 3, 0, country="H2"),
-        _result("2002-06-03", "T4", "T2", 4, 0, country="H1"),
+        _result("2002-06-01", "Alden", "Brisk", 3, 0, country="H1"),
+        _result("2002-06-02", "Alden", "Corran", 3, 0, country="H2"),
+        _result("2002-06-03", "Dunmere", "Brisk", 4, 0, country="H1"),
     ]
-    goals = [_goal("2002-06-01", "T1", "T2", "T1", "A")] * 3 + [_goal("2002-06-02", "T1", "T3", "T1", "A")] * 3
-    goals += [_goal("2002-06-03", "T4", "T2", "T4", "B")] * 4
+    goals = [_goal("2002-06-01", "Alden", "Brisk", "Alden", "A")] * 3 + [_goal("2002-06-02", "Alden", "Corran", "Alden", "A")] * 3
+    goals += [_goal("2002-06-03", "Dunmere", "Brisk", "Dunmere", "B")] * 4
     got = sorted(
         (x.scorer, x.country, x.goals, x.rank)
         for x in matches.top_scorers(table(spark, "goal_scorers", goals), table(spark, "match_results", results)).collect()
@@ -149,28 +149,28 @@ def test_co_hosted_edition_splits_totals(spark):
 
 def test_defeat_gaps_cut_off_and_null_scores(spark):
     rows = [
-        _result("1979-12-01", "T1", "T2", 0, 1),
-        _result("1980-01-01", "T1", "T3", 0, 2),
-        _result("1980-01-31", "T4", "T1", 3, 1, "Friendly"),
-        _result("1980-03-01", "T1", "T5", None, 2, "Friendly"),
+        _result("1979-12-01", "Alden", "Brisk", 0, 1),
+        _result("1980-01-01", "Alden", "Corran", 0, 2),
+        _result("1980-01-31", "Dunmere", "Alden", 3, 1, "Friendly"),
+        _result("1980-03-01", "Alden", "Eskar", None, 2, "Friendly"),
     ]
     got = matches.longest_gaps_between_defeats(table(spark, "match_results", rows)).collect()
-    assert [(r.team, r.lost_to, r.prev_lost_to, r.days) for r in got] == [("T1", "T4", "T3", 30)]
-    diff = {r.opponent: r.goal_diff for r in matches.goal_difference_by_opponent(table(spark, "match_results", rows), "T1").collect()}
-    assert diff == {"T2": -1, "T3": -2, "T4": -2, "T5": -2}
+    assert [(r.team, r.lost_to, r.prev_lost_to, r.days) for r in got] == [("Alden", "Dunmere", "Corran", 30)]
+    diff = {r.opponent: r.goal_diff for r in matches.goal_difference_by_opponent(table(spark, "match_results", rows), "Alden").collect()}
+    assert diff == {"Brisk": -1, "Corran": -2, "Dunmere": -2, "Eskar": -2}
 
 
 def test_defeat_gaps_cross_years(spark):
-    rows = [_result("1990-12-30", "T1", "T2", 0, 1), _result("1992-01-02", "T1", "T3", 0, 1)]
+    rows = [_result("1990-12-30", "Alden", "Brisk", 0, 1), _result("1992-01-02", "Alden", "Corran", 0, 1)]
     got = matches.longest_gaps_between_defeats(table(spark, "match_results", rows), since="1990-01-01").collect()
     assert [(r.prev_loss_date, r.loss_date, r.days) for r in got] == [(d("1990-12-30"), d("1992-01-02"), 368)]
 
 
 def test_best_and_worst_can_be_the_same_opponent(spark):
-    rows = [_result("2000-01-01", "T1", "T2", 2, 0)]
-    got = sorted((r.kind, r.opponent, r.goal_diff) for r in matches.best_worst_opponents(table(spark, "match_results", rows), "T1").collect())
-    assert got == [("best", "T2", 2), ("worst", "T2", 2)]
-    assert matches.best_worst_opponents(table(spark, "match_results", rows), "T9").count() == 0
+    rows = [_result("2000-01-01", "Alden", "Brisk", 2, 0)]
+    got = sorted((r.kind, r.opponent, r.goal_diff) for r in matches.best_worst_opponents(table(spark, "match_results", rows), "Alden").collect())
+    assert got == [("best", "Brisk", 2), ("worst", "Brisk", 2)]
+    assert matches.best_worst_opponents(table(spark, "match_results", rows), "Nowhere").count() == 0
 
 
 # ------------------------------------------------------------------ vehicles
