@@ -39,7 +39,9 @@ def global_rank(
     """Add ``name``: SQL ``rank()`` of ``value`` over all rows of ``df``.
 
     Equal values share a rank and the next rank skips. ``value`` must not be
-    NULL. ``ranges`` defaults to the session's shuffle partition count.
+    NULL. ``ranges`` defaults to the session's shuffle partition count, which
+    adaptive execution may coalesce (merging neighbouring ranges) when the
+    data is small.
 
     The input is read twice (for the distinct values and for the final
     join). With ``materialize`` it is first written once as a reliable
@@ -49,18 +51,13 @@ def global_rank(
     recomputation.
     """
     spark = df.sparkSession
-    if ranges is None:
-        ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     work_root(spark)
     if materialize:
         df = df.checkpoint(eager=True)
     better = F.desc(value) if descending else F.asc(value)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
-    ranged = (
-        counts.repartitionByRange(ranges, better)
-        .withColumn("__range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    spread = counts.repartitionByRange(ranges, better) if ranges else counts.repartitionByRange(better)
+    ranged = spread.withColumn("__range", F.spark_partition_id()).checkpoint(eager=True)
 
     before = Window.partitionBy("__range").orderBy(better).rowsBetween(
         Window.unboundedPreceding, -1

@@ -28,21 +28,18 @@ Order = Sequence["str | Column"]
 def range_segments(df: DataFrame, key: str, order: Order, parts: int | None = None) -> DataFrame:
     """Add ``__seg``: the number of the range of (key, order) a row falls in.
 
-    Ranges are cut by Spark's range partitioner into ``parts`` (default: the
-    session's shuffle partition count) pieces of about equal size. The tagged
-    rows are checkpointed in the shared checkpoint folder, which fixes the
-    ranges for every later use of them.
+    Ranges are cut by Spark's range partitioner into pieces of about equal
+    size: ``parts`` of them, or by default the session's shuffle partition
+    count, which adaptive execution may coalesce (merging neighbouring ranges,
+    so the numbers stay in order) when the data is small. The tagged rows are
+    checkpointed in the shared checkpoint folder, which fixes the ranges for
+    every later use of them.
     """
     spark = df.sparkSession
-    if parts is None:
-        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     work_root(spark)
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    return (
-        df.repartitionByRange(parts, F.col(key), *cols)
-        .withColumn("__seg", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    cols = [F.col(key), *[F.col(c) if isinstance(c, str) else c for c in order]]
+    spread = df.repartitionByRange(parts, *cols) if parts else df.repartitionByRange(*cols)
+    return spread.withColumn("__seg", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _segmented(df: DataFrame, key: str, order: Order, segment) -> DataFrame:

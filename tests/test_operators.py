@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import (
     attach_group_aggregates,
+    range_segments,
     running_sum,
     both_sides,
     extremes,
@@ -113,7 +114,15 @@ def test_range_segments_spread_a_hot_key_and_keep_lag_and_sums(spark):
         ).collect(),
         key=lambda r: (str(r.k), r.t),
     )
-    lagged = previous_row(df, "k", [F.desc("t")], ["t"], segment="ranges")
-    summed = running_sum(lagged, "k", [F.desc("t")], "v", "s", segment="ranges")
-    got = sorted(summed.select("k", "t", "prev_t", "s").collect(), key=lambda r: (str(r.k), r.t))
-    assert got == want
+    for segment in ("ranges", "fixed"):
+        if segment == "fixed":
+            # eight ranges, so the hot key surely spans several of them
+            seg = range_segments(df, "k", [F.desc("t")], parts=8)
+            assert seg.where("k = 'hot'").select("__seg").distinct().count() > 1
+            source, how = seg, F.col("__seg")
+        else:
+            source, how = df, "ranges"
+        lagged = previous_row(source, "k", [F.desc("t")], ["t"], segment=how)
+        summed = running_sum(lagged, "k", [F.desc("t")], "v", "s", segment=how)
+        got = sorted(summed.select("k", "t", "prev_t", "s").collect(), key=lambda r: (str(r.k), r.t))
+        assert got == want
