@@ -67,3 +67,31 @@ def test_purchase_quantiles_within_rank_error(spark, scale):
         for q, v in zip((0.5, 0.9), got[age]):
             ok = [i for i, x in enumerate(vals, start=1) if x == v and abs(i - q * n) <= 0.01 * n + 1]
             assert ok, (age, q, v)
+
+
+def test_distinct_buyers_with_one_hot_product(spark):
+    from pyspark.sql import functions as F
+
+    from tallyframe.sources.tables import TABLE_SCHEMAS
+
+    # made-up purchases: one product bought by 300,000 buyers and a tail of small products
+    hot = spark.range(300_000).select(F.col("id").alias("user_id"), F.lit("P00000001").alias("product_id"))
+    tail = spark.range(50_000).select(
+        (F.col("id") % 997).alias("user_id"),
+        F.concat(F.lit("P1"), F.lpad((F.col("id") % 5000).cast("string"), 7, "0")).alias("product_id"),
+    )
+    cols = [c.split(" ") for c in TABLE_SCHEMAS["retail_purchases"].split(", ")]
+
+    def widen(df):
+        return df.select(
+            *[F.col(c) if c in df.columns else F.lit(0).cast(t).alias(c) for c, t in cols]
+        )
+
+    purchases = widen(hot).unionByName(widen(tail))
+    got = {row.product_id: row.buyers for row in r.approx_distinct_buyers_per_product(purchases).collect()}
+    exact = {
+        row.product_id: row.b
+        for row in purchases.groupBy("product_id").agg(F.count_distinct("user_id").alias("b")).collect()
+    }
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
