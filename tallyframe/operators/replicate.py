@@ -10,17 +10,25 @@ def replicate_rows(df: DataFrame, count: str, chunk_rows: int = 100_000) -> Data
     """Emit each row ``count`` times (rows with a count below 1 vanish) and drop
     the count column.
 
-    A row with a huge count would make one task emit all its copies, so each
-    row is first cut into chunks of at most ``chunk_rows`` copies, the chunks
-    are spread over the cluster, and every chunk is expanded where it lands.
+    Rows with at most ``chunk_rows`` copies are expanded where they are. A row
+    with more would make one task emit all its copies, so it is cut into
+    chunks of at most ``chunk_rows`` copies, the chunks are spread over the
+    cluster (only these rows are shuffled), and each chunk is expanded where
+    it lands.
     """
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    columns = [c for c in df.columns if c != count]
     n = F.col(count).cast("long")
-    chunks = df.where(n > 0).withColumn(
+    one = F.lit(1).cast("long")
+
+    small = df.where((n > 0) & (n <= chunk_rows))
+    small = small.withColumn("__copy", F.explode(F.sequence(one, n))).select(*columns)
+
+    big = df.where(n > chunk_rows).withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows)))
     )
-    spread = chunks.repartition(parts, "__chunk", *[c for c in df.columns if c != count])
+    spread = big.repartition(parts, "__chunk", *columns)
     size = F.least(F.lit(chunk_rows).cast("long"), n - F.col("__chunk") * chunk_rows)
-    expanded = spread.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
-    return expanded.select(*[c for c in df.columns if c != count])
+    expanded = spread.withColumn("__copy", F.explode(F.sequence(one, size))).select(*columns)
+    return small.unionByName(expanded)

@@ -126,3 +126,14 @@ def test_range_segments_spread_a_hot_key_and_keep_lag_and_sums(spark):
         summed = running_sum(lagged, "k", [F.desc("t")], "v", "s", segment=how)
         got = sorted(summed.select("k", "t", "prev_t", "s").collect(), key=lambda r: (str(r.k), r.t))
         assert got == want
+
+
+def test_replicate_rows_spreads_a_row_with_very_many_copies(spark):
+    df = spark.createDataFrame([("hot", 200_000), ("a", 3)], "k string, n long")
+    out = replicate_rows(df, "n", chunk_rows=10_000)
+    assert {r.k: r.c for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()} == {
+        "hot": 200_000,
+        "a": 3,
+    }
+    tasks = out.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
