@@ -70,9 +70,10 @@ def salary_gap_to_next(staff: DataFrame) -> DataFrame:
     Only the last row of a run of equal salaries has a non-zero gap (the
     distance to the next higher salary); all others get 0. The last row of
     each (sector, salary) and the next salary come from a table with one row
-    per (sector, salary), ordered in balanced ranges. When the last row has exact copies, one copy takes
-    the gap and the others 0; the copies are counted and re-expanded, so a
-    row repeated very many times is never held by one task.
+    per (sector, salary), ordered in balanced ranges. When the last row has
+    exact copies, one copy takes the gap and the others 0; the copies are
+    counted and re-expanded, so a row repeated very many times is never held
+    by one task.
     """
     tie = ["name", "birth_year", "faculty"]
     runs = _per_sector_salary(staff, F.max(F.struct(*tie)).alias("__last"))
