@@ -529,3 +529,34 @@ WHERE NOT EXISTS (
     WHERE r.date = g.date AND r.home_team = g.home_team AND r.away_team = g.away_team
 )
 """
+
+
+def conflicting_results(results: DataFrame) -> DataFrame:
+    """Validation: match keys (date, home_team, away_team) that occur with more
+    than one score, with the number of rows (``copies``) and of distinct
+    (home_score, away_score) pairs (``versions``; a NULL score is a value).
+
+    Exact repeats of a result are one version; a repeated key with another
+    score is usually a correction that downstream totals would count twice.
+    """
+    return (
+        results.groupBy(*MATCH_KEYS)
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct(F.struct("home_score", "away_score")).alias("versions"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
+def run_conflicting_results(spark: SparkSession, folder: str) -> DataFrame:
+    return conflicting_results(read_table(spark, folder, "match_results"))
+
+
+CONFLICTING_RESULTS_SQL = """
+SELECT date, home_team, away_team, count(*) AS copies,
+       count(DISTINCT {'h': home_score, 'a': away_score}) AS versions
+FROM match_results
+GROUP BY date, home_team, away_team
+HAVING count(DISTINCT {'h': home_score, 'a': away_score}) > 1
+"""

@@ -18,6 +18,7 @@ CASES = [
     (m.run_export_top_scorers_csv, m.TOP_SCORERS_SQL),
     (m.run_top_scorers_shared_ranks, m.TOP_SCORERS_SHARED_RANKS_SQL),
     (m.run_top_scorers_across_hosts, m.TOP_SCORERS_ACROSS_HOSTS_SQL),
+    (m.run_conflicting_results, m.CONFLICTING_RESULTS_SQL),
 ]
 
 

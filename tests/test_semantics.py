@@ -260,3 +260,15 @@ def test_raw_line_counts_differ_where_the_line_misleads(spark):
     lines = spark.createDataFrame(rows, TABLE_SCHEMAS["ev_registration_csv"])
     got = {r.value: r.n for r in vehicles.top_cities_in_raw_lines(lines, "KESTREL", 2, 5).collect()}
     assert got == {"Town": 2, " North\"": 1}
+
+
+def test_conflicting_results_count_versions(spark):
+    rows = [
+        _result("2001-05-05", "Alden", "Brisk", 1, 0),
+        _result("2001-05-05", "Alden", "Brisk", 1, 0),
+        _result("2001-05-06", "Alden", "Corran", 2, 2),
+        _result("2001-05-06", "Alden", "Corran", None, 2),
+        _result("2001-05-06", "Alden", "Corran", 2, 2),
+    ]
+    got = [tuple(r) for r in matches.conflicting_results(table(spark, "match_results", rows)).collect()]
+    assert got == [(d("2001-05-06"), "Alden", "Corran", 3, 2)]
