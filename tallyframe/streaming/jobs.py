@@ -169,7 +169,9 @@ def hat_tricks_stream(
 
     Counted goals of final-stage matches (a stream-static semi join) are
     aggregated per (match, team, scorer) in the state store, with no
-    watermark, so late goals still count. Each batch joins the groups
+    watermark, so late goals still count. ``results`` is taken as fixed: a
+    goal whose match has no result row when the goal is processed is not
+    revisited if that result is added later. Each batch joins the groups
     that changed and reached ``min_goals`` to the final-stage results.
     """
     stage = results.where(final_stage(F.col("tournament"), tournament)).select(
