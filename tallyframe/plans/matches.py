@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.goals import counted_goal, final_stage, tournament_is
 from ..operators.groups import extremes, top_per_group
-from ..operators.sequence import previous_row
+from ..operators.sequence import previous_row, running_sum
 from ..operators.sides import both_sides
 from ..sources.files import read_csv, write_csv
 from ..sources.tables import read_table
@@ -560,3 +560,78 @@ FROM match_results
 GROUP BY date, home_team, away_team
 HAVING count(DISTINCT {'h': home_score, 'a': away_score}) > 1
 """
+
+
+def longest_unbeaten_runs(results: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` longest runs, in matches, between consecutive defeats of a team.
+
+    Every match of a team counts (NULL scores included; a NULL score is never
+    a defeat). A team's matches are numbered in the order (date, opponent,
+    own score, opponent's score, NULL scores first); a run is the number of
+    matches strictly between two consecutive defeats. Runs before the first
+    and after the last defeat are not counted. Ties go to the later loss,
+    then team and opponent.
+
+    Both the numbering (a running count) and the previous defeat run over
+    balanced ranges of each team's matches, so a team that plays far more
+    often than others is not one task.
+    """
+    order = [
+        F.col("date"),
+        F.col("opponent"),
+        F.asc_nulls_first("team_score"),
+        F.asc_nulls_first("opponent_score"),
+    ]
+    sides = team_sides(results).select(
+        "team", "opponent", "date", "team_score", "opponent_score", F.lit(1).alias("__one")
+    )
+    numbered = running_sum(sides, "team", order, "__one", "__position", segment="ranges")
+    defeats = numbered.where(F.col("team_score") < F.col("opponent_score")).select(
+        "team", "opponent", "date", "__position"
+    )
+    paired = previous_row(
+        defeats, "team", ["__position"], ["__position", "opponent", "date"], segment="ranges"
+    ).where(F.col("__has_prev"))
+    runs = paired.select(
+        "team",
+        F.col("opponent").alias("lost_to"),
+        F.col("date").alias("loss_date"),
+        F.col("prev_opponent").alias("prev_lost_to"),
+        F.col("prev_date").alias("prev_loss_date"),
+        (F.col("__position") - F.col("prev___position") - 1).cast("bigint").alias("unbeaten_matches"),
+    )
+    return runs.orderBy(F.desc("unbeaten_matches"), F.desc("loss_date"), "team", "lost_to").limit(n)
+
+
+def run_longest_unbeaten_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return longest_unbeaten_runs(read_table(spark, folder, "match_results"))
+
+
+LONGEST_UNBEATEN_RUNS_SQL = """
+WITH sides AS (
+    SELECT date, home_team AS team, away_team AS opponent, home_score AS ts, away_score AS os
+    FROM match_results
+    UNION ALL
+    SELECT date, away_team, home_team, away_score, home_score
+    FROM match_results
+),
+numbered AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY team ORDER BY date, opponent, ts ASC NULLS FIRST, os ASC NULLS FIRST) AS position
+    FROM sides
+),
+defeats AS (
+    SELECT team, opponent, date, position,
+           lag(position) OVER w AS prev_position, lag(opponent) OVER w AS prev_opponent,
+           lag(date) OVER w AS prev_date
+    FROM numbered
+    WHERE ts < os
+    WINDOW w AS (PARTITION BY team ORDER BY position)
+)
+SELECT team, opponent AS lost_to, date AS loss_date, prev_opponent AS prev_lost_to,
+       prev_date AS prev_loss_date, CAST(position - prev_position - 1 AS BIGINT) AS unbeaten_matches
+FROM defeats
+WHERE prev_position IS NOT NULL
+ORDER BY unbeaten_matches DESC, loss_date DESC, team, lost_to
+LIMIT 20
+"""

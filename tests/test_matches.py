@@ -19,6 +19,7 @@ CASES = [
     (m.run_top_scorers_shared_ranks, m.TOP_SCORERS_SHARED_RANKS_SQL),
     (m.run_top_scorers_across_hosts, m.TOP_SCORERS_ACROSS_HOSTS_SQL),
     (m.run_conflicting_results, m.CONFLICTING_RESULTS_SQL),
+    (m.run_longest_unbeaten_runs, m.LONGEST_UNBEATEN_RUNS_SQL),
 ]
 
 
