@@ -272,3 +272,19 @@ def test_conflicting_results_count_versions(spark):
     ]
     got = [tuple(r) for r in matches.conflicting_results(table(spark, "match_results", rows)).collect()]
     assert got == [(d("2001-05-06"), "Alden", "Corran", 3, 2)]
+
+
+def test_unbeaten_runs_count_matches_between_defeats(spark):
+    rows = [
+        _result("2000-01-01", "Alden", "Brisk", 0, 1),  # defeat
+        _result("2000-02-01", "Alden", "Corran", 2, 2),
+        _result("2000-03-01", "Alden", "Dunmere", None, 1),  # played, never a defeat
+        _result("2000-04-01", "Eskar", "Alden", 0, 3),
+        _result("2000-05-01", "Alden", "Brisk", 1, 4),  # defeat after three unbeaten matches
+        _result("2000-06-01", "Alden", "Corran", 0, 1),  # defeat straight after
+    ]
+    got = matches.longest_unbeaten_runs(table(spark, "match_results", rows)).collect()
+    alden = [(r.lost_to, r.prev_lost_to, r.unbeaten_matches) for r in got if r.team == "Alden"]
+    assert alden == [("Brisk", "Brisk", 3), ("Corran", "Brisk", 0)]
+    eskar = [r for r in got if r.team == "Eskar"]
+    assert eskar == []
