@@ -124,3 +124,13 @@ def test_compaction_of_multi_row_groups(spark, scratch):
         jobs.hat_tricks_stream(goals, results, output, checkpoint).awaitTermination()
         jobs.compact(spark, output, jobs.HAT_TRICK_SCHEMA, jobs.HAT_TRICK_GROUP, one_per_key=False)
     assert_same(jobs.read_hat_tricks(spark, output), runs.HAT_TRICKS_STREAM_SQL, folder)
+
+
+def test_stream_over_an_empty_folder_gives_an_empty_result(spark, scratch):
+    source = os.path.join(scratch, "empty")
+    os.makedirs(source)
+    output, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    lines = jobs.stream_table(spark, source, "note_lines")
+    jobs.word_count_stream(lines, output, checkpoint).awaitTermination()
+    result = jobs.read_word_count(spark, output)
+    assert result.columns == ["word", "n"] and result.count() == 0
