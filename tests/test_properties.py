@@ -137,3 +137,41 @@ def test_line_parser_matches_a_direct_parse(spark, generated):
         if got[n]["__good"]:
             parsed = next(csv.reader([line]))
             assert len(parsed) == len(REGISTRATION_COLUMNS)
+
+
+staff_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["ann", "bo", "cy"]),
+        st.integers(1990, 1992),
+        st.sampled_from(["F1", "F2"]),
+        st.sampled_from(["IT", "HR", "OPS"]),
+        st.sampled_from([100.0, 150.0, 200.0, 250.0]),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@SETTINGS
+@given(staff_rows)
+def test_salary_rank_and_gap_follow_their_rules(spark, rows):
+    from collections import Counter
+
+    from tallyframe.plans import staff
+    from tallyframe.sources.tables import TABLE_SCHEMAS
+
+    df = spark.createDataFrame(rows, TABLE_SCHEMAS["staff"])
+    want_rank = Counter(
+        row + (1 + sum(1 for o in rows if o[3] == row[3] and o[4] > row[4]),) for row in rows
+    )
+    got_rank = Counter(tuple(r) for r in staff.salary_rank_in_sector(df).collect())
+    assert got_rank == want_rank
+
+    want_gap = Counter()
+    for sector in {r[3] for r in rows}:
+        ordered = sorted((r for r in rows if r[3] == sector), key=lambda r: (r[4], r[0], r[1], r[2]))
+        for i, row in enumerate(ordered):
+            gap = ordered[i + 1][4] - row[4] if i + 1 < len(ordered) else 0.0
+            want_gap[row + (gap,)] += 1
+    got_gap = Counter(tuple(r) for r in staff.salary_gap_to_next(df).collect())
+    assert got_gap == want_gap
