@@ -16,7 +16,7 @@ from ..functions.goals import counted_goal, final_stage, tournament_is
 from ..operators.groups import extremes, top_per_group
 from ..operators.sequence import previous_row, running_sum
 from ..operators.sides import both_sides
-from ..sources.files import read_csv, write_csv
+from ..sources.files import read_csv, write_csv, write_mode
 from ..sources.tables import read_table
 from ..workspace import job_folder
 
@@ -231,21 +231,31 @@ TOP_SCORERS_CSV_SCHEMA = (
 
 
 def export_top_scorers_csv(
-    spark: SparkSession, goals: DataFrame, results: DataFrame, path: str, **params
+    spark: SparkSession,
+    goals: DataFrame,
+    results: DataFrame,
+    path: str,
+    replace: bool = False,
+    **params,
 ) -> DataFrame:
-    """Write :func:`top_scorers` to ``path`` as CSV with a header, replacing
-    earlier output there, and return the rows read back from the files.
+    """Write :func:`top_scorers` to ``path`` as CSV with a header and return
+    the rows read back from the files. With ``replace`` earlier output at
+    ``path`` is replaced; otherwise an existing folder is an error.
 
     The result has at most ``top`` ranks per edition, so it is written as one
     file."""
-    write_csv(top_scorers(goals, results, **params), path, single_file=True)
+    write_csv(top_scorers(goals, results, **params), path, single_file=True, replace=replace)
     return read_csv(spark, path, TOP_SCORERS_CSV_SCHEMA)
 
 
 def run_export_top_scorers_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = job_folder(spark, "top_scorers_csv", folder)
     return export_top_scorers_csv(
-        spark, read_table(spark, folder, "goal_scorers"), read_table(spark, folder, "match_results"), path
+        spark,
+        read_table(spark, folder, "goal_scorers"),
+        read_table(spark, folder, "match_results"),
+        path,
+        replace=True,
     )
 
 
@@ -505,19 +515,24 @@ def orphan_goals(goals: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def quarantine_orphan_goals(
-    spark: SparkSession, goals: DataFrame, results: DataFrame, path: str
+    spark: SparkSession, goals: DataFrame, results: DataFrame, path: str, replace: bool = False
 ) -> DataFrame:
-    """Write the orphan goals to the quarantine table at ``path`` (Parquet,
-    replacing an earlier quarantine) and return the quarantined rows. The goal
-    table itself is left as it is."""
-    orphan_goals(goals, results).write.mode("overwrite").parquet(path)
+    """Write the orphan goals to the quarantine table at ``path`` (Parquet) and
+    return the quarantined rows. With ``replace`` an earlier quarantine there
+    is replaced; otherwise an existing folder is an error. The goal table
+    itself is left as it is."""
+    orphan_goals(goals, results).write.mode(write_mode(replace)).parquet(path)
     return spark.read.schema(goals.schema).parquet(path)
 
 
 def run_orphan_goals(spark: SparkSession, folder: str) -> DataFrame:
     path = job_folder(spark, "orphan_goals", folder)
     return quarantine_orphan_goals(
-        spark, read_table(spark, folder, "goal_scorers"), read_table(spark, folder, "match_results"), path
+        spark,
+        read_table(spark, folder, "goal_scorers"),
+        read_table(spark, folder, "match_results"),
+        path,
+        replace=True,
     )
 
 

@@ -204,6 +204,7 @@ def run_ingest_registration_csv(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "ev_registration_csv"),
         f"{out}/registrations",
         f"{out}/quarantine",
+        replace=True,
     )
 
 

@@ -61,18 +61,25 @@ def literal_table(
     return spark.createDataFrame(list(rows), schema)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as a CSV folder with a header line, replacing earlier output.
-
-    NULL is written as an empty field and the empty string as ``""``, so a
-    read with the same header gives back the same rows. Leading and trailing
-    spaces inside values are kept. ``single_file`` moves the final rows into
-    one task with a shuffle (the work before it stays parallel) and writes one
-    part file, which only suits results of bounded size.
+def write_mode(replace: bool) -> str:
+    """Spark save mode: replace a folder only when the caller asks for it."""
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:
+    """Write ``df`` as a CSV folder with a header line.
+
+    An existing folder is an error unless ``replace`` is set, in which case
+    its earlier output is replaced. NULL is written as an empty field and the
+    empty string as ``""``, so a read with the same header gives back the
+    same rows. Leading and trailing spaces inside values are kept.
+    ``single_file`` moves the final rows into one task with a shuffle (the
+    work before it stays parallel) and writes one part file, which only suits
+    results of bounded size.
     """
     out = df.repartition(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode(write_mode(replace))
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

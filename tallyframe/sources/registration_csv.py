@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .files import write_mode
 from .tables import TABLE_SCHEMAS, conform
 
 # Header names of the 17 fields of an extract file, in file order.
@@ -136,11 +137,16 @@ def registration_schema() -> str:
 
 
 def ingest_registration_csv(
-    spark: SparkSession, lines: DataFrame, good_path: str, quarantine_path: str
+    spark: SparkSession,
+    lines: DataFrame,
+    good_path: str,
+    quarantine_path: str,
+    replace: bool = False,
 ) -> DataFrame:
     """Write parsed registrations to ``good_path`` and bad lines (file_name,
-    line_no, line) to ``quarantine_path``, both Parquet and both replacing
-    earlier output, and return the registrations read back.
+    line_no, line) to ``quarantine_path``, both Parquet, and return the
+    registrations read back. With ``replace`` earlier output in both folders
+    is replaced; otherwise an existing folder is an error.
 
     Lines are classified once: the classified rows are persisted for the two
     writes and released afterwards (lost blocks are recomputed from the
@@ -148,8 +154,8 @@ def ingest_registration_csv(
     """
     classified = classify_lines(data_lines(lines)).persist()
     try:
-        good_rows(classified).write.mode("overwrite").parquet(good_path)
-        bad_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+        good_rows(classified).write.mode(write_mode(replace)).parquet(good_path)
+        bad_lines(classified).write.mode(write_mode(replace)).parquet(quarantine_path)
     finally:
         classified.unpersist()
     return spark.read.schema(registration_schema()).parquet(good_path)

@@ -29,7 +29,12 @@ def test_csv_round_trip_keeps_nulls_spaces_quotes_and_commas(spark, scratch):
     df = literal_table(spark, rows, schema)
     path = os.path.join(scratch, "out")
     write_csv(df, path)
-    write_csv(df, path)  # a second write replaces the first
+    try:
+        write_csv(df, path)
+        raise AssertionError("an existing folder must not be replaced unasked")
+    except Exception as err:
+        assert "already exists" in str(err).lower() or "path_already_exists" in str(err).lower()
+    write_csv(df, path, replace=True)  # asked for: the second write replaces the first
     back = read_csv(spark, path, schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
