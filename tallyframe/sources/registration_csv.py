@@ -46,7 +46,7 @@ HEADER_LINE = ",".join(REGISTRATION_HEADER)
 REGISTRATION_COLUMNS = [
     (part.split()[0], part.split()[1]) for part in TABLE_SCHEMAS["ev_registrations"].split(", ")
 ]
-QUARANTINE_SCHEMA = "file_name string, line_no int, line string"
+QUARANTINE_SCHEMA = "file_name string, line_no int, line string, reason string"
 
 # One field: quoted (inner quotes doubled) or unquoted without quotes or
 # commas. Possessive quantifiers keep the match linear on very long lines.
@@ -58,7 +58,8 @@ _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``__good`` and the 17 typed registration columns to data lines
+    """Add ``__good``, ``__reason`` (why a line is bad: the first failed check,
+    NULL for good lines) and the 17 typed registration columns to data lines
     (headers and empty lines already removed).
 
     The full-line pattern decides the shape: exactly 17 fields, each either
@@ -73,23 +74,30 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.col("line").rlike(_SHAPE).alias("__shape"),
         F.from_csv(F.col("line"), _RAW_SCHEMA, _CSV_OPTIONS).alias("__raw"),
     )
-    typed, checks = [], [F.col("__shape")]
+    typed = []
+    failures = [(~F.col("__shape"), "not 17 well-formed fields")]
     for name, kind in REGISTRATION_COLUMNS:
         text = F.col("__raw")[name]
         if kind == "string":
             typed.append(F.nullif(text, F.lit("")).alias(name))
             continue
+        if name == "dol_vehicle_id":
+            failures.append((text.isNull() | (text == F.lit("")), "vehicle id missing"))
         missing = text.isNull() | (text == F.lit("")) | (text == F.lit("NA"))
         number = text.try_cast(kind)
-        checks.append(missing | (text.rlike(_INTEGER) & number.isNotNull()))
-        if name == "dol_vehicle_id":
-            checks.append(text.isNotNull() & (text != F.lit("")))
+        ok = missing | (text.rlike(_INTEGER) & number.isNotNull())
+        failures.append((~F.coalesce(ok, F.lit(False)), f"{name} is not an integer of its range"))
         typed.append(F.when(missing, F.lit(None).cast(kind)).otherwise(number).alias(name))
-    good = checks[0]
-    for c in checks[1:]:
-        good = good & F.coalesce(c, F.lit(False))
+    reason = F.when(failures[0][0], F.lit(failures[0][1]))
+    for failed, why in failures[1:]:
+        reason = reason.when(F.coalesce(failed, F.lit(True)), F.lit(why))
     return shaped.select(
-        "file_name", "line_no", "line", F.coalesce(good, F.lit(False)).alias("__good"), *typed
+        "file_name",
+        "line_no",
+        "line",
+        reason.isNull().alias("__good"),
+        reason.alias("__reason"),
+        *typed,
     )
 
 
@@ -123,7 +131,9 @@ def good_rows(classified: DataFrame) -> DataFrame:
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:
-    return classified.where(~F.col("__good")).select("file_name", "line_no", "line")
+    return classified.where(~F.col("__good")).select(
+        "file_name", "line_no", "line", F.col("__reason").alias("reason")
+    )
 
 
 def parse_registration_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +154,7 @@ def ingest_registration_csv(
     replace: bool = False,
 ) -> DataFrame:
     """Write parsed registrations to ``good_path`` and bad lines (file_name,
-    line_no, line) to ``quarantine_path``, both Parquet, and return the
+    line_no, line, reason) to ``quarantine_path``, both Parquet, and return the
     registrations read back. With ``replace`` earlier output in both folders
     is replaced; otherwise an existing folder is an error.
 

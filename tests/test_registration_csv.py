@@ -82,7 +82,8 @@ def test_parser_matches_brute_force(spark, scale):
     lines = spark.read.parquet(table_path(folder, "ev_registration_csv"))
     good, bad = parse_registration_lines(lines)
     assert sorted(map(tuple, good.collect()), key=_key) == sorted(want_good, key=_key)
-    assert sorted(map(tuple, bad.collect()), key=_key) == sorted(want_bad, key=_key)
+    assert sorted((tuple(r)[:3] for r in bad.collect()), key=_key) == sorted(want_bad, key=_key)
+    assert bad.where("reason is null").count() == 0
 
 
 def test_edge_lines(spark):
@@ -108,7 +109,12 @@ def test_edge_lines(spark):
     assert (r.county, r.city, r.model, r.model_year, r.electric_range, r.dol_vehicle_id) == (
         "County, North", "City ", 'say "hi"', None, None, 51,
     )
-    assert sorted(r.line_no for r in bad.collect()) == [5, 6, 7, 8, 9, 10]
+    reasons = {r.line_no: r.reason for r in bad.collect()}
+    assert sorted(reasons) == [5, 6, 7, 8, 9, 10]
+    assert reasons[5] == reasons[6] == reasons[9] == "not 17 well-formed fields"
+    assert reasons[7] == "vehicle id missing"
+    assert reasons[8] == "model_year is not an integer of its range"
+    assert reasons[10] == "dol_vehicle_id is not an integer of its range"
 
 
 def test_ingest_writes_both_outputs(spark, scratch):
