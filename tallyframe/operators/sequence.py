@@ -44,7 +44,16 @@ def range_segments(df: DataFrame, key: str, order: Order, parts: int | None = No
 
 def _segmented(df: DataFrame, key: str, order: Order, segment) -> DataFrame:
     if isinstance(segment, str) and segment == "ranges":
-        return range_segments(df, key, order)
+        # Partitioning the tagged rows by range of segment number, one
+        # partition per segment, satisfies the clustering on (key, segment)
+        # that the windows and the per-segment totals need, so it replaces
+        # their hash shuffle; it keeps one segment per task, where hashing
+        # segment numbers could stack several segments into one task, and an
+        # explicit count keeps adaptive execution from merging them.
+        tagged = range_segments(df, key, order)
+        # one number from the checkpointed tags: how many segments there are
+        segments = (tagged.agg(F.max("__seg")).first()[0] or 0) + 1
+        return tagged.repartitionByRange(segments, F.col("__seg"))
     return df.withColumn("__seg", segment)
 
 
