@@ -59,17 +59,21 @@ def roster(students: DataFrame, electives: DataFrame, how: str = "inner") -> Dat
 def course_enrolment_counts(students: DataFrame, electives: DataFrame) -> DataFrame:
     """Per (course_id, course_name): ``choices`` (all rows, unknown or empty
     student ids included) and ``students`` (distinct ids that belong to an
-    enrolled student)."""
-    keys = ["course_id", "course_name"]
-    choices = electives.groupBy(*keys).agg(F.count(F.lit(1)).alias("choices"))
-    ids = students.select("student_id").where(F.col("student_id") != F.lit(""))
-    enrolled = (
-        electives.join(ids, "student_id", "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("student_id").alias("students"))
+    enrolled student).
+
+    One pass over the choices: each is flagged by a left join to the
+    distinct enrolled ids, and both counts come from one aggregation.
+    """
+    ids = (
+        students.where(F.col("student_id") != F.lit(""))
+        .select(F.col("student_id").alias("__id"))
+        .distinct()
     )
-    return choices.join(enrolled, keys, "left").select(
-        *keys, "choices", F.coalesce("students", F.lit(0)).cast("bigint").alias("students")
+    flagged = electives.join(ids, electives["student_id"] == F.col("__id"), "left")
+    enrolled = F.when(F.col("__id").isNotNull(), F.col("student_id"))
+    return flagged.groupBy("course_id", "course_name").agg(
+        F.count(F.lit(1)).alias("choices"),
+        F.count_distinct(enrolled).alias("students"),
     )
 
 
