@@ -73,3 +73,8 @@ def test_rank_filters_are_limited_before_the_shuffle(spark):
 
     for run in (r.run_top_products_per_category, matches.run_top_scorers):
         assert plan_of(run(spark, f"{data_dir()}/sf0.01")).count("WindowGroupLimit") == 2
+
+
+def test_two_sided_views_read_only_the_columns_used(spark):
+    plan = plan_of(matches.run_team_match_record(spark, f"{data_dir()}/sf0.01"))
+    assert "ReadSchema: struct<home_team:string,away_team:string,home_score:int,away_score:int>" in plan
