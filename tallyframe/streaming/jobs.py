@@ -55,12 +55,19 @@ def _batch_writer(output: str, shape: Callable[[DataFrame], DataFrame] | None =
 
 
 def _start(
-    updates: DataFrame, write, checkpoint: str, available_now: bool, mode: str = "update"
+    updates: DataFrame,
+    write,
+    checkpoint: str,
+    available_now: bool,
+    mode: str = "update",
+    every: str = "10 seconds",
 ) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``write``: once over all
+    available input (``available_now``) or every ``every`` until stopped."""
     writer = updates.writeStream.outputMode(mode).foreachBatch(write).option(
         "checkpointLocation", checkpoint
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
@@ -163,6 +170,7 @@ def hat_tricks_stream(
     tournament: str = "continental championship",
     min_goals: int = 3,
     available_now: bool = True,
+    every: str = "10 seconds",
 ) -> StreamingQuery:
     """Keep hat-tricks of a tournament's final stage up to date while goals
     arrive; ``results`` is a static table.
@@ -191,7 +199,7 @@ def hat_tricks_stream(
             .select(*HAT_TRICK_GROUP, "goals", "tournament", "country")
         )
 
-    return _start(counts, _batch_writer(output, shape), checkpoint, available_now)
+    return _start(counts, _batch_writer(output, shape), checkpoint, available_now, every=every)
 
 
 def read_hat_tricks(spark: SparkSession, output: str) -> DataFrame:
@@ -202,11 +210,11 @@ REGISTRATION_COUNT_SCHEMA = "county string, make string, n bigint"
 
 
 def registrations_by_county_stream(
-    vehicles: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    vehicles: DataFrame, output: str, checkpoint: str, available_now: bool = True, every: str = "10 seconds"
 ) -> StreamingQuery:
     """Running registrations per (county, make)."""
     counts = vehicles.groupBy("county", "make").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, _batch_writer(output), checkpoint, available_now)
+    return _start(counts, _batch_writer(output), checkpoint, available_now, every=every)
 
 
 def read_registrations_by_county(spark: SparkSession, output: str) -> DataFrame:
@@ -217,7 +225,7 @@ WORD_COUNT_SCHEMA = "word string, n bigint"
 
 
 def word_count_stream(
-    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, every: str = "10 seconds"
 ) -> StreamingQuery:
     """Running occurrences of every word (same words as the batch word count)."""
     counts = (
@@ -225,7 +233,7 @@ def word_count_stream(
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _start(counts, _batch_writer(output), checkpoint, available_now)
+    return _start(counts, _batch_writer(output), checkpoint, available_now, every=every)
 
 
 def read_word_count(spark: SparkSession, output: str) -> DataFrame:
@@ -238,14 +246,14 @@ SEGMENT_SPEND_SCHEMA = (
 
 
 def segment_spend_stream(
-    purchases: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    purchases: DataFrame, output: str, checkpoint: str, available_now: bool = True, every: str = "10 seconds"
 ) -> StreamingQuery:
     """Running purchases and total amount per (gender, age, city_category)."""
     totals = purchases.groupBy("gender", "age", "city_category").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum("purchase").cast("bigint").alias("total_purchase"),
     )
-    return _start(totals, _batch_writer(output), checkpoint, available_now)
+    return _start(totals, _batch_writer(output), checkpoint, available_now, every=every)
 
 
 def read_segment_spend(spark: SparkSession, output: str) -> DataFrame:
@@ -253,7 +261,7 @@ def read_segment_spend(spark: SparkSession, output: str) -> DataFrame:
 
 
 def ingest_registration_csv_stream(
-    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, every: str = "10 seconds"
 ) -> StreamingQuery:
     """Parse newly arriving raw registration lines as they come.
 
@@ -281,7 +289,7 @@ def ingest_registration_csv_stream(
         finally:
             classified.unpersist()
 
-    return _start(lines, write, checkpoint, available_now, mode="append")
+    return _start(lines, write, checkpoint, available_now, mode="append", every=every)
 
 
 def read_ingested_registrations(spark: SparkSession, output: str) -> DataFrame:

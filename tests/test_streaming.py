@@ -134,3 +134,21 @@ def test_stream_over_an_empty_folder_gives_an_empty_result(spark, scratch):
     jobs.word_count_stream(lines, output, checkpoint).awaitTermination()
     result = jobs.read_word_count(spark, output)
     assert result.columns == ["word", "n"] and result.count() == 0
+
+
+def test_continuous_run_picks_up_files_as_they_arrive(spark, scratch):
+    folder = f"{data_dir()}/odd"
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    arrivals = _split_into_arrivals(folder, "retail_purchases", scratch, 2)
+    output, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    os.link(arrivals[0], os.path.join(source, os.path.basename(arrivals[0])))
+    purchases = jobs.stream_table(spark, source, "retail_purchases")
+    query = jobs.segment_spend_stream(purchases, output, checkpoint, available_now=False, every="1 second")
+    try:
+        query.processAllAvailable()
+        os.link(arrivals[1], os.path.join(source, os.path.basename(arrivals[1])))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(jobs.read_segment_spend(spark, output), runs.SEGMENT_SPEND_STREAM_SQL, folder)
