@@ -87,6 +87,8 @@ def test_parser_matches_brute_force(spark, scale):
 
 
 def test_edge_lines(spark):
+    # made-up extract lines: a header, a good line with quoted commas and
+    # doubled quotes, and lines broken in each way the format allows
     header = ",".join(["h"] * 17)
     ok = 'V1,"County, North",City ,WN,98000,NA,MAKE,"say ""hi""",BEV,E,,0,,51,POINT (1 2),U1||U2,5'
     rows = [
