@@ -86,10 +86,24 @@ def document_text_stats(lines: DataFrame) -> DataFrame:
 
 def repeated_lines_per_document(lines: DataFrame) -> DataFrame:
     """Non-blank lines whose exact text occurs more than once in a document,
-    with the number of copies and the first line number."""
+    with the number of copies and the first line number.
+
+    Most lines are unique, so the text is not shuffled for all of them: a
+    first aggregation over (doc_id, 64-bit hash of the line) finds the
+    documents and hashes seen more than once, a few bytes per line; only
+    lines with such a hash are then grouped by their exact text. A hash
+    collision only adds a candidate, which the exact count removes.
+    """
+    keyed = lines.where(~blank_line(F.col("line"))).withColumn("__hash", F.xxhash64("line"))
+    seen_twice = (
+        keyed.groupBy("doc_id", "__hash")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > 1)
+        .select("doc_id", "__hash")
+    )
+    candidates = keyed.join(seen_twice, ["doc_id", "__hash"], "left_semi")
     return (
-        lines.where(~blank_line(F.col("line")))
-        .groupBy("doc_id", "line")
+        candidates.groupBy("doc_id", "line")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
         .where(F.col("copies") > 1)
     )
