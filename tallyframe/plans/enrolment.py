@@ -89,26 +89,33 @@ def _tables(spark: SparkSession, folder: str):
 
 
 def run_roster_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`roster` with matched pairs only."""
     return roster(*_tables(spark, folder), how="inner")
 
 
 def run_roster_students_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`roster` keeping students without a choice."""
     return roster(*_tables(spark, folder), how="left")
 
 
 def run_roster_courses_right(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`roster` keeping choices without a student."""
     return roster(*_tables(spark, folder), how="right")
 
 
 def run_roster_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`roster` keeping both kinds of
+    unmatched rows."""
     return roster(*_tables(spark, folder), how="full")
 
 
 def run_course_enrolment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`course_enrolment_counts`."""
     return course_enrolment_counts(*_tables(spark, folder))
 
 
 def run_students_without_electives(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`students_without_electives`."""
     return students_without_electives(*_tables(spark, folder))
 
 

@@ -81,6 +81,7 @@ def hat_tricks(
 
 
 def run_hat_tricks(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`hat_tricks`."""
     return hat_tricks(read_table(spark, folder, "goal_scorers"), read_table(spark, folder, "match_results"))
 
 
@@ -149,6 +150,7 @@ def top_scorers(
 
 
 def run_top_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_scorers`."""
     return top_scorers(read_table(spark, folder, "goal_scorers"), read_table(spark, folder, "match_results"))
 
 
@@ -181,12 +183,16 @@ WHERE rank <= 2
 
 
 def run_top_scorers_shared_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_scorers` with equal
+    totals sharing a rank."""
     return top_scorers(
         read_table(spark, folder, "goal_scorers"), read_table(spark, folder, "match_results"), keep_ties=True
     )
 
 
 def run_top_scorers_across_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_scorers` with goals
+    summed over all hosts."""
     return top_scorers(
         read_table(spark, folder, "goal_scorers"), read_table(spark, folder, "match_results"), split_by_host=False
     )
@@ -249,6 +255,8 @@ def export_top_scorers_csv(
 
 
 def run_export_top_scorers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export :func:`top_scorers` of the tables in ``folder`` to this job's CSV
+    folder, replacing its earlier export."""
     path = job_folder(spark, "top_scorers_csv", folder)
     return export_top_scorers_csv(
         spark,
@@ -301,6 +309,7 @@ def longest_gaps_between_defeats(
 
 
 def run_longest_gaps_between_defeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`longest_gaps_between_defeats`."""
     return longest_gaps_between_defeats(read_table(spark, folder, "match_results"))
 
 
@@ -347,6 +356,7 @@ def goal_difference_by_opponent(results: DataFrame, team: str = "Varenia") -> Da
 
 
 def run_goal_difference_by_opponent(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`goal_difference_by_opponent`."""
     return goal_difference_by_opponent(read_table(spark, folder, "match_results"))
 
 
@@ -372,6 +382,7 @@ def best_worst_opponents(results: DataFrame, team: str = "Varenia") -> DataFrame
 
 
 def run_best_worst_opponents(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`best_worst_opponents`."""
     return best_worst_opponents(read_table(spark, folder, "match_results"))
 
 
@@ -418,6 +429,7 @@ def team_match_record(results: DataFrame) -> DataFrame:
 
 
 def run_team_match_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`team_match_record`."""
     return team_match_record(read_table(spark, folder, "match_results"))
 
 
@@ -456,6 +468,7 @@ def head_to_head_record(results: DataFrame) -> DataFrame:
 
 
 def run_head_to_head_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`head_to_head_record`."""
     return head_to_head_record(read_table(spark, folder, "match_results"))
 
 
@@ -490,6 +503,7 @@ def scorer_career_goals(goals: DataFrame) -> DataFrame:
 
 
 def run_scorer_career_goals(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`scorer_career_goals`."""
     return scorer_career_goals(read_table(spark, folder, "goal_scorers"))
 
 
@@ -526,6 +540,8 @@ def quarantine_orphan_goals(
 
 
 def run_orphan_goals(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the orphan goals of the tables in ``folder`` in this job's
+    folder, replacing its earlier quarantine."""
     path = job_folder(spark, "orphan_goals", folder)
     return quarantine_orphan_goals(
         spark,
@@ -565,6 +581,7 @@ def conflicting_results(results: DataFrame) -> DataFrame:
 
 
 def run_conflicting_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`conflicting_results`."""
     return conflicting_results(read_table(spark, folder, "match_results"))
 
 
@@ -619,6 +636,7 @@ def longest_unbeaten_runs(results: DataFrame, n: int = 20) -> DataFrame:
 
 
 def run_longest_unbeaten_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`longest_unbeaten_runs`."""
     return longest_unbeaten_runs(read_table(spark, folder, "match_results"))
 
 

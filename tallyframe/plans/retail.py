@@ -270,74 +270,92 @@ def _purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_singles_average_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`singles_average_spend`."""
     return singles_average_spend(_purchases(spark, folder))
 
 
 def run_buyer_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`buyer_spend_ranking`."""
     return buyer_spend_ranking(_purchases(spark, folder))
 
 
 def run_top_segment_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_segment_per_product`."""
     return top_segment_per_product(_purchases(spark, folder))
 
 
 def run_top_segment_per_product_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_segment_per_product_join`."""
     return top_segment_per_product_join(_purchases(spark, folder))
 
 
 def run_spend_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`spend_by_segment`."""
     return spend_by_segment(_purchases(spark, folder))
 
 
 def run_category_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`category_share_by_city`."""
     return category_share_by_city(_purchases(spark, folder))
 
 
 def run_product_counts_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`product_counts_by_occupation`."""
     return product_counts_by_occupation(_purchases(spark, folder))
 
 
 def run_top_product_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_product_by_occupation`."""
     return top_product_by_occupation(_purchases(spark, folder))
 
 
 def run_top_product_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_product_labelled`."""
     return top_product_labelled(_purchases(spark, folder))
 
 
 def run_top_category_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_category_by_occupation`."""
     return top_category_by_occupation(_purchases(spark, folder))
 
 
 def run_occupation_favourites(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`occupation_favourites`."""
     return occupation_favourites(_purchases(spark, folder))
 
 
 def run_single_top_product_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`single_top_product_by_occupation`."""
     return single_top_product_by_occupation(_purchases(spark, folder))
 
 
 def run_top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_products_per_category`."""
     return top_products_per_category(_purchases(spark, folder))
 
 
 def run_product_revenue_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`product_revenue_top_k`."""
     return product_revenue_top_k(_purchases(spark, folder))
 
 
 def run_gender_spend_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`gender_spend_gap`."""
     return gender_spend_gap(_purchases(spark, folder))
 
 
 def run_gender_spend_gap_both(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`gender_spend_gap_both`."""
     return gender_spend_gap_both(_purchases(spark, folder))
 
 
 def run_approx_distinct_buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`approx_distinct_buyers_per_product`."""
     return approx_distinct_buyers_per_product(_purchases(spark, folder))
 
 
 def run_approx_purchase_quantiles_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`approx_purchase_quantiles_by_age`."""
     return approx_purchase_quantiles_by_age(_purchases(spark, folder))
 
 

@@ -120,26 +120,32 @@ def sector_salary_summary(staff: DataFrame) -> DataFrame:
 
 
 def run_salary_rank_in_sector(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`salary_rank_in_sector`."""
     return salary_rank_in_sector(read_table(spark, folder, "staff"))
 
 
 def run_sector_birth_year_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`sector_birth_year_cohort`."""
     return sector_birth_year_cohort(read_table(spark, folder, "staff"))
 
 
 def run_faculty_average_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`faculty_average_salary`."""
     return faculty_average_salary(read_table(spark, folder, "staff"))
 
 
 def run_salary_gap_to_next(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`salary_gap_to_next`."""
     return salary_gap_to_next(read_table(spark, folder, "staff"))
 
 
 def run_top_earners_per_faculty(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_earners_per_faculty`."""
     return top_earners_per_faculty(read_table(spark, folder, "staff"))
 
 
 def run_sector_salary_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`sector_salary_summary`."""
     return sector_salary_summary(read_table(spark, folder, "staff"))
 
 

@@ -114,34 +114,42 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_line_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`line_summary`."""
     return line_summary(_lines(spark, folder))
 
 
 def run_count_lines_containing(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`count_lines_containing`."""
     return count_lines_containing(_lines(spark, folder))
 
 
 def run_max_words_per_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`max_words_per_line`."""
     return max_words_per_line(_lines(spark, folder))
 
 
 def run_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`word_count`."""
     return word_count(_lines(spark, folder))
 
 
 def run_word_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`word_lookup`."""
     return word_lookup(_lines(spark, folder))
 
 
 def run_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_words`."""
     return top_words(_lines(spark, folder))
 
 
 def run_document_text_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`document_text_stats`."""
     return document_text_stats(_lines(spark, folder))
 
 
 def run_repeated_lines_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`repeated_lines_per_document`."""
     return repeated_lines_per_document(_lines(spark, folder))
 
 

@@ -154,50 +154,63 @@ def _vehicles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_cities_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`cities_by_make`."""
     return cities_by_make(_vehicles(spark, folder))
 
 
 def run_top_cities_in_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_cities_in_raw_lines`."""
     return top_cities_in_raw_lines(read_table(spark, folder, "ev_registration_csv"))
 
 
 def run_county_mean_model_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`county_mean_model_year`."""
     return county_mean_model_year(_vehicles(spark, folder))
 
 
 def run_newest_oldest_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`newest_oldest_county`."""
     return newest_oldest_county(_vehicles(spark, folder))
 
 
 def run_model_share_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`model_share_by_county`."""
     return model_share_by_county(_vehicles(spark, folder))
 
 
 def run_top_county_for_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`top_county_for_model`."""
     return top_county_for_model(_vehicles(spark, folder))
 
 
 def run_model_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`model_age` with reference year 2026."""
     return model_age(_vehicles(spark, folder), reference_year=2026)
 
 
 def run_make_share_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`make_share_by_county`."""
     return make_share_by_county(_vehicles(spark, folder))
 
 
 def run_registrations_per_utility(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`registrations_per_utility`."""
     return registrations_per_utility(_vehicles(spark, folder))
 
 
 def run_duplicate_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`duplicate_registrations`."""
     return duplicate_registrations(_vehicles(spark, folder))
 
 
 def run_range_by_make_and_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`range_by_make_and_type`."""
     return range_by_make_and_type(_vehicles(spark, folder))
 
 
 def run_ingest_registration_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the raw extract lines of ``folder`` into this job's registrations and
+    quarantine folders, replacing earlier output."""
     out = job_folder(spark, "ingest_registration_csv", folder)
     return ingest_registration_csv(
         spark,
