@@ -28,6 +28,7 @@ def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
 
 
 def run_hat_tricks_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the goals of ``folder`` into the hat-trick table and return it."""
     output, checkpoint = _paths(spark, "hat_tricks_stream", folder)
     goals = jobs.stream_table(spark, folder, "goal_scorers")
     results = read_table(spark, folder, "match_results")
@@ -36,6 +37,7 @@ def run_hat_tricks_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_registrations_by_county_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the registrations of ``folder`` into the county counts and return them."""
     output, checkpoint = _paths(spark, "registrations_by_county_stream", folder)
     vehicles = jobs.stream_table(spark, folder, "ev_registrations")
     jobs.registrations_by_county_stream(vehicles, output, checkpoint).awaitTermination()
@@ -43,6 +45,7 @@ def run_registrations_by_county_stream(spark: SparkSession, folder: str) -> Data
 
 
 def run_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the text lines of ``folder`` into the word counts and return them."""
     output, checkpoint = _paths(spark, "word_count_stream", folder)
     lines = jobs.stream_table(spark, folder, "note_lines")
     jobs.word_count_stream(lines, output, checkpoint).awaitTermination()
@@ -50,6 +53,7 @@ def run_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_segment_spend_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the purchases of ``folder`` into the segment totals and return them."""
     output, checkpoint = _paths(spark, "segment_spend_stream", folder)
     purchases = jobs.stream_table(spark, folder, "retail_purchases")
     jobs.segment_spend_stream(purchases, output, checkpoint).awaitTermination()
@@ -57,6 +61,7 @@ def run_segment_spend_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_registration_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw extract lines of ``folder`` into typed rows and return them."""
     output, checkpoint = _paths(spark, "ingest_registration_csv_stream", folder)
     lines = jobs.stream_table(spark, folder, "ev_registration_csv")
     jobs.ingest_registration_csv_stream(lines, output, checkpoint).awaitTermination()
