@@ -22,6 +22,24 @@ from . import jobs
 LAYOUT = "v2"
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application for one streaming job, with the
+    caller's modifiable settings and one state partition per core.
+
+    A stateful stream fixes its number of state partitions, the shuffle
+    partition count, when it first starts; one per core keeps a small job
+    from paying for hundreds of state stores per micro-batch and gives a
+    large cluster one per core. The caller's session is left as it is.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    cores = max(spark.sparkContext.defaultParallelism, 1)
+    session.conf.set("spark.sql.shuffle.partitions", str(cores))
+    return session
+
+
 def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
     base = job_folder(spark, f"{job}/{LAYOUT}", folder)
     return f"{base}/table", f"{base}/checkpoint"
@@ -29,6 +47,7 @@ def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
 
 def run_hat_tricks_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the goals of ``folder`` into the hat-trick table and return it."""
+    spark = stream_session(spark)
     output, checkpoint = _paths(spark, "hat_tricks_stream", folder)
     goals = jobs.stream_table(spark, folder, "goal_scorers")
     results = read_table(spark, folder, "match_results")
@@ -38,6 +57,7 @@ def run_hat_tricks_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_registrations_by_county_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the registrations of ``folder`` into the county counts and return them."""
+    spark = stream_session(spark)
     output, checkpoint = _paths(spark, "registrations_by_county_stream", folder)
     vehicles = jobs.stream_table(spark, folder, "ev_registrations")
     jobs.registrations_by_county_stream(vehicles, output, checkpoint).awaitTermination()
@@ -46,6 +66,7 @@ def run_registrations_by_county_stream(spark: SparkSession, folder: str) -> Data
 
 def run_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the text lines of ``folder`` into the word counts and return them."""
+    spark = stream_session(spark)
     output, checkpoint = _paths(spark, "word_count_stream", folder)
     lines = jobs.stream_table(spark, folder, "note_lines")
     jobs.word_count_stream(lines, output, checkpoint).awaitTermination()
@@ -54,6 +75,7 @@ def run_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_segment_spend_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the purchases of ``folder`` into the segment totals and return them."""
+    spark = stream_session(spark)
     output, checkpoint = _paths(spark, "segment_spend_stream", folder)
     purchases = jobs.stream_table(spark, folder, "retail_purchases")
     jobs.segment_spend_stream(purchases, output, checkpoint).awaitTermination()
@@ -62,6 +84,7 @@ def run_segment_spend_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ingest_registration_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw extract lines of ``folder`` into typed rows and return them."""
+    spark = stream_session(spark)
     output, checkpoint = _paths(spark, "ingest_registration_csv_stream", folder)
     lines = jobs.stream_table(spark, folder, "ev_registration_csv")
     jobs.ingest_registration_csv_stream(lines, output, checkpoint).awaitTermination()

@@ -152,3 +152,11 @@ def test_continuous_run_picks_up_files_as_they_arrive(spark, scratch):
     finally:
         query.stop()
     assert_same(jobs.read_segment_spend(spark, output), runs.SEGMENT_SPEND_STREAM_SQL, folder)
+
+
+def test_stream_session_leaves_the_callers_settings_alone(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    session = runs.stream_session(spark)
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
