@@ -32,3 +32,15 @@ def test_driver_side_reads_are_single_values():
             raise AssertionError(f"{path} brings rows to the driver")
         if ".first()" in text:
             assert path.name in allowed, path
+
+
+def test_output_is_replaced_only_on_request():
+    # writers pick their save mode through write_mode(replace); only a stream
+    # micro-batch rewrites its own batch folder unconditionally
+    for path in SOURCES:
+        text = path.read_text()
+        hard = len(re.findall(r'mode\("overwrite"\)', text))
+        if path.name == "jobs.py" and path.parent.name == "streaming":
+            assert hard == 3, path
+        else:
+            assert hard == 0, path
