@@ -97,3 +97,14 @@ def test_registration_extracts_round_trip(spark, scratch):
     back = read_registration_extracts(spark, path)
     assert back.dtypes == vehicles.dtypes
     assert back.exceptAll(vehicles).count() == 0 and vehicles.exceptAll(back).count() == 0
+
+
+def test_registration_extracts_reject_other_layouts(spark, scratch):
+    import pytest
+
+    from tallyframe.sources.registration_csv import read_registration_extracts
+
+    path = os.path.join(scratch, "narrow")
+    write_csv(literal_table(spark, [("a", "b")], "x string, y string"), path)
+    with pytest.raises(ValueError):
+        read_registration_extracts(spark, path)
