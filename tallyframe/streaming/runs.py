@@ -33,8 +33,12 @@ def stream_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
+        if not spark.conf.isModifiable(key):
+            continue
+        try:
             session.conf.set(key, value)
+        except Exception:  # a setting the new session refuses keeps its default
+            continue
     cores = max(spark.sparkContext.defaultParallelism, 1)
     session.conf.set("spark.sql.shuffle.partitions", str(cores))
     return session
