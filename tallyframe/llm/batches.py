@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..workspace import work_root
 
@@ -44,3 +45,29 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
 def texts(column: pa.Array) -> list[str]:
     """The strings of a column, NULL as the empty string."""
     return column.fill_null("").to_pylist()
+
+
+def add_columns(
+    docs: DataFrame,
+    columns: str,
+    compute: Callable[[list[bytes]], Sequence],
+    text: str = "text",
+    carry: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add the columns that ``compute`` makes from a list of texts in UTF-8.
+
+    ``columns`` declares them as DDL. ``carry`` names the input columns to keep,
+    by default all; one that is named like a new column is replaced. A NULL text
+    reaches ``compute`` as an empty one.
+    """
+    new = StructType.fromDDL(columns)
+    kept = [c for c in (docs.columns if carry is None else carry) if c not in new.names]
+    rows = docs.select(*dict.fromkeys([*kept, text]))
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, text):
+                made = compute(part[text].cast(pa.binary()).fill_null(b"").to_pylist())
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), *map(pa.array, made)], [*kept, *new.names])
+
+    return rows.mapInArrow(run, StructType([*(rows.schema[c] for c in kept), *new.fields]))

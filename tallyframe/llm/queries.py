@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, token_files
+from . import bpe, chat, quality, simhash, token_files
 from .batches import read, run_folder
 
 #: The vocabulary that the queries encode with.
@@ -38,3 +38,34 @@ def run_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def run_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of every document, judged against the labelled ones."""
+    docs = read(spark, folder, "documents")
+    model = quality.fit(docs, read(spark, folder, "labels"))
+    return quality.judge(docs, model, carry=["doc_id"])
+
+
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(read(spark, folder, "documents"), shingle=3, limit=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back and give digests of the turns and of the
+    text that counts for the loss."""
+    rows = chat.format_conversations(turns).select(
+        "conv_id", chat.formatted_text().alias("formatted"), chat.loss_text().alias("loss")
+    )
+    rows = rows.withColumn("turns", chat.read_turns(F.col("formatted")))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return rows.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.char_length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
