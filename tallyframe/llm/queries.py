@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, quality, simhash, token_files
+from . import bpe, chat, overlap, quality, simhash, token_files, warc
 from .batches import read, run_folder
 
 #: The vocabulary that the queries encode with.
@@ -69,3 +69,17 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def run_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and read their capture index back."""
+    out = run_folder(spark, "archives")
+    warc.write_archives(read(spark, folder, "pages"), f"{out}/warc")
+    return warc.capture_index(spark, f"{out}/warc", f"{out}/runs").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
+    )
+
+
+def run_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    return overlap.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
