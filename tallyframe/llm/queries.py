@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, overlap, quality, simhash, token_files, warc
+from . import bpe, chat, line_runs, overlap, quality, simhash, token_files, warc
 from .batches import read, run_folder
 
 #: The vocabulary that the queries encode with.
@@ -83,3 +83,16 @@ def run_archives(spark: SparkSession, folder: str) -> DataFrame:
 def run_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains."""
     return overlap.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove repeated runs of lines from all documents; per document the lines and
+    characters that are left, and a digest of the text."""
+    left = line_runs.remove_repeated_lines(read(spark, folder, "documents").select("doc_id", "text", "n_chars"))
+    return left.select(
+        "doc_id",
+        F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
+        F.char_length("text").cast("long").alias("n_chars"),
+        (F.char_length("text") < F.col("n_chars")).alias("changed"),
+        F.sha2("text", 256).alias("text_sha256"),
+    )
