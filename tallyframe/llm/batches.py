@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,10 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
         yield batch.slice(start)
 
 
-def texts(column: pa.Array) -> list[str]:
-    """The strings of a column, NULL as the empty string."""
-    return column.fill_null("").to_pylist()
+def binary_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value per pair of neighbouring ``bounds``, from the bytes of ``values``."""
+    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
 
 
 def add_columns(

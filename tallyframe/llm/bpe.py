@@ -33,12 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from .batches import slices, texts
+from .batches import binary_slices, slices
+from .pieces import TEXT_BYTES, PieceTable, plain_words
 
-#: Entries that a worker keeps in each of its tables of pieces, words and transitions.
+#: Entries that a worker keeps in each of its tables of words and transitions.
 TABLE_ENTRIES = 600_000
-#: Marks that often follow a word and are a word of their own.
-_MARKS = ".,;:!?*#%&$|"
 _SHIFT = 20
 _NEVER = 1 << 60
 
@@ -132,16 +131,13 @@ class MergeAutomaton:
         return path
 
 
-class WordEncoder(dict):
-    """Token ids of pieces of text, as little-endian 32-bit integers, by piece.
+class WordEncoder:
+    """The automaton of a vocabulary file, with the file's own rules for splitting words.
 
-    A piece is text between spaces. White space separates words in these
-    vocabularies, so the ids of a text are those of its pieces in order, and
-    each distinct piece runs through the automaton once per worker.
+    Each distinct word runs through the automaton once per worker.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         with open(os.path.expandvars(path), encoding="utf-8") as file:
             text = file.read()
         spec = json.loads(text)
@@ -167,15 +163,13 @@ class WordEncoder(dict):
         self.presplit = library.pre_tokenizer.pre_tokenize_str
         self.value = value
         self.spelled: dict[bytes, bytes] = {}
+        self.pieces = PieceTable(self.learn)
 
     def words(self, piece: str) -> Iterator[bytes]:
         """The words of a piece as UTF-8, split as the vocabulary file says."""
-        body = piece.rstrip(_MARKS)
-        lower = body.lower()
-        if lower.isalpha() and max(lower) < "ɐ":  # Latin letters, then marks: the common case
-            yield lower.encode()
-            if len(body) < len(piece):
-                yield piece[len(body):].encode()
+        plain = plain_words(piece)
+        if plain:
+            yield from (word.encode() for word in plain if word)
         else:
             for word, _ in self.presplit(self.normalize(piece)):
                 yield bytes(map(self.value.__getitem__, word))
@@ -188,21 +182,19 @@ class WordEncoder(dict):
             found = self.spelled[word] = np.array(self.automaton.path(word), "<u4").tobytes()
         return found
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= TABLE_ENTRIES:
-            self.clear()
-        found = b""
-        for part in self.split.split(piece):
-            if part in self.added:
-                found += self.added[part].to_bytes(4, "little")
-            elif part:
-                found += b"".join(map(self.ids, self.words(part)))
-        self[piece] = found
+    def learn(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as little-endian 32-bit integers."""
+        found = []
+        for piece in pieces:
+            ids = b""
+            for part in self.split.split(piece):
+                if part in self.added:
+                    ids += self.added[part].to_bytes(4, "little")
+                elif part:
+                    ids += b"".join(map(self.ids, self.words(part)))
+            found.append(ids)
         return found
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
-
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
@@ -234,9 +226,9 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "tok
     def run(batches):
         table = encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, text):
-                ids = [table.encode(t) for t in texts(part[text])]
-                yield _replace(part, name, pa.array(ids, pa.binary()))
+            for part in slices(batch, text, TEXT_BYTES):
+                ids, bounds = table.pieces.encode(part[text].cast(pa.binary()).fill_null(b"").to_pylist())
+                yield _replace(part, name, binary_slices(ids, bounds))
 
     return docs.mapInArrow(run, _with(docs.schema, name, BinaryType()))
 

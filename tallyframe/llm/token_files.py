@@ -30,14 +30,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .batches import slices, texts
+from .batches import slices
+from .pieces import TEXT_BYTES, PieceTable, plain_words
 
 _BLOCK = struct.Struct("<4sIIQ")
 _NO_ID = -(1 << 63)
 #: Token ids that a block holds before the next one starts.
 BLOCK_IDS = 1 << 20
-#: Pieces of text whose ids a worker remembers.
-PIECES = 600_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -53,35 +52,44 @@ def unpack(packed: bytes, count: int, bits: int) -> np.ndarray:
     return np.packbits(wide.ravel(), bitorder="little").view("<u4")
 
 
-class PieceIds(dict):
-    """Token ids of pieces of text between spaces, by piece.
+class Library:
+    """The tokenizers library with one vocabulary, given many words at a time.
 
-    The vocabulary separates words at white space, so the ids of a text are
-    those of its pieces in order; each distinct piece is encoded once.
+    The vocabulary marks the last token of each word, which tells the ids of plain
+    words apart that were encoded together.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(os.path.expandvars(path))
         self.library.no_truncation()
         self.library.no_padding()
-        self.bits = max(self.library.get_vocab_size(True) - 1, 1).bit_length()
-
-    def encode(self, batch: list[str]) -> list[bytes]:
-        pieces = [t.replace("\n", " ").split(" ") for t in batch]
-        new = list(set().union(*pieces).difference(self))
-        if len(self) + len(new) > PIECES:
-            self.clear()
-            new = list(set().union(*pieces))
-        found = self.library.encode_batch_fast(new, add_special_tokens=False)
-        self.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
-        return [b"".join(map(self.__getitem__, p)) for p in pieces]
+        suffix = self.library.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("the vocabulary must mark the ends of words")
+        vocab = self.library.get_vocab(True)
+        self.last = np.zeros(max(vocab.values()) + 1, bool)
+        self.last[[number for token, number in vocab.items() if token.endswith(suffix)]] = True
+        self.bits = max(len(self.last) - 1, 1).bit_length()
+        self.pieces = PieceTable(self.learn)
+
+    def learn(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as little-endian 32-bit integers."""
+        plain = list(map(plain_words, pieces))
+        words = list({w for found in plain if found for w in found if w})
+        ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+        raw = ids.tobytes()
+        spelled = dict(zip(words, (raw[a:b] for a, b in zip([0, *ends], ends)), strict=True)) | {"": b""}
+        rest = [p for p, found in zip(pieces, plain) if not found]
+        encoded = self.library.encode_batch_fast(rest, add_special_tokens=False)
+        others = iter([np.array(e.ids, "<u4").tobytes() for e in encoded])
+        return [spelled[found[0]] + spelled[found[1]] if found else next(others) for found in plain]
 
 
 @functools.lru_cache(maxsize=2)
-def piece_ids(path: str) -> PieceIds:
-    return PieceIds(path)
+def library(path: str) -> Library:
+    return Library(path)
 
 
 def _block(docs: list[tuple[int, bytes, int]], bits: int) -> bytes:
@@ -106,9 +114,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     """
 
     def run(batches):
-        table = piece_ids(tokenizer)
+        table = library(tokenizer)
         bits = max(table.bits, end_id.bit_length())
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4")
         held, count, total, at, starts = [], 0, 0, 0, []
 
         def close():
@@ -119,10 +127,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             return pa.RecordBatch.from_pydict({"raw": pa.array([block], pa.binary())})
 
         for batch in batches:
-            for part in slices(batch, "text"):
-                numbers = part["id"].fill_null(_NO_ID).to_pylist()
-                for number, raw in zip(numbers, table.encode(texts(part["text"]))):
-                    ids = np.frombuffer(raw + end, "<u4")
+            for part in slices(batch, "text", TEXT_BYTES):
+                every, bounds = table.pieces.encode(part["text"].cast(pa.binary()).fill_null(b"").to_pylist())
+                for number, a, b in zip(part["id"].fill_null(_NO_ID).to_pylist(), bounds.tolist(), bounds[1:].tolist()):
+                    ids = np.concatenate([every[a:b], end])
                     held.append((number, pack(ids, bits), len(ids)))
                     count, total = count + len(ids), total + len(ids)
                     if count >= BLOCK_IDS:
