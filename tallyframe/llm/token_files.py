@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .batches import slices
-from .pieces import TEXT_BYTES, PieceTable, plain_words
+from .pieces import PIECES, TEXT_BYTES, PieceTable, plain_words
 
 _BLOCK = struct.Struct("<4sIIQ")
 _NO_ID = -(1 << 63)
@@ -71,20 +71,23 @@ class Library:
         self.last = np.zeros(max(vocab.values()) + 1, bool)
         self.last[[number for token, number in vocab.items() if token.endswith(suffix)]] = True
         self.bits = max(len(self.last) - 1, 1).bit_length()
+        self.words = {"": b""}
         self.pieces = PieceTable(self.learn)
 
     def learn(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
         plain = list(map(plain_words, pieces))
-        words = list({w for found in plain if found for w in found if w})
+        if len(self.words) > PIECES:
+            self.words = {"": b""}
+        words = list({w for found in plain if found for w in found}.difference(self.words))
         ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
         ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
         raw = ids.tobytes()
-        spelled = dict(zip(words, (raw[a:b] for a, b in zip([0, *ends], ends)), strict=True)) | {"": b""}
+        self.words.update(zip(words, (raw[a:b] for a, b in zip([0, *ends], ends)), strict=True))
         rest = [p for p, found in zip(pieces, plain) if not found]
         encoded = self.library.encode_batch_fast(rest, add_special_tokens=False)
         others = iter([np.array(e.ids, "<u4").tobytes() for e in encoded])
-        return [spelled[found[0]] + spelled[found[1]] if found else next(others) for found in plain]
+        return [self.words[found[0]] + self.words[found[1]] if found else next(others) for found in plain]
 
 
 @functools.lru_cache(maxsize=2)
