@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, line_runs, overlap, quality, simhash, token_files, warc
+from . import bpe, chat, line_runs, overlap, quality, scoring, simhash, token_files, warc
 from .batches import read, run_folder
 
 #: The vocabulary that the queries encode with.
@@ -96,3 +96,8 @@ def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
         (F.char_length("text") < F.col("n_chars")).alias("changed"),
         F.sha2("text", 256).alias("text_sha256"),
     )
+
+
+def run_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a model of four fifths of them, dealt by a checksum of the id."""
+    return scoring.score(read(spark, folder, "documents"), train_on="crc32(string(doc_id)) % 5 != 1")
