@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, line_runs, overlap, quality, scoring, simhash, token_files, warc
+from . import bpe, chat, line_runs, overlap, quality, repeats, scoring, simhash, token_files, warc
 from .batches import read, run_folder
 
 #: The vocabulary that the queries encode with.
@@ -101,3 +101,10 @@ def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def run_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a model of four fifths of them, dealt by a checksum of the id."""
     return scoring.score(read(spark, folder, "documents"), train_on="crc32(string(doc_id)) % 5 != 1")
+
+
+def run_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all byte strings of 100 bytes that occurred earlier; per document what went
+    and a digest of what stays."""
+    left = repeats.remove_repeats(read(spark, folder, "documents"), least=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
