@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import slices
+from .batches import run_folder, slices
 from .words import Words
 
 _NO_ID = -(1 << 63)
@@ -65,11 +65,13 @@ def _gather(batches, columns):
     return [table[c].to_numpy() for c in columns] if table.num_rows else None
 
 
-def repeated_spans(docs: DataFrame, least: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
     """``doc`` and ``spans``, an array of ``low`` and ``high``, for documents with repeated bytes.
 
-    ``docs`` has ``doc`` (long, no NULL) and ``text``; the spans of a document overlap.
+    ``docs`` has ``doc`` (long, no NULL) and ``text``, and ``by_doc`` holds the same
+    rows partitioned by ``doc``. The spans of a document overlap.
     """
+    spark = docs.sparkSession
     seed = max(least * 3 // 10, 1)
     reach = least - seed
 
@@ -92,8 +94,9 @@ def repeated_spans(docs: DataFrame, least: int) -> DataFrame:
         group = np.cumsum(new_seed) - 1
         several = np.bincount(group, new)[group] > 1
         same = ~new & np.concatenate([[False], (doc[1:] == doc[:-1]) & (at[1:] == at[:-1])])  # a repeated row
-        keep = (~new | several) & ~same
-        columns = doc[keep], at[keep], hashes[keep], new[keep]
+        keep = np.flatnonzero((~new | several) & ~same)
+        keep = keep[np.lexsort((at[keep], doc[keep]))]
+        columns = doc[keep], at[keep], np.where(new, hashes, 0)[keep], new[keep]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "at", "seed", "open"])
 
     def surroundings(batches):
@@ -143,9 +146,12 @@ def repeated_spans(docs: DataFrame, least: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "low", "high"])
 
     seeds = docs.mapInArrow(scan, "seed long, around long, doc long, at int").repartition("seed")
-    sorted_out = seeds.mapInArrow(sort_out, "doc long, at int, seed long, open boolean").checkpoint()
+    # written as a table, which takes a fraction of the space of a checkpoint
+    found = f"{run_folder(spark, 'repeats')}/seeds"
+    seeds.mapInArrow(sort_out, "doc long, at int, seed long, open boolean").write.parquet(found)
+    sorted_out = spark.read.parquet(found)
     left = sorted_out.where("open").groupBy("doc").agg(F.collect_list(F.struct("at", "seed")).alias("seeds"))
-    cut = docs.join(left, "doc").select("doc", "text", "seeds").mapInArrow(surroundings, "seed long, doc long, at int, bytes binary")
+    cut = by_doc.join(left, "doc").select("doc", "text", "seeds").mapInArrow(surroundings, "seed long, doc long, at int, bytes binary")
     compared = cut.repartition("seed").mapInArrow(compare, "doc long, low int, high int")
     copied = sorted_out.where("not open").select("doc", F.greatest(F.col("at") - reach, F.lit(0)).alias("low"), (F.col("at") + least).alias("high"))
     return copied.unionByName(compared).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
@@ -161,9 +167,9 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     Rows with the same ``doc_id`` count as one document and are cut alike. A NULL
     text is empty, and texts shorter than ``least`` bytes stay whole.
     """
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     by_doc = rows.repartition("doc")  # one shuffle of the texts serves both joins
-    spans = repeated_spans(by_doc, least)
+    spans = repeated_spans(rows, by_doc, least)
 
     def cut(batches):
         for batch in batches:
@@ -184,5 +190,6 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
                     ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
                 )
 
-    joined = by_doc.join(spans, "doc", "left").select("doc_id", "text", "spans")
+    joined = by_doc.join(spans, "doc", "left")
+    joined = joined.select(F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
