@@ -151,7 +151,7 @@ def _add(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 
 def _train(model: Model, squares: list[np.ndarray], classes, contexts, noise: np.ndarray, rng, rate: float) -> None:
     """One pass over some tokens, with steps scaled by past gradients."""
-    offset = np.log(_NOISE * noise)
+    offset = np.log(_NOISE * noise).astype("f4")
     draws = np.searchsorted(np.cumsum(noise), rng.random((len(classes) // _BLOCK + 1, _NOISE))).clip(max=CLASSES - 1)
     for step, start in enumerate(range(0, len(classes), _BLOCK)):
         target, before, drawn = classes[start : start + _BLOCK], contexts[:, start : start + _BLOCK], draws[step]
@@ -225,13 +225,16 @@ def _class_scores(model: Model, classes: np.ndarray, contexts: np.ndarray) -> np
     """The natural logarithm of the probability of each token's class."""
     out = np.empty(len(classes))
     scaled = (model.seen[None] * model.scale[:, None]).astype("f4")
-    after, bias = np.ascontiguousarray(model.next.T, "f4"), model.bias.astype("f4")
+    after = np.concatenate([model.next.T, model.bias[None]]).astype("f4")
+    # reused for every block: memory that is new each time costs more than the sums
+    guess, scores = np.ones((_BLOCK, WIDTH + 1), "f4"), np.empty((_BLOCK, CLASSES), "f4")
     for start in range(0, len(classes), _BLOCK):
         target, before = classes[start : start + _BLOCK], contexts[:, start : start + _BLOCK]
-        guess = sum(scaled[i][before[i]] for i in range(CONTEXT))
-        scores = guess @ after + bias
-        own = scores[np.arange(len(target)), target]
-        out[start : start + _BLOCK] = own - np.log(np.exp(scores, out=scores).sum(1))
+        size = len(target)
+        guess[:size, :WIDTH] = sum(scaled[i][before[i]] for i in range(CONTEXT))
+        block = np.matmul(guess[:size], after, out=scores[:size])
+        own = block[np.arange(size), target]
+        out[start : start + _BLOCK] = own - np.log(np.einsum("tc->t", np.exp(block, out=block)))
     return out
 
 
