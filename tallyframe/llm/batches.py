@@ -43,6 +43,12 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
         yield batch.slice(start)
 
 
+def gather(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
+    """All rows of a task in one table, or None if it has none."""
+    full = [batch for batch in batches if batch.num_rows]
+    return pa.Table.from_batches(full) if full else None
+
+
 def binary_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per pair of neighbouring ``bounds``, from the bytes of ``values``."""
     offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))

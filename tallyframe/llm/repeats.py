@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import run_folder, slices
+from .batches import gather, run_folder, slices
 from .words import Words
 
 _NO_ID = -(1 << 63)
@@ -60,11 +60,6 @@ def _seeds(texts: list[bytes], least: int, seed: int):
     return text[found], at - begin[found], hashes[found], around
 
 
-def _gather(batches, columns):
-    table = pa.Table.from_batches(batches)
-    return [table[c].to_numpy() for c in columns] if table.num_rows else None
-
-
 def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
     """``doc`` and ``spans``, an array of ``low`` and ``high``, for documents with repeated bytes.
 
@@ -84,9 +79,10 @@ def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seed", "around", "doc", "at"])
 
     def sort_out(batches):
-        columns = _gather(batches, ["seed", "around", "doc", "at"])
-        if columns is None:
+        table = gather(batches)
+        if table is None:
             return
+        columns = [table[c].to_numpy() for c in ("seed", "around", "doc", "at")]
         order = np.lexsort(columns[::-1])
         hashes, around, doc, at = (c[order] for c in columns)
         new_seed = np.concatenate([[True], hashes[1:] != hashes[:-1]])
@@ -112,8 +108,8 @@ def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
                 })
 
     def compare(batches):
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        table = gather(batches)
+        if table is None:
             return
         doc, at = table["doc"].to_numpy(), table["at"].to_numpy().astype(np.int64)
         pieces = table["bytes"].to_pylist()

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .batches import gather
+
 #: Payloads below this many bytes are stored again each time.
 LEAST_REVISIT_BYTES = 100
 _FEED = 1 << 16
@@ -205,8 +207,8 @@ def merged_index(runs: DataFrame) -> DataFrame:
     """
 
     def run(batches):
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        table = gather(batches)
+        if table is not None:
             keys = list(map(_key, zip(*(table[c].to_pylist() for c in _ORDER))))
             cuts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1]), len(keys)]
             yield from table.take(merge_runs(keys, list(zip(cuts, cuts[1:])))).combine_chunks().to_batches()
