@@ -15,11 +15,12 @@ from ..operators.groups import attach_group_aggregates
 from ..plans.matches import MATCH_KEYS, in_matches
 from ..sources.registration_csv import (
     HEADER_LINE,
-    QUARANTINE_SCHEMA,
+    INGESTED_SCHEMA,
+    OUTCOME,
     bad_lines,
     classify_lines,
     good_rows,
-    registration_schema,
+    sorted_lines,
 )
 from ..sources.tables import TABLE_SCHEMAS
 
@@ -33,23 +34,23 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in folder ``source``.
 
-    ``glob`` filters file names; it defaults to ``<name>*.parquet`` so that a
-    folder of several tables streams only this one. New files that appear in
-    the folder later are picked up by the next run of the job.
+    ``glob`` picks files, or folders of part files, by name; it defaults to
+    ``<name>*.parquet`` so that a folder of several tables streams only this
+    one. New files that appear later, in the folder or in a table's folder of
+    part files, are picked up by the next run of the job.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", glob or f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{glob or f'{name}*.parquet'}")
 
 
-def _batch_writer(output: str, shape: Callable[[DataFrame], DataFrame] | None = None):
+def _batch_writer(
+    output: str, shape: Callable[[DataFrame], DataFrame] | None = None, partition_by: Sequence[str] = ()
+):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = shape(batch) if shape else batch
-        rows.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{output}/batch_id={batch_id}")
 
     return write
 
@@ -265,45 +266,35 @@ def ingest_registration_csv_stream(
 ) -> StreamingQuery:
     """Parse newly arriving raw registration lines as they come.
 
-    Each batch's good rows go to ``<output>/registrations/batch_id=<n>`` and its
-    bad lines to ``<output>/quarantine/batch_id=<n>``. Lines are stateless, so
-    nothing is kept between batches. A line is a header when it is the first
+    Each batch is written once to ``<output>/batch_id=<n>``, with its good rows and
+    its bad lines in folders of their own. Lines are stateless, so nothing is
+    kept between batches. A line is a header when it is the first
     line of its file or equals the standard header line; header and empty
     lines are skipped.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def shape(batch: DataFrame) -> DataFrame:
         data = batch.where(
             (F.col("line") != F.lit(""))
             & (F.col("line_no") != 1)
             & (F.col("line") != F.lit(HEADER_LINE))
         )
-        classified = classify_lines(data).persist()
-        try:
-            good_rows(classified).write.mode("overwrite").parquet(
-                f"{output}/registrations/batch_id={batch_id}"
-            )
-            bad_lines(classified).write.mode("overwrite").parquet(
-                f"{output}/quarantine/batch_id={batch_id}"
-            )
-        finally:
-            classified.unpersist()
+        return sorted_lines(classify_lines(data))
 
+    write = _batch_writer(output, shape, partition_by=[OUTCOME])
     return _start(lines, write, checkpoint, available_now, mode="append", every=every)
 
 
-def read_ingested_registrations(spark: SparkSession, output: str) -> DataFrame:
+def _ingested(spark: SparkSession, output: str) -> DataFrame:
     try:
-        return spark.read.schema(f"{registration_schema()}, batch_id bigint").parquet(
-            f"{output}/registrations"
-        ).drop("batch_id")
+        return spark.read.schema(f"{INGESTED_SCHEMA}, batch_id bigint").parquet(output)
     except AnalysisException:
-        return spark.createDataFrame([], registration_schema())
+        return spark.createDataFrame([], INGESTED_SCHEMA)
+
+
+def read_ingested_registrations(spark: SparkSession, output: str) -> DataFrame:
+    return good_rows(_ingested(spark, output))
 
 
 def read_quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
-    schema = QUARANTINE_SCHEMA
-    try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{output}/quarantine").drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return bad_lines(_ingested(spark, output))

@@ -4,7 +4,9 @@ has been processed, then return its current result.
 The job's checkpoint and output live under the session's shared checkpoint
 folder, keyed by the source folder, so running again resumes from the
 checkpoint: files already processed are not counted twice and new files are
-added.
+added. A stateful job keeps the number of state partitions that
+``spark.sql.shuffle.partitions`` gives when it first starts, so set that for the
+size the stream will reach.
 """
 
 from __future__ import annotations
@@ -19,29 +21,11 @@ from . import jobs
 # Version of the jobs' state and output layout; a change to a job's streaming
 # plan gets a new number so that it never resumes from an incompatible
 # checkpoint.
-LAYOUT = "v2"
-
-
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A session of the same application for one streaming job, with the
-    caller's modifiable settings and one state partition per core.
-
-    A stateful stream fixes its number of state partitions, the shuffle
-    partition count, when it first starts; one per core keeps a small job
-    from paying for hundreds of state stores per micro-batch and gives a
-    large cluster one per core. The caller's session is left as it is.
-    """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if not spark.conf.isModifiable(key):
-            continue
-        try:
-            session.conf.set(key, value)
-        except Exception:  # a setting the new session refuses keeps its default
-            continue
-    cores = max(spark.sparkContext.defaultParallelism, 1)
-    session.conf.set("spark.sql.shuffle.partitions", str(cores))
-    return session
+LAYOUT = "v3"
+
+# Files that one micro-batch takes at most: a failure repeats no more than that,
+# and a run goes on until every file present has been read.
+FILES_PER_BATCH = 1000
 
 
 def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
@@ -49,48 +33,43 @@ def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def run_hat_tricks_stream(spark: SparkSession, folder: str) -> DataFrame:
+def run_hat_tricks_stream(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the goals of ``folder`` into the hat-trick table and return it."""
-    spark = stream_session(spark)
     output, checkpoint = _paths(spark, "hat_tricks_stream", folder)
-    goals = jobs.stream_table(spark, folder, "goal_scorers")
+    goals = jobs.stream_table(spark, folder, "goal_scorers", max_files_per_trigger=max_files)
     results = read_table(spark, folder, "match_results")
     jobs.hat_tricks_stream(goals, results, output, checkpoint).awaitTermination()
     return jobs.read_hat_tricks(spark, output)
 
 
-def run_registrations_by_county_stream(spark: SparkSession, folder: str) -> DataFrame:
+def run_registrations_by_county_stream(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the registrations of ``folder`` into the county counts and return them."""
-    spark = stream_session(spark)
     output, checkpoint = _paths(spark, "registrations_by_county_stream", folder)
-    vehicles = jobs.stream_table(spark, folder, "ev_registrations")
+    vehicles = jobs.stream_table(spark, folder, "ev_registrations", max_files_per_trigger=max_files)
     jobs.registrations_by_county_stream(vehicles, output, checkpoint).awaitTermination()
     return jobs.read_registrations_by_county(spark, output)
 
 
-def run_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+def run_word_count_stream(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the text lines of ``folder`` into the word counts and return them."""
-    spark = stream_session(spark)
     output, checkpoint = _paths(spark, "word_count_stream", folder)
-    lines = jobs.stream_table(spark, folder, "note_lines")
+    lines = jobs.stream_table(spark, folder, "note_lines", max_files_per_trigger=max_files)
     jobs.word_count_stream(lines, output, checkpoint).awaitTermination()
     return jobs.read_word_count(spark, output)
 
 
-def run_segment_spend_stream(spark: SparkSession, folder: str) -> DataFrame:
+def run_segment_spend_stream(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the purchases of ``folder`` into the segment totals and return them."""
-    spark = stream_session(spark)
     output, checkpoint = _paths(spark, "segment_spend_stream", folder)
-    purchases = jobs.stream_table(spark, folder, "retail_purchases")
+    purchases = jobs.stream_table(spark, folder, "retail_purchases", max_files_per_trigger=max_files)
     jobs.segment_spend_stream(purchases, output, checkpoint).awaitTermination()
     return jobs.read_segment_spend(spark, output)
 
 
-def run_ingest_registration_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
+def run_ingest_registration_csv_stream(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the raw extract lines of ``folder`` into typed rows and return them."""
-    spark = stream_session(spark)
     output, checkpoint = _paths(spark, "ingest_registration_csv_stream", folder)
-    lines = jobs.stream_table(spark, folder, "ev_registration_csv")
+    lines = jobs.stream_table(spark, folder, "ev_registration_csv", max_files_per_trigger=max_files)
     jobs.ingest_registration_csv_stream(lines, output, checkpoint).awaitTermination()
     return jobs.read_ingested_registrations(spark, output)
 

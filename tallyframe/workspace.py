@@ -19,8 +19,8 @@ def work_root(spark: SparkSession) -> str:
 
     The configured ``spark.checkpoint.dir`` comes first: it names the same
     folder for every application, so a restarted job finds its earlier
-    checkpoints. (``SparkContext.getCheckpointDir`` adds a fresh subfolder per
-    context and is used only when the folder was set on the context alone.)
+    checkpoints. When the folder was set on the context alone, it is the parent of
+    ``SparkContext.getCheckpointDir``, which is a fresh subfolder per application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -29,15 +29,14 @@ def work_root(spark: SparkSession) -> str:
         sc = spark.sparkContext
     except Exception as err:  # a remote session has no local context to ask
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share") from err
-    root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that all executors share"
         )
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
-    return sc.getCheckpointDir().rstrip("/")
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:

@@ -2,6 +2,8 @@
 new files arrive adds them without losing or double-counting rows."""
 
 import os
+import subprocess
+import sys
 
 import duckdb
 import pytest
@@ -154,9 +156,51 @@ def test_continuous_run_picks_up_files_as_they_arrive(spark, scratch):
     assert_same(jobs.read_segment_spend(spark, output), runs.SEGMENT_SPEND_STREAM_SQL, folder)
 
 
-def test_stream_session_leaves_the_callers_settings_alone(spark):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    session = runs.stream_session(spark)
-    assert session.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
-    assert session.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+@pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_streams_read_tables_stored_as_part_files(spark, scratch, run, sql):
+    odd = f"{data_dir()}/odd"
+    for name in ("goal_scorers", "match_results", "ev_registrations", "note_lines", "retail_purchases"):
+        read_table(spark, odd, name).repartition(3).write.parquet(table_path(scratch, name))
+    assert_same(run(spark, scratch), sql, odd)
+
+
+def test_a_part_file_added_later_is_read(spark, scratch):
+    folder = f"{data_dir()}/odd"
+    table = table_path(os.path.join(scratch, "source"), "note_lines")
+    os.makedirs(table)
+    for path in _split_into_arrivals(folder, "note_lines", scratch, 2):
+        os.link(path, os.path.join(table, "part-" + os.path.basename(path)))
+        result = runs.run_word_count_stream(spark, os.path.dirname(table), max_files=1)
+    assert_same(result, runs.WORD_COUNT_STREAM_SQL, folder)
+
+
+RESTART = """
+import sys
+from pyspark.sql import SparkSession
+from tallyframe.streaming import runs
+from tallyframe.workspace import job_folder
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+spark.conf.set("spark.sql.shuffle.partitions", "3")
+spark.sparkContext.setCheckpointDir(sys.argv[1])
+total = runs.run_word_count_stream(spark, sys.argv[2]).selectExpr("sum(n)").first()[0]
+base = job_folder(spark, "word_count_stream/" + runs.LAYOUT, sys.argv[2])
+state = spark.sparkContext._jvm.java.io.File(base.removeprefix("file:") + "/checkpoint/state/0")
+batches = spark.read.parquet(base + "/table").select("batch_id").distinct().count()
+print("RESULT", total, batches, sum(f.isDirectory() and f.getName().isdigit() for f in state.listFiles()))
+"""
+
+
+def test_a_restarted_application_finds_its_checkpoint(scratch):
+    folder = f"{data_dir()}/odd"
+    library = os.path.dirname(os.path.dirname(runs.__file__))
+    # an empty settings folder, so that only the context names the checkpoint folder
+    settings = os.path.join(scratch, "settings")
+    os.makedirs(settings)
+    env = os.environ | {"PYTHONPATH": os.path.dirname(library), "SPARK_CONF_DIR": settings}
+    said = [
+        subprocess.run([sys.executable, "-c", RESTART, scratch, folder], env=env, capture_output=True, text=True, check=True)
+        for _ in range(2)
+    ]
+    first, second = (next(x for x in s.stdout.splitlines() if x.startswith("RESULT")) for s in said)
+    assert first == second
+    assert first.split()[2:] == ["1", "3"]  # one batch in all, and the caller's number of state partitions
