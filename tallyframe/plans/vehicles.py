@@ -209,16 +209,11 @@ def run_range_by_make_and_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_registration_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the raw extract lines of ``folder`` into this job's registrations and
-    quarantine folders, replacing earlier output."""
+    """Ingest the raw extract lines of ``folder`` into this job's folder, replacing
+    earlier output, and return the registrations."""
     out = job_folder(spark, "ingest_registration_csv", folder)
-    return ingest_registration_csv(
-        spark,
-        read_table(spark, folder, "ev_registration_csv"),
-        f"{out}/registrations",
-        f"{out}/quarantine",
-        replace=True,
-    )
+    lines = read_table(spark, folder, "ev_registration_csv")
+    return ingest_registration_csv(spark, lines, out, replace=True)[0]
 
 
 CITIES_BY_MAKE_SQL = """

@@ -46,21 +46,26 @@ HEADER_LINE = ",".join(REGISTRATION_HEADER)
 REGISTRATION_COLUMNS = [
     (part.split()[0], part.split()[1]) for part in TABLE_SCHEMAS["ev_registrations"].split(", ")
 ]
-QUARANTINE_SCHEMA = "file_name string, line_no int, line string, reason string"
+# The folder that an ingested line is written to, and all columns of both folders.
+OUTCOME = "outcome"
+GOOD, BAD = "registration", "quarantine"
+INGESTED_SCHEMA = (
+    f"file_name string, line_no int, line string, reason string, {TABLE_SCHEMAS['ev_registrations']}, {OUTCOME} string"
+)
 
 # One field: quoted (inner quotes doubled) or unquoted without quotes or
 # commas. Possessive quantifiers keep the match linear on very long lines.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_SHAPE = rf"^{_FIELD}(?:,{_FIELD}){{{len(REGISTRATION_HEADER) - 1}}}$"
-_INTEGER = r"^-?[0-9]+$"
+_SHAPE = rf"^{_FIELD}(?:,{_FIELD}){{{len(REGISTRATION_HEADER) - 1}}}\z"
+_INTEGER = r"^-?[0-9]+\z"  # ``$`` would also match before a final line break
 _RAW_SCHEMA = ", ".join(f"{name} string" for name, _ in REGISTRATION_COLUMNS)
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``__good``, ``__reason`` (why a line is bad: the first failed check,
-    NULL for good lines) and the 17 typed registration columns to data lines
-    (headers and empty lines already removed).
+    """Add ``outcome`` (``registration`` or ``quarantine``), ``reason`` (why a line
+    is bad: the first failed check, NULL for good lines) and the 17 typed
+    registration columns to data lines (headers and empty lines already removed).
 
     The full-line pattern decides the shape: exactly 17 fields, each either
     unquoted without quotes or commas, or quoted with inner quotes doubled.
@@ -95,9 +100,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line",
-        reason.isNull().alias("__good"),
-        reason.alias("__reason"),
+        reason.alias("reason"),
         *typed,
+        F.when(reason.isNull(), F.lit(GOOD)).otherwise(F.lit(BAD)).alias(OUTCOME),
     )
 
 
@@ -124,16 +129,19 @@ def data_lines(lines: DataFrame) -> DataFrame:
     ).select(*lines.columns)
 
 
+def sorted_lines(classified: DataFrame) -> DataFrame:
+    """Classified lines as they are written: only bad lines keep their text."""
+    return classified.withColumn("line", F.when(F.col(OUTCOME) == BAD, F.col("line")))
+
+
 def good_rows(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("__good")).select(
+    return classified.where(F.col(OUTCOME) == GOOD).select(
         "file_name", "line_no", *[name for name, _ in REGISTRATION_COLUMNS]
     )
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:
-    return classified.where(~F.col("__good")).select(
-        "file_name", "line_no", "line", F.col("__reason").alias("reason")
-    )
+    return classified.where(F.col(OUTCOME) == BAD).select("file_name", "line_no", "line", "reason")
 
 
 def parse_registration_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -142,33 +150,21 @@ def parse_registration_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good_rows(classified), bad_lines(classified)
 
 
-def registration_schema() -> str:
-    return "file_name string, line_no int, " + TABLE_SCHEMAS["ev_registrations"]
-
-
 def ingest_registration_csv(
-    spark: SparkSession,
-    lines: DataFrame,
-    good_path: str,
-    quarantine_path: str,
-    replace: bool = False,
-) -> DataFrame:
-    """Write parsed registrations to ``good_path`` and bad lines (file_name,
-    line_no, line, reason) to ``quarantine_path``, both Parquet, and return the
-    registrations read back. With ``replace`` earlier output in both folders
-    is replaced; otherwise an existing folder is an error.
-
-    Lines are classified once: the classified rows are persisted for the two
-    writes and released afterwards (lost blocks are recomputed from the
-    lines), so each line is parsed a single time.
+    spark: SparkSession, lines: DataFrame, path: str, replace: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Write parsed registrations and quarantined lines to ``path`` as Parquet and
+    return both read back.
+
+    Lines are classified and written in one pass. Registrations go to the folder
+    ``outcome=registration`` and bad lines (file_name, line_no, line, reason) to
+    ``outcome=quarantine``; a folder is missing when nothing belongs there. With
+    ``replace`` earlier output is replaced; otherwise an existing folder is an error.
     """
-    classified = classify_lines(data_lines(lines)).persist()
-    try:
-        good_rows(classified).write.mode(write_mode(replace)).parquet(good_path)
-        bad_lines(classified).write.mode(write_mode(replace)).parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    return spark.read.schema(registration_schema()).parquet(good_path)
+    classified = sorted_lines(classify_lines(data_lines(lines)))
+    classified.write.mode(write_mode(replace)).partitionBy(OUTCOME).parquet(path)
+    written = spark.read.schema(INGESTED_SCHEMA).parquet(path)
+    return good_rows(written), bad_lines(written)
 
 
 def read_registration_extracts(spark: SparkSession, path: str) -> DataFrame:

@@ -42,6 +42,6 @@ def test_output_is_replaced_only_on_request():
         text = path.read_text()
         hard = len(re.findall(r'mode\("overwrite"\)', text))
         if path.name == "jobs.py" and path.parent.name == "streaming":
-            assert hard == 3, path
+            assert hard == 1, path
         else:
             assert hard == 0, path

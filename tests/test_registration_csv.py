@@ -8,6 +8,7 @@ import pytest
 from tallyframe.plans import vehicles
 from tallyframe.sources.registration_csv import (
     REGISTRATION_COLUMNS,
+    ingest_registration_csv,
     parse_registration_lines,
 )
 from tallyframe.sources.tables import table_path
@@ -102,6 +103,8 @@ def test_edge_lines(spark):
         ("f", 8, ok.replace(",98000,NA,", ",98000,20x1,")),
         ("f", 9, 'V1,"open quote,City'),
         ("f", 10, ok.replace(",51,", ",99999999999999999999,")),
+        ("f", 11, ok + "\r"),
+        ("f", 12, ok + "\n"),
     ]
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     good, bad = parse_registration_lines(lines)
@@ -112,7 +115,7 @@ def test_edge_lines(spark):
         "County, North", "City ", 'say "hi"', None, None, 51,
     )
     reasons = {r.line_no: r.reason for r in bad.collect()}
-    assert sorted(reasons) == [5, 6, 7, 8, 9, 10]
+    assert sorted(reasons) == [5, 6, 7, 8, 9, 10, 11, 12]
     assert reasons[5] == reasons[6] == reasons[9] == "not 17 well-formed fields"
     assert reasons[7] == "vehicle id missing"
     assert reasons[8] == "model_year is not an integer of its range"
@@ -126,3 +129,22 @@ def test_ingest_writes_both_outputs(spark, scratch):
     again = vehicles.run_ingest_registration_csv(spark, folder)
     assert again.count() == n_good > 0
     assert again.select("file_name", "line_no").distinct().count() == n_good
+
+
+def test_ingest_without_bad_lines(spark, scratch):
+    # made-up extract: a header and one good line
+    rows = [("f", 1, ",".join(["h"] * 17)), ("f", 2, "V1,C,T,WN,1,2020,M,K,BEV,E,1,0,1,51,P,U,5")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    good, bad = ingest_registration_csv(spark, lines, f"{scratch}/out")
+    assert [r.dol_vehicle_id for r in good.collect()] == [51] and bad.count() == 0
+
+
+def test_ingest_keeps_the_text_of_bad_lines_only(spark, scratch):
+    folder = f"{data_dir()}/odd"
+    lines = spark.read.parquet(table_path(folder, "ev_registration_csv"))
+    want_good, want_bad = parse_registration_lines(lines)
+    good, bad = ingest_registration_csv(spark, lines, f"{scratch}/out")
+    assert good.exceptAll(want_good).count() == want_good.exceptAll(good).count() == 0
+    assert bad.exceptAll(want_bad).count() == want_bad.exceptAll(bad).count() == 0
+    written = spark.read.parquet(f"{scratch}/out")
+    assert written.where("outcome = 'registration' and line is not null").count() == 0
