@@ -8,7 +8,6 @@ is computed over balanced value ranges instead of one ordered partition.
 
 from .groups import attach_group_aggregates, extremes, keep_group_max, top_per_group
 from .ranking import global_rank
-from .replicate import replicate_rows
 from .sequence import previous_row, range_segments, running_sum
 from .sides import both_sides
 from .joins import full_outer_join
@@ -19,7 +18,6 @@ __all__ = [
     "top_per_group",
     "extremes",
     "global_rank",
-    "replicate_rows",
     "previous_row",
     "range_segments",
     "running_sum",

@@ -9,12 +9,12 @@ repeated result counts once per copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.goals import counted_goal, final_stage, tournament_is
 from ..operators.groups import extremes, top_per_group
-from ..operators.sequence import previous_row, running_sum
+from ..operators.sequence import previous_row, range_segments, running_sum
 from ..operators.sides import both_sides
 from ..sources.files import read_csv, write_csv, write_mode
 from ..sources.tables import read_table
@@ -604,9 +604,9 @@ def longest_unbeaten_runs(results: DataFrame, n: int = 20) -> DataFrame:
     and after the last defeat are not counted. Ties go to the later loss,
     then team and opponent.
 
-    Both the numbering (a running count) and the previous defeat run over
-    balanced ranges of each team's matches, so a team that plays far more
-    often than others is not one task.
+    Both the numbering (a running count) and the previous defeat run over the same
+    balanced ranges of each team's matches, so a team that plays far more often
+    than others is not one task.
     """
     order = [
         F.col("date"),
@@ -617,12 +617,13 @@ def longest_unbeaten_runs(results: DataFrame, n: int = 20) -> DataFrame:
     sides = team_sides(results).select(
         "team", "opponent", "date", "team_score", "opponent_score", F.lit(1).alias("__one")
     )
-    numbered = running_sum(sides, "team", order, "__one", "__position", segment="ranges")
+    ranged, segment = range_segments(sides, "team", order), F.col("__seg")
+    numbered = running_sum(ranged, "team", order, "__one", "__position", segment=segment)
     defeats = numbered.where(F.col("team_score") < F.col("opponent_score")).select(
-        "team", "opponent", "date", "__position"
+        "team", "opponent", "date", "__position", "__seg"
     )
     paired = previous_row(
-        defeats, "team", ["__position"], ["__position", "opponent", "date"], segment="ranges"
+        defeats, "team", ["__position"], ["__position", "opponent", "date"], segment=segment
     ).where(F.col("__has_prev"))
     runs = paired.select(
         "team",
@@ -668,3 +669,130 @@ WHERE prev_position IS NOT NULL
 ORDER BY unbeaten_matches DESC, loss_date DESC, team, lost_to
 LIMIT 20
 """
+
+
+# ------------------------------------------------------- goals by period and penalty
+
+def _period(minute: Column) -> Column:
+    """The quarter of an hour of play that a minute belongs to."""
+    period = F.when(minute.isNull(), "unknown").when(minute > 90, "90+")
+    for end in range(15, 90, 15):
+        period = period.when(minute <= end, f"{end - 14}-{end}")
+    return period.otherwise("76-90")
+
+
+def goals_by_match_period(goals: DataFrame, results: DataFrame) -> DataFrame:
+    """Counted goals per tournament (as stored) and 15-minute period of play, with
+    ``90+`` for later minutes and ``unknown`` for NULL.
+
+    Goals are counted per match before the join. A repeated result counts its
+    goals again, and goals without a result vanish.
+    """
+    per_match = (
+        goals.where(counted_goal(F.col("own_goal")))
+        .groupBy(*MATCH_KEYS, _period(F.col("minute")).alias("period"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    joined = per_match.join(results.select(*MATCH_KEYS, "tournament"), MATCH_KEYS)
+    return joined.groupBy("tournament", "period").agg(F.sum("n").alias("goals"))
+
+
+def run_goals_by_match_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`goals_by_match_period`."""
+    return goals_by_match_period(
+        read_table(spark, folder, "goal_scorers"), read_table(spark, folder, "match_results")
+    )
+
+
+GOALS_BY_MATCH_PERIOD_SQL = """
+SELECT r.tournament,
+       CASE WHEN g.minute IS NULL THEN 'unknown' WHEN g.minute > 90 THEN '90+'
+            WHEN g.minute <= 15 THEN '1-15' WHEN g.minute <= 30 THEN '16-30' WHEN g.minute <= 45 THEN '31-45'
+            WHEN g.minute <= 60 THEN '46-60' WHEN g.minute <= 75 THEN '61-75' ELSE '76-90' END AS period,
+       count(*) AS goals
+FROM goal_scorers g
+JOIN match_results r ON r.date = g.date AND r.home_team = g.home_team AND r.away_team = g.away_team
+WHERE g.own_goal IS NULL OR lower(g.own_goal) IN ('false', '0')
+GROUP BY ALL
+"""
+
+
+def penalty_share_by_scorer(goals: DataFrame) -> DataFrame:
+    """Per (team, scorer): counted goals, those from the penalty spot (a NULL flag is
+    none) and their percentage."""
+    counted = goals.where(counted_goal(F.col("own_goal"))).groupBy("team", "scorer").agg(
+        F.count(F.lit(1)).alias("goals"), F.count_if("penalty").alias("penalties")
+    )
+    return counted.withColumn("penalty_pct", F.col("penalties") / F.col("goals") * 100)
+
+
+def run_penalty_share_by_scorer(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`penalty_share_by_scorer`."""
+    return penalty_share_by_scorer(read_table(spark, folder, "goal_scorers"))
+
+
+PENALTY_SHARE_BY_SCORER_SQL = """
+SELECT team, scorer, count(*) AS goals, count(*) FILTER (penalty) AS penalties,
+       (count(*) FILTER (penalty) / count(*)) * 100 AS penalty_pct
+FROM goal_scorers
+WHERE own_goal IS NULL OR lower(own_goal) IN ('false', '0')
+GROUP BY team, scorer
+"""
+
+
+# ------------------------------------------------------- comebacks
+
+def comeback_wins(goals: DataFrame) -> DataFrame:
+    """Matches whose winner, by the listed goals, was behind after some minute, with the
+    final count and the largest ``deficit``.
+
+    A match is a (date, home_team, away_team). Every row is a goal for ``team``;
+    rows of a team that is neither side are ignored, and so are matches with a
+    goal of unknown minute. Goals of one minute count together, so the running
+    score is a window over the few minutes of a match with a goal.
+    """
+    home, away = F.col("team") == F.col("home_team"), F.col("team") == F.col("away_team")
+    minutes = goals.where(home | away).groupBy(*MATCH_KEYS, "minute").agg(
+        F.count_if(home).alias("home"), F.count_if(away).alias("away")
+    )
+    so_far = Window.partitionBy(*MATCH_KEYS).orderBy("minute")
+    lead = minutes.withColumn("lead", F.sum(F.col("home") - F.col("away")).over(so_far))
+    matches = lead.groupBy(*MATCH_KEYS).agg(
+        F.sum("home").alias("home_goals"), F.sum("away").alias("away_goals"),
+        F.max("lead").alias("most"), F.min("lead").alias("least"), F.count_if(F.col("minute").isNull()).alias("unknown"),
+    )
+    home_won = F.col("home_goals") > F.col("away_goals")
+    won = matches.where((F.col("unknown") == 0) & (F.col("home_goals") != F.col("away_goals"))).select(
+        *MATCH_KEYS, "home_goals", "away_goals",
+        F.when(home_won, F.col("home_team")).otherwise(F.col("away_team")).alias("winner"),
+        F.when(home_won, -F.col("least")).otherwise(F.col("most")).alias("deficit"),
+    )
+    return won.where(F.col("deficit") > 0)
+
+
+def run_comeback_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`comeback_wins`."""
+    return comeback_wins(read_table(spark, folder, "goal_scorers"))
+
+
+COMEBACK_WINS_SQL = """
+WITH minutes AS (
+    SELECT date, home_team, away_team, minute, count(*) FILTER (team = home_team) AS h,
+           count(*) FILTER (team = away_team) AS a
+    FROM goal_scorers WHERE team = home_team OR team = away_team
+    GROUP BY ALL
+),
+course AS (
+    SELECT *, sum(h - a) OVER (PARTITION BY date, home_team, away_team ORDER BY minute) AS lead FROM minutes
+),
+matches AS (
+    SELECT date, home_team, away_team, CAST(sum(h) AS BIGINT) AS home_goals, CAST(sum(a) AS BIGINT) AS away_goals,
+           max(lead) AS most, min(lead) AS least
+    FROM course GROUP BY date, home_team, away_team HAVING count(*) = count(minute)
+)
+SELECT date, home_team, away_team, home_goals, away_goals,
+       CASE WHEN home_goals > away_goals THEN home_team ELSE away_team END AS winner,
+       CAST(CASE WHEN home_goals > away_goals THEN -least ELSE most END AS BIGINT) AS deficit
+FROM matches
+WHERE (home_goals > away_goals AND least < 0) OR (away_goals > home_goals AND most > 0)
+"""

@@ -121,40 +121,23 @@ def top_category_by_occupation(purchases: DataFrame) -> DataFrame:
     return keep_group_max(counts, ["occupation", "gender"], "n")
 
 
-# grouping_id() of the two sets below: the bit of every column left out is 1,
-# in the order occupation, gender, product_category, product_id
-_CATEGORY_SET, _PRODUCT_SET = 1, 2
-
-
 def occupation_favourites(purchases: DataFrame) -> DataFrame:
     """Favourite categories paired with favourite products of each
     (occupation, gender); ties multiply. Groups with a NULL occupation or
     gender do not pair.
 
-    Both counts come from one scan and one shuffle (grouping sets over
-    (occupation, gender, product_category) and (occupation, gender,
-    product_id)), and the winners of both kinds from one grouped maximum.
+    Each kind of favourite is a count and a rank that keeps the first place, both
+    over few rows after the partial count.
     """
-    keys = ["occupation", "gender", "product_category", "product_id"]
-    counts = purchases.groupingSets(
-        [["occupation", "gender", "product_category"], ["occupation", "gender", "product_id"]], *keys
-    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("__set"))
-    winners = keep_group_max(counts, ["occupation", "gender", "__set"], "n")
-    categories = winners.where(F.col("__set") == _CATEGORY_SET).select(
-        "occupation", "gender", "product_category", F.col("n").alias("category_n")
-    )
-    products = winners.where(F.col("__set") == _PRODUCT_SET).select(
-        F.col("occupation").alias("__occupation"),
-        F.col("gender").alias("__gender"),
-        "product_id",
-        F.col("n").alias("product_n"),
-    )
-    on = (categories["occupation"] == F.col("__occupation")) & (
-        categories["gender"] == F.col("__gender")
-    )
-    return categories.join(products, on, "inner").select(
-        "occupation", "gender", "product_category", "category_n", "product_id", "product_n"
-    )
+    group = ["occupation", "gender"]
+    known = purchases.where(F.col("occupation").isNotNull() & F.col("gender").isNotNull())
+
+    def favourites(kind: str, count: str) -> DataFrame:
+        counts = _count(known, *group, kind).withColumnRenamed("n", count)
+        return top_per_group(counts, group, [F.desc(count)], 1).drop("rank")
+
+    categories, products = favourites("product_category", "category_n"), favourites("product_id", "product_n")
+    return categories.join(products, group)
 
 
 def single_top_product_by_occupation(purchases: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ exactly, and every row, repeats included, appears once in each per-employee
 result. Sectors and faculties are few and skewed, so a window partitioned by
 sector would give one task per sector; instead the per-group statistics are
 aggregated (partially, before the shuffle) and joined back to the rows. The
-only windows run over tables with one row per (sector, salary), cut into
-balanced ranges so that no sector is one task.
+only windows run over balanced ranges of (sector, salary), so that no sector is
+one task.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.groups import attach_group_aggregates, keep_group_max
-from ..operators.replicate import replicate_rows
 from ..operators.sequence import previous_row, running_sum
 from ..sources.tables import read_table
 
@@ -67,39 +66,15 @@ def salary_gap_to_next(staff: DataFrame) -> DataFrame:
     of a sector being ordered by salary, name, birth_year and faculty; 0 for
     the last row of the sector.
 
-    Only the last row of a run of equal salaries has a non-zero gap (the
-    distance to the next higher salary); all others get 0. The last row of
-    each (sector, salary) and the next salary come from a table with one row
-    per (sector, salary), ordered in balanced ranges. When the last row has
-    exact copies, one copy takes the gap and the others 0; the copies are
-    counted and re-expanded, so a row repeated very many times is never held
-    by one task.
+    Seen from the highest salary down, the next row is the previous one. It is found
+    over balanced ranges of (sector, order), so no sector is one task. A row number
+    comes last in the order, which spreads a row with very many exact copies too.
     """
-    tie = ["name", "birth_year", "faculty"]
-    runs = _per_sector_salary(staff, F.max(F.struct(*tie)).alias("__last"))
-    # the next higher salary is the previous one in descending order
-    runs = previous_row(
-        runs, "sector", [F.desc("salary")], ["salary"], segment="ranges", prefix="__higher_"
-    ).select(
-        "sector",
-        "salary",
-        "__last",
-        F.coalesce(F.col("__higher_salary") - F.col("salary"), F.lit(0.0)).alias("__gap"),
-    )
-    joined = _join_on_sector_salary(staff, runs)
-    is_last = F.struct(*[staff[c] for c in tie]).eqNullSafe(F.col("__last"))
-    others = joined.where(~is_last).select(
-        *[staff[c] for c in STAFF_COLUMNS], F.lit(0.0).alias("salary_gap")
-    )
-    last = joined.where(is_last).groupBy(*[staff[c] for c in STAFF_COLUMNS], F.col("__gap")).agg(
-        F.count(F.lit(1)).alias("__copies")
-    )
-    with_gap = last.select(*STAFF_COLUMNS, F.col("__gap").alias("salary_gap"))
-    extra = replicate_rows(
-        last.select(*STAFF_COLUMNS, F.lit(0.0).alias("salary_gap"), (F.col("__copies") - 1).alias("__n")),
-        "__n",
-    )
-    return others.unionByName(with_gap).unionByName(extra)
+    rows = staff.select(*STAFF_COLUMNS, F.monotonically_increasing_id().alias("__row"))
+    order = [*map(F.desc, ["salary", "name", "birth_year", "faculty"]), F.col("__row")]
+    paired = previous_row(rows, "sector", order, ["salary"], segment="ranges", prefix="__next_")
+    gap = F.coalesce(F.col("__next_salary") - F.col("salary"), F.lit(0.0))
+    return paired.select(*STAFF_COLUMNS, gap.alias("salary_gap"))
 
 
 def top_earners_per_faculty(staff: DataFrame) -> DataFrame:

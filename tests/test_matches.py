@@ -20,6 +20,9 @@ CASES = [
     (m.run_top_scorers_across_hosts, m.TOP_SCORERS_ACROSS_HOSTS_SQL),
     (m.run_conflicting_results, m.CONFLICTING_RESULTS_SQL),
     (m.run_longest_unbeaten_runs, m.LONGEST_UNBEATEN_RUNS_SQL),
+    (m.run_goals_by_match_period, m.GOALS_BY_MATCH_PERIOD_SQL),
+    (m.run_penalty_share_by_scorer, m.PENALTY_SHARE_BY_SCORER_SQL),
+    (m.run_comeback_wins, m.COMEBACK_WINS_SQL),
 ]
 
 

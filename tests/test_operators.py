@@ -1,7 +1,6 @@
 """Shared operators against brute-force Python on small built tables."""
 
 import random
-from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from tallyframe.operators import (
     global_rank,
     keep_group_max,
     previous_row,
-    replicate_rows,
 )
 
 
@@ -41,12 +39,6 @@ def test_global_rank_keeps_every_row_with_one_hot_value(spark):
     assert {r.rank for r in out if r.v == 7} == {1 + sum(1 for _, w in rows if w > 7)}
 
 
-def test_replicate_rows_emits_exact_copies(spark):
-    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 10), ("e", -1)], "k string, n long")
-    got = Counter(r.k for r in replicate_rows(df, "n", chunk_rows=3).collect())
-    assert got == Counter({"b": 1, "c": 7, "d": 10})
-
-
 def test_previous_row_with_segments_equals_plain_lag(spark):
     rng = random.Random(3)
     rows = []
@@ -126,14 +118,3 @@ def test_range_segments_spread_a_hot_key_and_keep_lag_and_sums(spark):
         summed = running_sum(lagged, "k", [F.desc("t")], "v", "s", segment=how)
         got = sorted(summed.select("k", "t", "prev_t", "s").collect(), key=lambda r: (str(r.k), r.t))
         assert got == want
-
-
-def test_replicate_rows_spreads_a_row_with_very_many_copies(spark):
-    df = spark.createDataFrame([("hot", 200_000), ("a", 3)], "k string, n long")
-    out = replicate_rows(df, "n", chunk_rows=10_000)
-    assert {r.k: r.c for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()} == {
-        "hot": 200_000,
-        "a": 3,
-    }
-    tasks = out.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
-    assert tasks > 1

@@ -23,11 +23,13 @@ def d(s):
 # ------------------------------------------------------------------ staff
 
 STAFF = [
-    ("e1", 1995, "X", "Marketing", 1200.0),
-    ("e2", 1990, "X", "IT", 2500.0),
-    ("e3", 1992, "Y", "Marketing", 1000.0),
-    ("e4", 1995, "Z", "IT", 1800.0),
-    ("e5", 1995, "X", "IT", 1700.0),
+    ("Ada", 1971, "BIOL", "Retail", 950.0),
+    ("Bo", 1971, "BIOL", "Retail", 950.0),
+    ("Cy", 1983, "CHEM", "Retail", 1450.0),
+    ("Di", 1971, "CHEM", "Retail", 2050.0),
+    ("Ed", 1983, "BIOL", "Energy", 3100.0),
+    ("Flo", 1983, "LAWS", "Energy", 3100.0),
+    ("Gus", 1960, "LAWS", "Media", 700.0),
 ]
 
 
@@ -37,10 +39,11 @@ def test_staff_small_case(spark):
     cohort = {r.name: r.cohort for r in staff.sector_birth_year_cohort(df).collect()}
     mean = {r.name: r.faculty_avg_salary for r in staff.faculty_average_salary(df).collect()}
     gap = {r.name: r.salary_gap for r in staff.salary_gap_to_next(df).collect()}
-    assert rank == {"e1": 1, "e2": 1, "e3": 2, "e4": 2, "e5": 3}
-    assert cohort == {"e1": 1, "e2": 1, "e3": 1, "e4": 2, "e5": 2}
-    assert mean == {"e1": 1800.0, "e2": 1800.0, "e3": 1000.0, "e4": 1800.0, "e5": 1800.0}
-    assert gap == {"e1": 0.0, "e2": 0.0, "e3": 200.0, "e4": 700.0, "e5": 100.0}
+    assert rank == {"Ada": 3, "Bo": 3, "Cy": 2, "Di": 1, "Ed": 1, "Flo": 1, "Gus": 1}
+    assert cohort == {"Ada": 3, "Bo": 3, "Cy": 1, "Di": 3, "Ed": 2, "Flo": 2, "Gus": 1}
+    biol = (950 + 950 + 3100) / 3
+    assert mean == {"Ada": biol, "Bo": biol, "Cy": 1750.0, "Di": 1750.0, "Ed": biol, "Flo": 1900.0, "Gus": 1900.0}
+    assert gap == {"Ada": 0.0, "Bo": 500.0, "Cy": 600.0, "Di": 0.0, "Ed": 0.0, "Flo": 0.0, "Gus": 0.0}
 
 
 def test_gap_is_to_the_next_row_not_the_next_salary(spark):
@@ -64,19 +67,21 @@ def test_rank_skips_after_ties_and_keeps_copies(spark):
 # ------------------------------------------------------------------ enrolment
 
 def test_roster_join_sizes(spark):
-    students = table(spark, "enrolled_students", [(f"n{i}", f"s{i}", "P", 1) for i in range(1, 6)])
+    students = table(spark, "enrolled_students", [(f"n{i}", f"{i}/20", "P", 1) for i in range(10, 17)])
     electives = table(
         spark,
         "elective_choices",
-        [(1, "c1", "s1"), (1, "c1", "s4"), (1, "c1", "s5"), (2, "c2", "s2"), (2, "c2", "s5"), (3, "c3", "")],
+        [(7, "Optics", "12/20"), (7, "Optics", "12/20"), (8, "Logic", "10/20"), (8, "Logic", "99/20"), (9, "Ethics", ""),
+         (9, "Ethics", ""), (9, "Ethics", "16/20"), (9, "Ethics", "10/20")],
     )
     sizes = {how: enrolment.roster(students, electives, how).count() for how in ("inner", "left", "right", "full")}
-    assert sizes == {"inner": 5, "left": 6, "right": 6, "full": 7}
+    assert sizes == {"inner": 5, "left": 9, "right": 8, "full": 12}
     full = enrolment.roster(students, electives, "full").collect()
-    assert [r.student_id for r in full if r.course_id == 3] == [""]
-    assert [r.student_id for r in enrolment.students_without_electives(students, electives).collect()] == ["s3"]
+    assert sorted(r.student_id for r in full if r.course_id == 9) == ["", "", "10/20", "16/20"]
+    without = {r.student_id for r in enrolment.students_without_electives(students, electives).collect()}
+    assert without == {"11/20", "13/20", "14/20", "15/20"}
     counts = {r.course_id: (r.choices, r.students) for r in enrolment.course_enrolment_counts(students, electives).collect()}
-    assert counts == {1: (3, 3), 2: (2, 2), 3: (1, 0)}
+    assert counts == {7: (2, 1), 8: (2, 1), 9: (4, 2)}
 
 
 # ------------------------------------------------------------------ text
@@ -180,11 +185,11 @@ def _vehicle(county, model, year=2020, make="M"):
 
 
 def test_model_share_threshold_is_strict(spark):
-    rows = [_vehicle("C10", "Q")] * 10 + [_vehicle("C24", "Q")] * 7 + [_vehicle("C24", "R")] * 17
+    rows = [_vehicle("Few", "Q")] * 4 + [_vehicle("More", "Q")] * 3 + [_vehicle("More", "R")] * 5
     df = table(spark, "ev_registrations", rows)
-    got = [(r.county, r.total, r.model_total, r.pct) for r in vehicles.model_share_by_county(df, "Q", 10).collect()]
-    assert got == [("C24", 24, 7, 29.166666666666668)]
-    assert [tuple(r) for r in vehicles.top_county_for_model(df, "Q", 10).collect()] == [("C24", 29.166666666666668)]
+    got = [(r.county, r.total, r.model_total, r.pct) for r in vehicles.model_share_by_county(df, "Q", 4).collect()]
+    assert got == [("More", 8, 3, 37.5)]
+    assert [tuple(r) for r in vehicles.top_county_for_model(df, "Q", 4).collect()] == [("More", 37.5)]
 
 
 def test_newest_oldest_ignores_null_means_and_breaks_ties_by_name(spark):
