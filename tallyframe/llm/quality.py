@@ -3,8 +3,8 @@
 The ratio compares two multinomials over hashed n-grams: that of documents
 labelled as good, and that of the whole corpus. A document's score is the mean
 log-ratio of its n-grams. It is kept when the score reaches a threshold that
-lies midway between what n-grams of good and of bad labelled documents score on
-average. All of this follows from one table of counts with a row per bucket.
+lies between what n-grams of good and of bad labelled documents score on average.
+All of this follows from one table of counts with a row per bucket.
 """
 
 from __future__ import annotations
@@ -40,13 +40,16 @@ def _buckets(words: Words, longest: int, count: int) -> tuple[np.ndarray, np.nda
     return words.text[firsts], (np.concatenate([h for _, h in found]) % np.uint64(count)).astype(np.int64)
 
 
-def fit(docs: DataFrame, labels: DataFrame, buckets: int = 1 << 16, longest: int = 2, max_labels: int = 200_000) -> RatioModel:
+def fit(
+    docs: DataFrame, labels: DataFrame, buckets: int = 1 << 16, longest: int = 2, max_labels: int = 200_000, slack: float = 1 / 3
+) -> RatioModel:
     """Count hashed n-grams of up to ``longest`` words over all of ``docs``.
 
     ``labels`` (``doc_id``, ``quality``, ``toxic``) marks some documents: good
     ones have quality 1 and are not toxic, bad ones have quality 0. At most
     ``max_labels`` labelled rows are used, taken in the order of a hash of their
-    id; the corpus counts cover every document. Without good or bad labelled
+    id; the corpus counts cover every document. The threshold lies ``slack`` of the
+    way from the mean score of good n-grams to that of bad ones. Without good or bad labelled
     documents nothing tells them apart, and every score passes.
     """
     good, bad = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.col("quality") == 0
@@ -82,7 +85,8 @@ def fit(docs: DataFrame, labels: DataFrame, buckets: int = 1 << 16, longest: int
     ratio = np.log((good_counts + 1) / (good_counts.sum() + buckets)) - np.log((every + 1) / (every.sum() + buckets))
     threshold = -np.inf
     if good_counts.any() and bad_counts.any():
-        threshold = float((ratio @ good_counts / good_counts.sum() + ratio @ bad_counts / bad_counts.sum()) / 2)
+        means = [ratio @ counts / counts.sum() for counts in (good_counts, bad_counts)]
+        threshold = float(means[0] + slack * (means[1] - means[0]))
     return RatioModel(ratio.astype(np.float32), threshold, longest)
 
 
