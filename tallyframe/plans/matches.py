@@ -796,3 +796,31 @@ SELECT date, home_team, away_team, home_goals, away_goals,
 FROM matches
 WHERE (home_goals > away_goals AND least < 0) OR (away_goals > home_goals AND most > 0)
 """
+
+
+# ------------------------------------------------------- goals against scores
+
+def check_goals_against_scores(goals: DataFrame, results: DataFrame) -> DataFrame:
+    """Results whose listed goals don't add up to their score, once per distinct version.
+
+    The goals of a side are the rows of the match with that ``team``, own goals
+    included, since ``team`` is the side credited. A match without goals has 0.
+    Results with an unknown score are not checked.
+    """
+    listed = goals.groupBy(*MATCH_KEYS).agg(
+        F.count_if(F.col("team") == F.col("home_team")).alias("home_goals"),
+        F.count_if(F.col("team") == F.col("away_team")).alias("away_goals"),
+    )
+    scored = results.select(*MATCH_KEYS, "home_score", "away_score").dropna(subset=["home_score", "away_score"]).distinct()
+    both = scored.join(listed, MATCH_KEYS, "left").fillna(0, ["home_goals", "away_goals"])
+    return both.where((F.col("home_goals") != F.col("home_score")) | (F.col("away_goals") != F.col("away_score")))
+
+
+CHECK_GOALS_AGAINST_SCORES_SQL = """
+SELECT r.*, count(*) FILTER (g.team = r.home_team) AS home_goals, count(*) FILTER (g.team = r.away_team) AS away_goals
+FROM (SELECT DISTINCT date, home_team, away_team, home_score, away_score FROM match_results
+      WHERE home_score IS NOT NULL AND away_score IS NOT NULL) r
+LEFT JOIN goal_scorers g ON g.date = r.date AND g.home_team = r.home_team AND g.away_team = r.away_team
+GROUP BY ALL
+HAVING home_goals <> home_score OR away_goals <> away_score
+"""

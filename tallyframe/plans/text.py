@@ -113,6 +113,16 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "note_lines")
 
 
+
+def search_lines(lines: DataFrame, needle: str = "Java") -> DataFrame:
+    """Every line that contains ``needle``, with its position and the lines around it.
+
+    ``lines`` comes from :func:`tallyframe.sources.files.numbered_lines`.
+    """
+    return lines.where(F.col("line").contains(needle)).select(
+        F.col("line_no").alias("position"), "line", "previous_line", "next_line"
+    )
+
 def run_line_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Read the tables from ``folder`` and run :func:`line_summary`."""
     return line_summary(_lines(spark, folder))

@@ -14,6 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.sequence import previous_row, range_segments, running_sum
+
 
 def snake_case(header: str) -> str:
     """Lower-case a header and join its words with underscores."""
@@ -49,11 +51,33 @@ def csv_scan_inferred(spark: SparkSession, path: str, null_value: str = "NA") ->
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as ``(file_name, line)`` rows, one per line."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+    return _scan_lines(spark, path).select("file_name", "line")
+
+
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), place.alias("__place"), F.col("value").alias("line")
     )
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all text files at ``path`` as one text, in the order of file names:
+    ``doc_id`` (0), ``line_no`` from 1, ``line``, and the neighbours ``previous_line`` and
+    ``next_line`` (NULL at the ends).
+
+    Only a line feed ends a line. Files are read in pieces by many tasks; the place
+    of a line is its file, the start of its piece and its order there. Numbers come
+    from counts over balanced ranges of places, so no task sees all lines.
+    """
+    lines = _scan_lines(spark, path).select(F.lit(0).cast("bigint").alias("doc_id"), "__place", "line", F.lit(1).alias("__one"))
+    ranged, segment = range_segments(lines, "doc_id", ["__place"]), F.col("__seg")
+    numbered = running_sum(ranged, "doc_id", ["__place"], "__one", "lines_before", segment=segment)
+    numbered = previous_row(numbered, "doc_id", ["__place"], ["line"], segment=segment, prefix="previous_").drop("__has_prev")
+    numbered = previous_row(numbered, "doc_id", [F.desc("__place")], ["line"], segment=-segment, prefix="next_")
+    return numbered.select("doc_id", (F.col("lines_before") + 1).alias("line_no"), "line", "previous_line", "next_line")
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str
 ) -> DataFrame:

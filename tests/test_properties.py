@@ -129,12 +129,12 @@ def test_line_parser_matches_a_direct_parse(spark, generated):
     for _, n, line in rows:
         want = python_parse(line)
         row = got[n]
-        assert row["__good"] == (want is not None), line
+        assert (row["outcome"] == "registration") == (want is not None), line
         if want is not None:
             assert [row[name] for name, _ in REGISTRATION_COLUMNS] == want, line
     # csv from the standard library agrees on the fields of every good line
     for _, n, line in rows:
-        if got[n]["__good"]:
+        if got[n]["outcome"] == "registration":
             parsed = next(csv.reader([line]))
             assert len(parsed) == len(REGISTRATION_COLUMNS)
 

@@ -1,9 +1,13 @@
 """Scans and sinks: CSV round trips, header scans, the text scan."""
 
+import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.plans.matches import penalty_share_by_scorer, team_match_record
+from tallyframe.plans.text import line_summary, search_lines
 from tallyframe.sources import (
     csv_scan_inferred,
     csv_scan_strings,
@@ -12,7 +16,8 @@ from tallyframe.sources import (
     text_scan,
     write_csv,
 )
-from tallyframe.sources.files import read_csv, snake_case
+from tallyframe.sources.csv_tables import import_csv_tables, read_csv_table
+from tallyframe.sources.files import numbered_lines, read_csv, snake_case
 
 from .conftest import data_dir
 
@@ -108,3 +113,47 @@ def test_registration_extracts_reject_other_layouts(spark, scratch):
     write_csv(literal_table(spark, [("a", "b")], "x string, y string"), path)
     with pytest.raises(ValueError):
         read_registration_extracts(spark, path)
+
+
+def test_csv_table_sets_unreadable_rows_aside(spark, scratch):
+    # made-up export: NA scores, a date that is none, and a score that is no number
+    lines = [
+        "Date,Home Team,Away Team,Home Score,Away Score,Tournament,City,Country,Neutral",
+        '2001-02-03,Alden,"Brisk, North",1,NA,Cup,C,H,FALSE',
+        "2001-02-30,Alden,Brisk,1,0,Cup,C,H,TRUE",
+        "2001-02-04,Alden,Brisk,one,0,Cup,C,H,TRUE",
+        "2001-02-05, Alden,Brisk,,2,NA,,H,",
+    ]
+    path = os.path.join(scratch, "match_results.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("\n".join(lines) + "\n")
+    rows = read_csv_table(spark, path, "match_results", aside=f"{scratch}/aside").collect()
+    day = datetime.date(2001, 2, 3)
+    assert tuple(rows[0]) == (day, "Alden", "Brisk, North", 1, None, "Cup", "C", "H", False)
+    assert tuple(rows[1])[1:] == (" Alden", "Brisk", None, 2, "NA", None, "H", None) and len(rows) == 2
+    aside = spark.read.parquet(f"{scratch}/aside").collect()
+    assert sorted((r.date, r.home_score) for r in aside) == [("2001-02-04", "one"), ("2001-02-30", "1")]
+    assert read_csv_table(spark, path, "match_results").where("date is null").count() == 1
+    import_csv_tables(spark, scratch, f"{scratch}/tables", ["match_results"])
+    assert team_match_record(read_table(spark, f"{scratch}/tables", "match_results")).count() > 0
+
+
+@pytest.mark.parametrize("flag,counts", [("FALSE", 1), ("0", 1), ("", 1), ("TRUE", 0), ("NA", 0), ("1", 0)])
+def test_own_goal_spellings_in_csv(spark, scratch, flag, counts):
+    path = os.path.join(scratch, "goals.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(f"date,home_team,away_team,team,scorer,minute,own_goal,penalty\n2001-02-03,A,B,A,p,NA,{flag},FALSE\n")
+    assert penalty_share_by_scorer(read_csv_table(spark, path, "goal_scorers")).count() == counts
+
+
+def test_text_files_are_numbered_in_the_order_of_their_names(spark, scratch):
+    texts = {"b.txt": "third\r\n\n fifth ", "a.txt": "first\nsecond\n", "c.txt": "last\n"}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    lines = numbered_lines(spark, scratch)
+    wanted = ["first", "second", "third\r", "", " fifth ", "last"]
+    got = sorted((r.line_no, r.line, r.previous_line, r.next_line) for r in lines.collect())
+    assert got == list(zip(range(1, 7), wanted, [None, *wanted], [*wanted[1:], None]))
+    assert tuple(line_summary(lines).first())[-1] == "first"
+    assert {r.position for r in search_lines(lines, "th").collect()} == {3, 5}
