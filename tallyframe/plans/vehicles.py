@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.registration_csv import ingest_registration_csv
+from ..sources.files import write_mode
+from ..sources.registration_csv import ingest_registration_csv, parse_registration_lines
 from ..sources.tables import read_table
 from ..workspace import job_folder
 
@@ -208,6 +209,32 @@ def run_range_by_make_and_type(spark: SparkSession, folder: str) -> DataFrame:
     return range_by_make_and_type(_vehicles(spark, folder))
 
 
+def merge_registration_extracts(register: DataFrame, lines: DataFrame) -> DataFrame:
+    """The register brought up to date with raw lines of newer extracts: one row per
+    ``dol_vehicle_id``, with ``change`` telling whether it was ``added``, ``replaced`` or ``kept``.
+
+    The last good line of a vehicle, by file name and line number, replaces its row
+    as a whole. Copies in the register are equal, so any one is taken.
+    """
+    delivered = parse_registration_lines(lines)[0].where(F.col("dol_vehicle_id").isNotNull())
+    newest = delivered.groupBy("dol_vehicle_id").agg(
+        F.max_by(F.struct(*register.columns), F.struct("file_name", "line_no")).alias("__new")
+    )
+    old = register.groupBy("dol_vehicle_id").agg(F.any_value(F.struct(*register.columns)).alias("__old"))
+    row = F.coalesce("__new", "__old")
+    change = F.when(F.col("__new").isNull(), "kept").when(F.col("__old").isNull(), "added").otherwise("replaced")
+    return old.join(newest, "dol_vehicle_id", "full").select(*(row[c].alias(c) for c in register.columns), change.alias("change"))
+
+
+def run_merge_registration_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the extract lines of ``folder`` into its register, write the result to this
+    job's folder, replacing an earlier one, and return it."""
+    out = job_folder(spark, "merge_registration_extracts", folder)
+    merged = merge_registration_extracts(_vehicles(spark, folder), read_table(spark, folder, "ev_registration_csv"))
+    merged.write.mode(write_mode(replace=True)).parquet(out)
+    return spark.read.schema(merged.schema).parquet(out)
+
+
 def run_ingest_registration_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the raw extract lines of ``folder`` into this job's folder, replacing
     earlier output, and return the registrations."""

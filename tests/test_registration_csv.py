@@ -148,3 +148,20 @@ def test_ingest_keeps_the_text_of_bad_lines_only(spark, scratch):
     assert bad.exceptAll(want_bad).count() == want_bad.exceptAll(bad).count() == 0
     written = spark.read.parquet(f"{scratch}/out")
     assert written.where("outcome = 'registration' and line is not null").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merged_register(spark, scale):
+    folder = f"{data_dir()}/{scale}"
+    lines, register = (
+        duckdb.connect().execute(f"SELECT {columns} FROM read_parquet('{table_path(folder, name)}')").fetchall()
+        for name, columns in (("ev_registration_csv", "file_name, line_no, line"), ("ev_registrations", "*"))
+    )
+    vehicle = [name for name, _ in REGISTRATION_COLUMNS].index("dol_vehicle_id")
+    old = {row[vehicle]: row for row in register}
+    new = {row[2 + vehicle]: row[2:] for row in sorted(brute_force(lines)[0], key=lambda row: row[:2])}
+    new.pop(None, None)
+    wanted = {i: (*row, "kept") for i, row in old.items()} | {i: (*row, "replaced" if i in old else "added") for i, row in new.items()}
+    for _ in range(2):  # a rerun leaves the same register
+        rows = vehicles.run_merge_registration_extracts(spark, folder).collect()
+        assert len(rows) == len(wanted) and {row.dol_vehicle_id: tuple(row) for row in rows} == wanted
