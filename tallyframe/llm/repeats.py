@@ -10,7 +10,9 @@ its size, so only suffixes that can have such a factor are sorted:
    seed is dealt by its hash, with a hash of the bytes around it that one string
    could cover.
 2. If the same seed with the same bytes around it occurred earlier, all of these
-   bytes repeat. If a seed occurs in one place only, nothing there does.
+   bytes repeat. If a seed occurs in one place only, nothing there does. Copies that
+   a task already finds in the text it reads are settled there, so that a string
+   found everywhere does not send all its places to one task.
 3. Seeds with different bytes around them are left, mostly where a copy starts, ends
    or was edited. The suffixes near them are put in order, and those that agree with
    a neighbour for the least length are compared by position: the longest previous
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import gather, run_folder, slices
-from .words import Words
+from .words import Words, mix
 
 _NO_ID = -(1 << 63)
 _LAST = np.uint64((1 << 64) - 1)
@@ -57,7 +59,18 @@ def _seeds(texts: list[bytes], least: int, seed: int):
     found = np.flatnonzero((hashes == largest) & (largest > 0) & (hashes < _LAST))
     at, low = place[found], np.maximum(begin[found], place[found] - least + seed)
     around = words.segment_hashes(low, np.minimum(end[found], at + least)) + (at - low).astype(np.uint64)
-    return text[found], at - begin[found], hashes[found], around
+    return text[found], at - begin[found], hashes[found], np.maximum(around, 1)  # 0 marks a settled copy
+
+
+def _later_copies(hashes, around, doc, at) -> np.ndarray:
+    """Which seeds have a copy with the same surroundings at an earlier place."""
+    order = np.lexsort((at, doc, around, hashes))
+    same = (np.diff(hashes[order]) == 0) & (np.diff(around[order]) == 0)
+    first = np.maximum.accumulate(np.where(np.concatenate([[False], same]), 0, np.arange(len(order))))
+    later = np.zeros(len(order), bool)
+    first = order[first]
+    later[order] = (doc[order] != doc[first]) | (at[order] != at[first])
+    return later
 
 
 def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
@@ -75,6 +88,12 @@ def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
             for part in slices(batch, "text"):
                 text, at, hashes, around = _seeds(part["text"].cast(pa.binary()).fill_null(b"").to_pylist(), least, seed)
                 doc = part["doc"].to_numpy()[text]
+                if not len(doc):
+                    continue
+                # a settled copy has no surroundings left to compare, and any task can take it
+                settled = _later_copies(hashes, around, doc, at)
+                elsewhere = mix(around + at.astype(np.uint64) + doc.view(np.uint64))
+                hashes, around = np.where(settled, elsewhere, hashes), np.where(settled, np.uint64(0), around)
                 columns = hashes.view(np.int64), around.view(np.int64), doc, at.astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seed", "around", "doc", "at"])
 
@@ -83,17 +102,24 @@ def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
         if table is None:
             return
         columns = [table[c].to_numpy() for c in ("seed", "around", "doc", "at")]
-        order = np.lexsort(columns[::-1])
-        hashes, around, doc, at = (c[order] for c in columns)
-        new_seed = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-        new = new_seed | np.concatenate([[True], around[1:] != around[:-1]])
+        settled = columns[1] == 0
+        done = [c[settled] for c in columns]
+        order = np.lexsort([c[~settled] for c in columns[::-1]])
+        hashes, around, doc, at = (c[~settled][order] for c in columns)
+        new_seed = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
+        new = new_seed | np.concatenate([[True], around[1:] != around[:-1]])[: len(hashes)]
         group = np.cumsum(new_seed) - 1
-        several = np.bincount(group, new)[group] > 1
-        same = ~new & np.concatenate([[False], (doc[1:] == doc[:-1]) & (at[1:] == at[:-1])])  # a repeated row
+        several = (np.bincount(group, new) > 1)[group]
+        # a repeated row
+        same = ~new & np.concatenate([[False], (doc[1:] == doc[:-1]) & (at[1:] == at[:-1])])[: len(hashes)]
         keep = np.flatnonzero((~new | several) & ~same)
-        keep = keep[np.lexsort((at[keep], doc[keep]))]
-        columns = doc[keep], at[keep], np.where(new, hashes, 0)[keep], new[keep]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "at", "seed", "open"])
+        rows = [
+            np.concatenate([done[2], doc[keep]]), np.concatenate([done[3], at[keep]]),
+            np.concatenate([np.zeros_like(done[0]), np.where(new, hashes, 0)[keep]]),
+            np.concatenate([np.zeros(len(done[0]), bool), new[keep]]),
+        ]
+        order = np.lexsort((rows[1], rows[0]))
+        yield pa.RecordBatch.from_arrays([pa.array(r[order]) for r in rows], ["doc", "at", "seed", "open"])
 
     def surroundings(batches):
         for batch in batches:
