@@ -33,7 +33,10 @@ CLASSES = TOP + ENDINGS
 CONTEXT, WIDTH = 5, 16
 #: Words whose counts are sent to every task; the counts of rarer ones are joined.
 SHARED_WORDS = 1 << 20
+#: Tokens of one training step, and noise classes that each of them is told from.
 _BLOCK, _NOISE = 1024, 64
+#: Tokens that are scored at once: their scores stay in the processor's cache.
+_ROWS = 256
 #: Stands for the end of a text where words are told by their hash.
 _END = 0
 
@@ -143,28 +146,40 @@ def _contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _add(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add each row of ``values`` to the row of ``target`` with the given number."""
+def _totals(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows of ``values`` for each row number."""
     places = (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-    target += np.bincount(places, values.ravel(), target.size).reshape(target.shape)
+    return np.bincount(places, values.ravel(), count * WIDTH).reshape(count, WIDTH)
+
+
+def _guess(scaled: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The sum of the context vectors, given the vectors scaled for each distance."""
+    total = scaled[0][before[0]]
+    for i in range(1, CONTEXT):
+        total += scaled[i][before[i]]
+    return total
 
 
 def _train(model: Model, squares: list[np.ndarray], classes, contexts, noise: np.ndarray, rng, rate: float) -> None:
     """One pass over some tokens, with steps scaled by past gradients."""
     offset = np.log(_NOISE * noise).astype("f4")
     draws = np.searchsorted(np.cumsum(noise), rng.random((len(classes) // _BLOCK + 1, _NOISE))).clip(max=CLASSES - 1)
+    scaled, room = np.empty((CONTEXT, *model.seen.shape), "f4"), np.empty((_BLOCK, _NOISE), "f4")
     for step, start in enumerate(range(0, len(classes), _BLOCK)):
         target, before, drawn = classes[start : start + _BLOCK], contexts[:, start : start + _BLOCK], draws[step]
-        seen = model.seen[before]
-        guess = np.einsum("cbw,cw->bw", seen, model.scale)
+        guess = _guess(np.multiply(model.seen[None], model.scale[:, None], out=scaled), before)
         real = 1 / (1 + np.exp(offset[target] - model.bias[target] - (guess * model.next[target]).sum(1))) - 1
-        fake = 1 / (1 + np.exp(offset[drawn] - model.bias[drawn] - guess @ model.next[drawn].T))
-        back = real[:, None] * model.next[target] + fake @ model.next[drawn]
-        slopes = [np.zeros_like(p, dtype=float) for p in model.parts()]
-        _add(slopes[1], np.concatenate([target, drawn]), np.concatenate([real[:, None] * guess, fake.T @ guess]))
-        slopes[2] += np.bincount(target, real, CLASSES) + np.bincount(drawn, fake.sum(0), CLASSES)
-        _add(slopes[0], before.ravel(), (back[None] * model.scale[:, None]).reshape(-1, WIDTH))
-        slopes[3] += np.einsum("cbw,bw->cw", seen, back)
+        fake = np.matmul(guess, -model.next[drawn].T, out=room[: len(target)])
+        fake += offset[drawn] - model.bias[drawn]
+        np.reciprocal(np.add(np.exp(fake, out=fake), 1, out=fake), out=fake)
+        back = (real[:, None] * model.next[target] + fake @ model.next[drawn]).astype(float)
+        seen = [_totals(b, back, CLASSES + 1) for b in before]  # per distance, for both factors of the scaled vectors
+        slopes = [
+            sum(total * scale for total, scale in zip(seen, model.scale)),
+            _totals(target, real[:, None] * guess, CLASSES) + _totals(drawn, fake.T @ guess, CLASSES),
+            np.bincount(target, real, CLASSES) + np.bincount(drawn, fake.sum(0), CLASSES),
+            np.stack([(total * model.seen).sum(0) for total in seen]),
+        ]
         for value, slope, square in zip(model.parts(), slopes, squares):
             slope /= len(target)
             square += slope * slope
@@ -227,14 +242,14 @@ def _class_scores(model: Model, classes: np.ndarray, contexts: np.ndarray) -> np
     scaled = (model.seen[None] * model.scale[:, None]).astype("f4")
     after = np.concatenate([model.next.T, model.bias[None]]).astype("f4")
     # reused for every block: memory that is new each time costs more than the sums
-    guess, scores = np.ones((_BLOCK, WIDTH + 1), "f4"), np.empty((_BLOCK, CLASSES), "f4")
-    for start in range(0, len(classes), _BLOCK):
-        target, before = classes[start : start + _BLOCK], contexts[:, start : start + _BLOCK]
+    guess, scores = np.ones((_ROWS, WIDTH + 1), "f4"), np.empty((_ROWS, CLASSES), "f4")
+    for start in range(0, len(classes), _ROWS):
+        target, before = classes[start : start + _ROWS], contexts[:, start : start + _ROWS]
         size = len(target)
-        guess[:size, :WIDTH] = sum(scaled[i][before[i]] for i in range(CONTEXT))
+        guess[:size, :WIDTH] = _guess(scaled, before)
         block = np.matmul(guess[:size], after, out=scores[:size])
         own = block[np.arange(size), target]
-        out[start : start + _BLOCK] = own - np.log(np.einsum("tc->t", np.exp(block, out=block)))
+        out[start : start + _ROWS] = own - np.log(np.einsum("tc->t", np.exp(block, out=block)))
     return out
 
 
