@@ -50,6 +50,19 @@ def test_quality_counts_and_verdicts(spark):
     assert all(r.kept != r.base_failed for r in quality.judge(docs, none).collect())
 
 
+def test_toxic_texts_are_not_kept(spark):
+    # made-up texts: a toxic one has two words of a short list among many harmless ones
+    draw = random.Random(5)
+    words = [f"{a}{b}" for a in "river stone light green walk under".split() for b in range(40)]
+    slurs = ["zog", "vrak", "mulp"]
+    texts = [" ".join(draw.sample(words, 80) + draw.sample(slurs, 2) * (i % 4 == 0)) for i in range(240)]
+    labels = [(i, 1, int(i % 4 == 0)) for i in range(160)]
+    docs = frame(spark, texts)
+    model = quality.fit(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    kept = {r.doc_id for r in quality.judge(docs, model).where("kept").collect()}
+    assert kept == {i for i in range(240) if i % 4}  # also those without a label
+
+
 def lines_left(texts, least):
     """Keep the lines outside every run of at least ``least`` words that also starts earlier."""
     numbered = [[(n, line) for n, line in enumerate((t or "").split("\n")) if line.split()] for t in texts]
