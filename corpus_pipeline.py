@@ -28,17 +28,31 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add ``row``, which tells documents apart by id and text. No part of it is NULL, so
+    joins find documents without an id too; those come last."""
+    parts = F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("body")
+    return docs.withColumn("row", F.struct(*parts))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, limit=3)
-    first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    One without an id is kept only if no other of its group has one. Different texts
+    with the same id are documents of their own.
+    """
+    rows = _with_key(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle=3, limit=3)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    found = overlap.contained_items(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that contain a benchmark item, also those without an id; other texts
+    with the same id stay."""
+    rows = _with_key(docs)
+    found = overlap.contained_items(rows.select(F.col("row").alias("doc_id"), "text"), read(spark, folder, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
