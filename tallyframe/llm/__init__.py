@@ -13,6 +13,9 @@ joins and aggregation are Spark's.
 * ``quality``     - keep or reject documents by rules and a likelihood ratio
 * ``repeats``     - removal of byte strings that occur earlier in the corpus
 * ``simhash``     - groups of near-duplicate documents by fingerprint
+* ``chosen_path`` - groups of near-duplicate documents by common word sequences
+* ``periodic``    - removal of words that repeat with a fixed period
+* ``prefix_trie`` - the tree of conversation beginnings
 * ``warc``        - web archive files and their merged capture index
 * ``overlap``     - documents that contain benchmark items
 """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, line_runs, overlap, quality, repeats, scoring, simhash, token_files, warc
+from . import bpe, chat, chosen_path, line_runs, overlap, periodic, quality, repeats, scoring, simhash, token_files, warc
 from .batches import read, run_folder
 
 #: The vocabulary that the queries encode with.
@@ -108,3 +108,27 @@ def run_repeats(spark: SparkSession, folder: str) -> DataFrame:
     and a digest of what stays."""
     left = repeats.remove_repeats(read(spark, folder, "documents"), least=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by the share of three-word sequences that documents have in common."""
+    return chosen_path.similar_documents(read(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def collapse_digests(docs: DataFrame) -> DataFrame:
+    """Collapse periodic runs of words; per document the longest run, and digests of all
+    runs and of the words that stay."""
+    found = periodic.collapse_runs(docs, least=12, carry=["doc_id"])
+    # the longest run; of equal ones the first, then the one with the smaller period
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("early"), (-r["period"]).alias("small"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.early")).alias("start"),
+        F.col("best.length"),
+        (-F.col("best.small")).alias("period"),
+        F.expr("1000 * best.length div -best.small").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
