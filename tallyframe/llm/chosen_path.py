@@ -31,6 +31,8 @@ _RANDOM = np.random.Generator(np.random.PCG64(85)).integers(0, 1 << 64, (2, _FUN
 #: Sets that a small node holds at most, and levels at which a larger one branches again.
 #: After them it is compared in blocks.
 _NODE, _LEVELS = 4096, 3
+#: Rows of a key that are broadcast at most; a longer table is joined by a shuffle.
+_BROADCAST = 1_000_000
 #: Pairs of sketches that are compared at once.
 _PAIRS = 1 << 17
 
@@ -79,13 +81,20 @@ def _whole_sets(texts: list[bytes], size: int) -> list[pa.Array]:
     return [pa.array(_set_keys(values, bounds)), binary_slices(values, bounds)]
 
 
+def _measured(keys: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of ``keys``, marked for a broadcast if it is small enough, and its number of rows."""
+    keys = keys.checkpoint()
+    count = keys.count()
+    return (F.broadcast(keys) if count <= _BROADCAST else keys), count
+
+
 def _small_nodes(level: DataFrame) -> DataFrame:
     """All sets with a node that is small enough, after branching the others."""
     finished = []
     for depth in range(_LEVELS + 1):
-        large = level.groupBy("node").agg(F.count("*").alias("held")).where(F.col("held") > _NODE).checkpoint()
+        large, count = _measured(level.groupBy("node").agg(F.count("*").alias("held")).where(F.col("held") > _NODE))
         finished.append(level.join(large, "node", "left_anti").select("node", "set_key", "n_shingles", "sketch"))
-        if large.isEmpty():
+        if not count:
             return _union(finished)
         held = level.join(large, "node")
         if depth < _LEVELS:
@@ -213,7 +222,7 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 85, limi
     level = sets.select("set_key", "n_shingles", "sketch", F.posexplode("nodes").alias("tree", "node"))
     dealt = _small_nodes(level).repartition("node")
     families = dealt.mapInArrow(_families(percent, limit), "family long, set_key long").distinct().checkpoint()
-    bodies = sets.join(families.select("set_key").distinct(), "set_key", "left_semi").select("body")
+    bodies, _ = _measured(sets.join(families.select("set_key").distinct(), "set_key", "left_semi").select("body"))
     texts = rows.join(bodies, "body", "left_semi").select("text")
     whole = add_columns(texts, "set_key long, shingles binary", lambda t: _whole_sets(t, shingle), carry=[]).dropDuplicates(["set_key"])
     links = families.join(whole, "set_key").repartition("family").mapInArrow(_compare(percent), "a long, b long")
