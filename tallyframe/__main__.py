@@ -25,6 +25,8 @@ MODULES = [
     "tallyframe.plans.staff",
     "tallyframe.plans.enrolment",
     "tallyframe.plans.retail",
+    "tallyframe.plans.buyers",
+    "tallyframe.plans.events",
     "tallyframe.plans.text",
     "tallyframe.plans.vehicles",
     "tallyframe.streaming.runs",

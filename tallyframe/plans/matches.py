@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from ..functions.goals import counted_goal, final_stage, tournament_is
 from ..operators.groups import extremes, top_per_group
+from ..operators.links import link_strength
 from ..operators.sequence import previous_row, range_segments, running_sum
 from ..operators.sides import both_sides
 from ..sources.files import read_csv, write_csv, write_mode
 from ..sources.tables import read_table
-from ..workspace import job_folder
+from ..workspace import job_folder, work_root
 
 MATCH_KEYS = ["date", "home_team", "away_team"]
 
@@ -824,3 +825,35 @@ LEFT JOIN goal_scorers g ON g.date = r.date AND g.home_team = r.home_team AND g.
 GROUP BY ALL
 HAVING home_goals <> home_score OR away_goals <> away_score
 """
+
+
+# -------------------------------------------------------------- team strength
+
+def team_strength(results: DataFrame) -> DataFrame:
+    """Every team with its strength, wins and defeats.
+
+    A team gives its strength to the teams that beat it, by how often each did, so a win
+    counts for more against a strong team that seldom loses. 15% of all strength, and that
+    of undefeated teams, is dealt out evenly. A match with an unknown or a level score
+    counts for nothing, but its teams are rated; repeated results count again.
+    """
+    work_root(results.sparkSession)
+    home_won = F.col("home_score") > F.col("away_score")
+    decided = results.where(F.col("home_score") != F.col("away_score")).select(
+        F.when(home_won, F.col("away_team")).otherwise(F.col("home_team")).alias("source"),
+        F.when(home_won, F.col("home_team")).otherwise(F.col("away_team")).alias("target"),
+    )
+    defeats = decided.groupBy("source", "target").agg(F.count(F.lit(1)).alias("weight")).checkpoint()
+    teams = results.select(F.explode(F.array("home_team", "away_team")).alias("node")).distinct()
+    rated = link_strength(teams, defeats)
+    wins = defeats.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("wins"))
+    lost = defeats.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("defeats"))
+    return (
+        rated.join(wins, "node", "left").join(lost, "node", "left").fillna(0, ["wins", "defeats"])
+        .select(F.col("node").alias("team"), "strength", "wins", "defeats")
+    )
+
+
+def run_team_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`team_strength`."""
+    return team_strength(read_table(spark, folder, "match_results"))

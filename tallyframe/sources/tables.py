@@ -38,6 +38,7 @@ TABLE_SCHEMAS: dict[str, str] = {
     "staff": "name string, birth_year int, faculty string, sector string, salary double",
     "enrolled_students": "name string, student_id string, programme string, study_year int",
     "elective_choices": "course_id int, course_name string, student_id string",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 
 

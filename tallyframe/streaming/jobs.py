@@ -261,6 +261,40 @@ def read_segment_spend(spark: SparkSession, output: str) -> DataFrame:
     return latest_rows(spark, output, SEGMENT_SPEND_SCHEMA, ["gender", "age", "city_category"])
 
 
+HOURLY_EVENTS_SCHEMA = "hour timestamp_ntz, event_type string, n bigint"
+
+
+def hourly_events_stream(
+    events: DataFrame,
+    output: str,
+    checkpoint: str,
+    late: str = "2 days",
+    available_now: bool = True,
+    every: str = "10 seconds",
+) -> StreamingQuery:
+    """Events per hour and type, for events that arrive up to ``late`` after newer ones.
+
+    An hour leaves the state once the newest event is ``late`` past it, so the state holds
+    a bounded number of hours; its last count stays in the table. Events that come even
+    later are dropped, as are those without a time.
+    """
+    # a watermark needs a point in time; taking the stored time as UTC keeps hours apart in any session zone
+    parts = "year(ts), month(ts), day(ts), hour(ts)"
+    known = events.where(F.col("ts").isNotNull()).select(
+        "event_type", F.expr(f"make_timestamp_ntz({parts}, 0, 0)").alias("hour"), F.expr(f"make_timestamp({parts}, 0, 0, 'UTC')").alias("at")
+    )
+    counts = known.withWatermark("at", late).groupBy("at", "hour", "event_type").agg(F.count(F.lit(1)).alias("n"))
+
+    def shape(batch: DataFrame) -> DataFrame:
+        return batch.select("hour", "event_type", "n")
+
+    return _start(counts, _batch_writer(output, shape), checkpoint, available_now, every=every)
+
+
+def read_hourly_events(spark: SparkSession, output: str) -> DataFrame:
+    return latest_rows(spark, output, HOURLY_EVENTS_SCHEMA, ["hour", "event_type"])
+
+
 def ingest_registration_csv_stream(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, every: str = "10 seconds"
 ) -> StreamingQuery:

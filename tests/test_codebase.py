@@ -25,8 +25,8 @@ def test_no_row_at_a_time_paths():
 
 def test_driver_side_reads_are_single_values():
     # the only rows brought to the driver are single scalars (a batch number,
-    # a segment count)
-    allowed = {"jobs.py", "sequence.py"}
+    # a segment count, what a round changed)
+    allowed = {"jobs.py", "sequence.py", "links.py"}
     for path in SOURCES:
         text = path.read_text()
         if re.search(r"\.(collect|take|toLocalIterator)\(", text):

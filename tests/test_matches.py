@@ -1,9 +1,10 @@
+import numpy as np
 import pytest
 
 from tallyframe.plans import matches as m
 
 from .conftest import data_dir
-from .oracle import assert_same
+from .oracle import assert_same, duckdb_rows
 
 CASES = [
     (m.run_hat_tricks, m.HAT_TRICKS_SQL),
@@ -31,3 +32,30 @@ CASES = [
 def test_matches_agree_with_sql(spark, run, sql, scale):
     folder = f"{data_dir()}/{scale}"
     assert_same(run(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_team_strength_is_close_to_the_exact_solution(spark, scale):
+    folder = f"{data_dir()}/{scale}"
+    _, matches = duckdb_rows("SELECT home_team, away_team, home_score, away_score FROM match_results", folder)
+    teams = sorted({team for match in matches for team in match[:2]})
+    lost = np.zeros((len(teams), len(teams)))
+    for home, away, ours, theirs in matches:
+        if None not in (ours, theirs) and ours != theirs:
+            loser, winner = (away, home) if ours > theirs else (home, away)
+            lost[teams.index(winner), teams.index(loser)] += 1
+    share = np.where(lost.sum(0) > 0, lost / np.maximum(lost.sum(0), 1), 1 / len(teams))
+    exact = np.linalg.solve(np.eye(len(teams)) - 0.85 * share, np.full(len(teams), 0.15 / len(teams)))
+    found = {r.team: r for r in m.run_team_strength(spark, folder).collect()}
+    assert sorted(found) == teams
+    assert max(abs(found[t].strength / x - 1) for t, x in zip(teams, exact)) < 1e-3
+    assert [(found[t].wins, found[t].defeats) for t in teams] == list(zip(lost.sum(1), lost.sum(0)))
+
+
+def test_teams_without_a_decided_match_are_rated(spark):
+    rows = [("A", "B", 1, 1), ("B", "C", None, 2), ("C", "A", 2, 0)]
+    results = spark.createDataFrame(rows, "home_team string, away_team string, home_score int, away_score int")
+    found = {r.team: r.strength for r in m.team_strength(results).collect()}
+    assert found["A"] == pytest.approx(found["B"]) and found["C"] > found["A"]
+    assert sum(found.values()) == pytest.approx(1)
+    assert m.team_strength(results.limit(0)).count() == 0
