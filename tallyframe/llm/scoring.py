@@ -56,6 +56,8 @@ class Counts:
     least: int
 
     def classify(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        if not len(self.top):
+            return TOP + endings
         order = np.argsort(self.top)
         place = np.minimum(np.searchsorted(self.top, hashes, sorter=order), len(self.top) - 1)
         return np.where(self.top[order[place]] == hashes, order[place], TOP + endings)
@@ -79,7 +81,8 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and ending of every token, an end after each text included, and the number
     of tokens before each text."""
     words = Words(texts, lower=True)
-    tail = words.buffer[words.ends - 1].astype(np.int64) * 37 + words.buffer[words.ends - 2]
+    before = np.where(words.ends - words.starts > 1, words.buffer[words.ends - 2], 0)
+    tail = words.buffer[words.ends - 1].astype(np.int64) * 37 + before
     after = words.first[1:]
     return np.insert(words.hashes, after, _END), np.insert(tail % ENDINGS, after, 0), words.first + np.arange(len(words.first))
 
@@ -124,14 +127,16 @@ def summarise(counts: DataFrame, shared: int = SHARED_WORDS) -> Counts:
     for i, row in enumerate(top):
         table[:, i] = row.n, 1
         table[:, TOP + row.ending] -= table[:, i]
-    # the smallest count whose words, with all more frequent ones, are few enough to share
-    frequencies = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("m")).collect()
-    least, room = 10_001, shared
+    # the smallest count whose words, with all more frequent ones, are few enough to share;
+    # counts over 10,000 are taken together from one power of two to the next
+    step = F.when(F.col("n") > 10_000, F.expr("shiftleft(1L, int(log2(n)))")).otherwise(F.col("n"))
+    frequencies = counts.groupBy(F.greatest(step, F.least("n", F.lit(10_000))).alias("n")).agg(F.count("*").alias("m")).collect()
+    least, room = np.iinfo(np.int64).max, shared
     for row in sorted(frequencies, key=lambda row: -row.n):
         if row.m > room:
             break
         least, room = row.n, room - row.m
-    sent = counts.where(F.col("n") >= least).select("word", "n").toArrow()
+    sent = counts.where(F.col("n") >= int(least)).select("word", "n").toArrow()
     words, n = sent["word"].to_numpy().view(np.uint64), sent["n"].to_numpy()
     order = np.argsort(words)
     return Counts(int(table[0].sum()), int(table[1].sum()), table[0], table[1], words[order], n[order], heads.view(np.uint64), least)
@@ -301,7 +306,7 @@ def score(docs: DataFrame, train_on: str, shared: int = SHARED_WORDS) -> DataFra
     )
     scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    seldom = table.where(F.col("n") < counts.least).select("word", "n")
+    seldom = table.where(F.col("n") < int(counts.least)).select("word", "n")
     rare = rare.join(seldom, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_share"),

@@ -104,7 +104,10 @@ def _block(docs: list[tuple[int, bytes, int]], bits: int) -> bytes:
     return head + b"".join(t.tobytes() for t in table) + b"".join(p for _, p, _ in docs)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id: str = "doc_id", text: str = "text") -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int, id: str = "doc_id", text: str = "text",
+    block_ids: int = BLOCK_IDS, file_blocks: int = 128,
+) -> None:
     """Encode ``text`` and write it to ``folder`` in ascending order of ``id``.
 
     ``tokenizer`` is the path of a vocabulary file that every worker can read
@@ -113,14 +116,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     text is a document of only that id; a NULL ``id`` comes first; repeated
     rows are repeated documents. An empty table gives files without documents.
     Documents are dealt to files by range of ``id``, sorted within the task and
-    encoded as they are written, so the texts are shuffled once.
+    encoded as they are written, so the texts are shuffled once. A block ends once it
+    has ``block_ids`` ids and a file after ``file_blocks`` blocks, which keeps files small
+    enough to be read as one value.
     """
 
     def run(batches):
         table = library(tokenizer)
         bits = max(table.bits, end_id.bit_length())
         end = np.array([end_id], "<u4")
-        held, count, total, at, starts = [], 0, 0, 0, []
+        held, count, total, at, starts, files = [], 0, 0, 0, [], 0
 
         def close():
             nonlocal held, count, at
@@ -129,6 +134,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             held, count, at = [], 0, at + len(block) + 1
             return pa.RecordBatch.from_pydict({"raw": pa.array([block], pa.binary())})
 
+        def finish():
+            nonlocal total, at, starts, files
+            tail = np.array([*starts, len(starts)], "<u8").tobytes() + struct.pack(">Q", total) + b"TOKF"
+            total, at, starts, files = 0, 0, [], files + 1
+            return pa.RecordBatch.from_pydict({"raw": pa.array([tail], pa.binary())})
+
         for batch in batches:
             for part in slices(batch, "text", TEXT_BYTES):
                 every, bounds = table.pieces.encode(part["text"].cast(pa.binary()).fill_null(b"").to_pylist())
@@ -136,17 +147,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                     ids = np.concatenate([every[a:b], end])
                     held.append((number, pack(ids, bits), len(ids)))
                     count, total = count + len(ids), total + len(ids)
-                    if count >= BLOCK_IDS:
+                    if count >= block_ids:
                         yield close()
+                        if len(starts) == file_blocks:
+                            yield finish()
         if held:
             yield close()
-        tail = np.array([*starts, len(starts)], "<u8").tobytes() + struct.pack(">Q", total) + b"TOKF"
-        yield pa.RecordBatch.from_pydict({"raw": pa.array([tail], pa.binary())})
+        if starts or not files:
+            yield finish()
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
     raw = ordered.mapInArrow(run, "raw binary").select(F.col("raw").cast("string"))
-    raw.write.option("lineSep", "\0").text(folder)
+    # a row is a block or the end of a file, so this cuts files where they end
+    raw.write.option("lineSep", "\0").option("maxRecordsPerFile", file_blocks + 1).text(folder)
 
 
 def blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, memoryview, int]]:
@@ -171,7 +185,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for file, before, content in zip(*(batch[c].to_pylist() for c in ("file", "before", "content"))):
+            for before, content in zip(*(batch[c].to_pylist() for c in ("before", "content"))):
                 for numbers, counts, offsets, packed, bits in blocks(content):
                     starts = before + np.cumsum(counts).astype(np.int64) - counts.astype(np.int64)
                     before += int(counts.sum())
@@ -183,12 +197,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         "token_ids": pa.array(ids, pa.binary()),
                     })
 
-    files = spark.read.format("binaryFile").load(folder).withColumn(
-        "file", F.regexp_extract("path", r"part-(\d+)", 1).cast("long")
-    )
-    totals = files.select("file", F.conv(F.hex(F.expr("substring(content, -13, 8)")), 16, 10).cast("long").alias("ids"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    before = totals.select("file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
-    return files.join(before, "file").select("file", "before", "content").mapInArrow(
+    files = spark.read.format("binaryFile").load(folder).select("path", "content")
+    place = [F.regexp_extract("path", r"part-(\d+)-.*-c(\d+)", i).cast("long") for i in (1, 2)]
+    totals = files.select("path", *place, F.conv(F.hex(F.expr("substring(content, -13, 8)")), 16, 10).cast("long").alias("ids"))
+    totals = totals.toDF("path", "task", "piece", "ids")
+    earlier = Window.orderBy("task", "piece").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    before = totals.select("path", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
+    # one row per file; without the broadcast the contents of all files would be shuffled
+    return files.join(F.broadcast(before), "path").select("before", "content").mapInArrow(
         run, "doc_id long, start long, n_tokens long, token_ids binary"
     )

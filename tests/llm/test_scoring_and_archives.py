@@ -34,6 +34,25 @@ def test_scores(spark, shared):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)  # less negative is better
 
 
+def test_scores_without_training_documents(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, None)], "doc_id long, text string")
+    found = {r.doc_id: r for r in scoring.score(docs, "doc_id > 5").collect()}
+    assert (found[1].n_tokens, found[1].n_known, found[1].train_tokens, found[2].n_tokens) == (4, 0, 0, 1)
+    assert all(math.isfinite(r.score) and r.base_score == pytest.approx(0) for r in found.values())
+    assert scoring.score(docs.where("doc_id > 5"), "true").count() == 0
+
+
+def test_words_sent_to_tasks_keep_their_limit(spark):
+    counts = spark.createDataFrame([(i + 1, 0, 20_000 + i) for i in range(10)] + [(99, 0, 70_000)], "word long, ending long, n long")
+    assert len(scoring.summarise(counts, shared=5).words) == 1
+    assert len(scoring.summarise(counts, shared=11).words) == 11
+
+
+def test_class_of_a_short_word_is_its_own():
+    hashes, endings, _ = scoring._tokens([b"a\ta\na a", b"a"])
+    assert len(set(endings[hashes != 0].tolist())) == 1
+
+
 def test_archives_and_index(spark, scratch):
     page = "<p>" + "é" * 60
     rows = [(3, "http://b.org/x", page), (1, "https://www.B.org/a?q", page), (2, None, page), (5, "http://a.b.org:8080/\n", "short"),

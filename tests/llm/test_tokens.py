@@ -1,5 +1,6 @@
 """Encoding against the tokenizers library, decoding, and the packed files."""
 
+import glob
 import os
 import random
 
@@ -57,10 +58,12 @@ def test_packing_round_trip(bits):
     assert (token_files.unpack(packed, 1001, bits) == ids).all()
 
 
-def test_token_files_keep_order_and_places(spark, scratch, library):
+@pytest.mark.parametrize("file_blocks", [128, 2])
+def test_token_files_keep_order_and_places(spark, scratch, library, file_blocks):
     rows = [(i if i else None, t) for i, t in enumerate(texts())]
     docs = spark.createDataFrame(random.Random(1).sample(rows, len(rows)), "doc_id long, text string").repartition(5)
-    token_files.write_token_files(docs, f"{scratch}/out", TOKENIZER, end_id=2)
+    token_files.write_token_files(docs, f"{scratch}/out", TOKENIZER, end_id=2, block_ids=500, file_blocks=file_blocks)
+    assert (len(glob.glob(f"{scratch}/out/part-*")) > 5) == (file_blocks == 2)
     found = {r.doc_id: r for r in token_files.read_token_files(spark, f"{scratch}/out").collect()}
     start = 0
     for number, text in rows:
@@ -75,3 +78,10 @@ def test_empty_tables(spark, scratch):
     assert bpe.decode(bpe.encode(none, TOKENIZER), TOKENIZER).count() == 0
     token_files.write_token_files(none, f"{scratch}/out", TOKENIZER, end_id=2)
     assert token_files.read_token_files(spark, f"{scratch}/out").count() == 0
+
+
+def test_file_contents_are_not_shuffled(spark, scratch):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    token_files.write_token_files(docs, f"{scratch}/out", TOKENIZER, end_id=2)
+    plan = token_files.read_token_files(spark, f"{scratch}/out")._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
