@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.files import write_mode
-from ..sources.registration_csv import ingest_registration_csv, parse_registration_lines
+from ..sources.registration_csv import GOOD, OUTCOME, classify_lines, data_lines, ingest_registration_csv
 from ..sources.tables import read_table
 from ..workspace import job_folder
 
@@ -216,10 +216,11 @@ def merge_registration_extracts(register: DataFrame, lines: DataFrame) -> DataFr
     The last good line of a vehicle, by file name and line number, replaces its row
     as a whole. Copies in the register are equal, so any one is taken.
     """
-    delivered = parse_registration_lines(lines)[0].where(F.col("dol_vehicle_id").isNotNull())
-    newest = delivered.groupBy("dol_vehicle_id").agg(
-        F.max_by(F.struct(*register.columns), F.struct("file_name", "line_no")).alias("__new")
-    )
+    # bad lines go after the aggregation: a filter before it would parse each line once more for every column
+    delivered = classify_lines(data_lines(lines))
+    place = F.when((F.col(OUTCOME) == GOOD) & F.col("dol_vehicle_id").isNotNull(), F.struct("file_name", "line_no"))
+    newest = delivered.groupBy("dol_vehicle_id").agg(F.max_by(F.struct(*register.columns), place).alias("__new"))
+    newest = newest.where(F.col("__new").isNotNull())
     old = register.groupBy("dol_vehicle_id").agg(F.any_value(F.struct(*register.columns)).alias("__old"))
     row = F.coalesce("__new", "__old")
     change = F.when(F.col("__new").isNull(), "kept").when(F.col("__old").isNull(), "added").otherwise("replaced")

@@ -11,7 +11,7 @@ from tallyframe.sources.registration_csv import (
     ingest_registration_csv,
     parse_registration_lines,
 )
-from tallyframe.sources.tables import table_path
+from tallyframe.sources.tables import TABLE_SCHEMAS, table_path
 
 from .conftest import data_dir
 
@@ -165,3 +165,10 @@ def test_merged_register(spark, scale):
     for _ in range(2):  # a rerun leaves the same register
         rows = vehicles.run_merge_registration_extracts(spark, folder).collect()
         assert len(rows) == len(wanted) and {row.dol_vehicle_id: tuple(row) for row in rows} == wanted
+
+
+def test_merge_parses_each_line_once(spark):
+    register = spark.createDataFrame([], TABLE_SCHEMAS["ev_registrations"])
+    lines = spark.createDataFrame([], TABLE_SCHEMAS["ev_registration_csv"])
+    plan = vehicles.merge_registration_extracts(register, lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("csv") == 1
