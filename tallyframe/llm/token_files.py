@@ -31,12 +31,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .batches import slices
-from .pieces import PIECES, TEXT_BYTES, PieceTable, plain_words
+from .pieces import TEXT_BYTES, PieceTable, plain_words
 
 _BLOCK = struct.Struct("<4sIIQ")
 _NO_ID = -(1 << 63)
 #: Token ids that a block holds before the next one starts.
 BLOCK_IDS = 1 << 20
+#: Plain words that a worker remembers beside the pieces they stand in.
+_WORDS = 200_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -77,7 +79,7 @@ class Library:
     def learn(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
         plain = list(map(plain_words, pieces))
-        if len(self.words) > PIECES:
+        if len(self.words) > _WORDS:
             self.words = {"": b""}
         words = list({w for found in plain if found for w in found}.difference(self.words))
         ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
