@@ -105,7 +105,8 @@ def _small_nodes(level: DataFrame) -> DataFrame:
             # blocks of half a node's size, of which every two meet in one node
             held = held.withColumn("blocks", F.ceil(2 * F.col("held") / _NODE)).withColumn("block", F.expr("pmod(xxhash64(set_key), blocks)"))
             nodes = F.transform(F.expr("sequence(0L, blocks - 1)"), lambda b: F.xxhash64("node", F.least("block", b), F.greatest("block", b)))
-        level = held.select("tree", F.explode(nodes).alias("node"), "set_key", "n_shingles", "sketch")
+        # written, so that the whole first level is not built again for each further one
+        level = held.select("tree", F.explode(nodes).alias("node"), "set_key", "n_shingles", "sketch").checkpoint()
     return _union([*finished, level.select("node", "set_key", "n_shingles", "sketch")])
 
 

@@ -31,14 +31,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .batches import slices
-from .pieces import TEXT_BYTES, PieceTable, plain_words
+from .pieces import PIECES, TEXT_BYTES, PieceTable, plain_words
 
 _BLOCK = struct.Struct("<4sIIQ")
 _NO_ID = -(1 << 63)
 #: Token ids that a block holds before the next one starts.
 BLOCK_IDS = 1 << 20
-#: Plain words that a worker remembers beside the pieces they stand in.
-_WORDS = 200_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -79,7 +77,7 @@ class Library:
     def learn(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
         plain = list(map(plain_words, pieces))
-        if len(self.words) > _WORDS:
+        if len(self.words) > PIECES:
             self.words = {"": b""}
         words = list({w for found in plain if found for w in found}.difference(self.words))
         ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
@@ -165,7 +163,7 @@ def write_token_files(
     raw.write.option("lineSep", "\0").option("maxRecordsPerFile", file_blocks + 1).text(folder)
 
 
-def blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, memoryview, int]]:
+def blocks(content: bytes | pa.Buffer) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, memoryview, int]]:
     """Per block of a file: document ids, token counts, byte offsets, packed ids, bits."""
     view = memoryview(content)
     count = int.from_bytes(view[-21:-13], "little")
@@ -187,8 +185,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for before, content in zip(*(batch[c].to_pylist() for c in ("before", "content"))):
-                for numbers, counts, offsets, packed, bits in blocks(content):
+            for before, content in zip(batch["before"].to_pylist(), batch["content"]):
+                for numbers, counts, offsets, packed, bits in blocks(content.as_buffer()):
                     starts = before + np.cumsum(counts).astype(np.int64) - counts.astype(np.int64)
                     before += int(counts.sum())
                     ids = [unpack(packed[o:], n, bits).tobytes() for o, n in zip(offsets.tolist(), counts.tolist())]
