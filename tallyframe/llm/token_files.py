@@ -184,6 +184,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def run(batches):
+        # a worker that wrote files before remembers much that reading doesn't need
+        library.cache_clear()
         for batch in batches:
             for before, content in zip(batch["before"].to_pylist(), batch["content"]):
                 for numbers, counts, offsets, packed, bits in blocks(content.as_buffer()):
