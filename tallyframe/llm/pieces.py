@@ -34,10 +34,10 @@ def plain_words(piece: str) -> tuple[str, str] | None:
 
 class PieceTable:
     """Remembers the ids of pieces; ``learn`` gives those of new ones, as little-endian
-    32-bit integers."""
+    32-bit integers. After ``limit`` pieces it forgets all and begins anew."""
 
-    def __init__(self, learn: Callable[[list[str]], list[bytes]]):
-        self.learn = learn
+    def __init__(self, learn: Callable[[list[str]], list[bytes]], limit: int = PIECES):
+        self.learn, self.limit = learn, limit
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +46,7 @@ class PieceTable:
         _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         raw = words.buffer.tobytes()
         pieces = [raw[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-        if len(self.known) > PIECES:
+        if len(self.known) > self.limit:
             self.known.clear()
         new = [p for p in pieces if p not in self.known]
         self.known.update(zip(new, self.learn([p.decode() for p in new]), strict=True))

@@ -31,12 +31,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .batches import slices
-from .pieces import PIECES, TEXT_BYTES, PieceTable, plain_words
+from .pieces import TEXT_BYTES, PieceTable, plain_words
 
 _BLOCK = struct.Struct("<4sIIQ")
 _NO_ID = -(1 << 63)
 #: Token ids that a block holds before the next one starts.
 BLOCK_IDS = 1 << 20
+#: Pieces of text, and plain words in them, that a worker remembers.
+_PIECES = 500_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -72,12 +74,12 @@ class Library:
         self.last[[number for token, number in vocab.items() if token.endswith(suffix)]] = True
         self.bits = max(len(self.last) - 1, 1).bit_length()
         self.words = {"": b""}
-        self.pieces = PieceTable(self.learn)
+        self.pieces = PieceTable(self.learn, _PIECES)
 
     def learn(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
         plain = list(map(plain_words, pieces))
-        if len(self.words) > PIECES:
+        if len(self.words) > _PIECES:
             self.words = {"": b""}
         words = list({w for found in plain if found for w in found}.difference(self.words))
         ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
@@ -187,6 +189,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         # a worker that wrote files before remembers much that reading doesn't need
         library.cache_clear()
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             for before, content in zip(batch["before"].to_pylist(), batch["content"]):
                 for numbers, counts, offsets, packed, bits in blocks(content.as_buffer()):
                     starts = before + np.cumsum(counts).astype(np.int64) - counts.astype(np.int64)
