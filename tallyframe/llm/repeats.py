@@ -14,9 +14,10 @@ its size, so only suffixes that can have such a factor are sorted:
    a task already finds in the text it reads are settled there, so that a string
    found everywhere does not send all its places to one task.
 3. Seeds with different bytes around them are left, mostly where a copy starts, ends
-   or was edited. The suffixes near them are put in order, and those that agree with
-   a neighbour for the least length are compared by position: the longest previous
-   factor is long enough for all but the earliest of them.
+   or was edited. The suffixes near them are put in order. The longest previous
+   factor of a suffix is shared with the nearest one above or below it in that order
+   that starts earlier in the corpus, so it is long enough if one of these two agrees
+   with it for the least length.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import work_root
 from .batches import gather, run_folder, slices
 from .words import Words, mix
 
-_NO_ID = -(1 << 63)
 _LAST = np.uint64((1 << 64) - 1)
 
 
@@ -73,6 +74,22 @@ def _later_copies(hashes, around, doc, at) -> np.ndarray:
     return later
 
 
+def _long_factors(suffixes: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which suffixes, cut to one length, have a previous factor of that length: a smaller
+    place before or after them in suffix order, with no other suffix between."""
+    order = np.argsort(suffixes, kind="stable")
+    agree = suffixes[order[1:]] == suffixes[order[:-1]]
+    near = np.concatenate([agree, [False]]) | np.concatenate([[False], agree])
+    # steps between suffixes that differ are larger than any place, so minima stay within equal ones
+    step = np.cumsum(np.concatenate([[0], ~agree]))[near] * (int(place.max()) + 1)
+    order = order[near]
+    above = np.minimum.accumulate(place[order] - step) + step
+    below = np.minimum.accumulate((place[order] + step)[::-1])[::-1] - step
+    found = np.zeros(len(suffixes), bool)
+    found[order] = np.minimum(above, below) < place[order]
+    return found
+
+
 def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
     """``doc`` and ``spans``, an array of ``low`` and ``high``, for documents with repeated bytes.
 
@@ -144,6 +161,9 @@ def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
         begin = np.cumsum(size) - size
         raw = np.frombuffer(b"".join(pieces) + bytes(least), np.uint8)
         views = np.lib.stride_tricks.sliding_window_view(raw, least)
+        by_place = np.lexsort((at, doc))
+        place = np.empty(len(at), np.int64)
+        place[by_place] = np.cumsum(np.concatenate([[0], (np.diff(doc[by_place]) != 0) | (np.diff(at[by_place]) != 0)]))
         repeats = np.zeros((len(at), reach + 3), bool)
         for back in range(reach + 1):  # strings that start this many bytes before their seed
             start = at - low - back
@@ -151,17 +171,7 @@ def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
             if not len(rows):
                 continue
             suffixes = np.ascontiguousarray(views[begin[rows] + start[rows]]).view(f"S{least}").ravel()
-            order = np.argsort(suffixes, kind="stable")
-            agree = suffixes[order[1:]] == suffixes[order[:-1]]
-            near = np.concatenate([agree, [False]]) | np.concatenate([[False], agree])
-            run = np.cumsum(np.concatenate([[True], ~agree]))[near]
-            some = rows[order[near]]
-            by_place = np.lexsort((at[some], doc[some], run))
-            run, some = run[by_place], some[by_place]
-            before = np.concatenate([[False], run[1:] == run[:-1]])
-            head = np.maximum.accumulate(np.where(before, 0, np.arange(len(run)))) if len(run) else run
-            later = before & ((doc[some] != doc[some[head]]) | (at[some] != at[some[head]]))
-            repeats[some[later], back + 1] = True
+            repeats[rows[_long_factors(suffixes, place[rows])], back + 1] = True
         row, edge = np.nonzero(np.diff(repeats, axis=1))
         row, first, last = row[::2], edge[::2], edge[1::2] - 1
         columns = doc[row], (at[row] - last).astype(np.int32), (at[row] - first + least).astype(np.int32)
@@ -179,6 +189,23 @@ def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
     return copied.unionByName(compared).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a number in ``doc`` that tells apart different texts with the same id.
+
+    Numbers follow the order of ``doc_id``, then of a hash of the text. Ids that are all
+    different are such numbers already; otherwise the texts are shuffled once more.
+    """
+    ids = rows.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if ids.where("n > 1 or doc_id is null").isEmpty():
+        return rows.withColumn("doc", F.col("doc_id"))
+    key = ["no_id", "id", "body"]
+    rows = rows.select("*", F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("body"))
+    order = [F.desc("no_id"), "id", "body"]
+    numbers = rows.select(*key).distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = numbers.withColumn("doc", F.monotonically_increasing_id()).checkpoint()
+    return rows.join(numbers, key).select("doc_id", "text", "doc")
+
+
 def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans``
     (removed runs) for every row of ``docs`` (``doc_id``, ``text``).
@@ -186,10 +213,13 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     Texts are taken as UTF-8; a cut can fall inside a character. A string counts
     as a repeat when it starts earlier in the same document or occurs in one with
     a smaller ``doc_id`` (NULL comes first). What repeats is judged on the input.
-    Rows with the same ``doc_id`` count as one document and are cut alike. A NULL
-    text is empty, and texts shorter than ``least`` bytes stay whole.
+    Different texts with the same ``doc_id``, or without one, are documents of their
+    own, in the order of a hash of the text; rows that repeat both are one document
+    and are cut alike. A NULL text is empty, and texts shorter than ``least`` bytes
+    stay whole.
     """
-    rows = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    work_root(docs.sparkSession)
+    rows = _numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")))
     by_doc = rows.repartition("doc")  # one shuffle of the texts serves both joins
     spans = repeated_spans(rows, by_doc, least)
 
@@ -212,6 +242,5 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
                     ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
                 )
 
-    joined = by_doc.join(spans, "doc", "left")
-    joined = joined.select(F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), "text", "spans")
+    joined = by_doc.join(spans, "doc", "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

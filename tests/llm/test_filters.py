@@ -116,6 +116,21 @@ def test_byte_repeats(spark, least):
     assert repeats.remove_repeats(frame(spark, texts).limit(0), least).count() == 0
 
 
+def test_repeats_among_texts_with_the_same_id_or_none(spark):
+    draw = random.Random(8)
+    part = ["".join(draw.choices("abcdefgh", k=45)) for _ in range(6)]
+    unlike = lambda: "".join(draw.choices("rstuvwxyz", k=25))
+    rows = [(i, unlike() + draw.choice(part) + unlike() + draw.choice(part)) for i in [None] * 9 + [4] * 9 + [-(1 << 63), 5, 5]]
+    rows += [(None, None), (None, ""), *rows[:3], *rows[10:12]]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 30).collect()
+    signed = lambda text: (xxhash.xxh64_intdigest((text or "").encode(), 42) + (1 << 63)) % (1 << 64)
+    order = sorted({(i, t or "") for i, t in rows}, key=lambda r: (r[0] is not None, r[0] or 0, signed(r[1])))
+    left = dict(zip(order, bytes_left([t for _, t in order], 30)))
+    expected = Counter((i, *left[i, t or ""]) for i, t in rows)
+    assert Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found) == expected
+    assert any(row[3] for row in expected)
+
+
 def test_near_duplicates(spark):
     draw = random.Random(9)
     words = [f"w{i}" for i in range(400)]
