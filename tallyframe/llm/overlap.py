@@ -6,9 +6,10 @@ word is used twice. A passage whose sentences were moved around is covered just
 as well as one in its first order.
 
 Windows of as many words as the shortest tile are the seeds. A filter of fixed
-size over the items' seeds drops most text in the scan of the documents, and a
-join on the seeds finds the candidate pairs. Documents that share the same
-passages are compared once.
+size over the items' seeds drops most text in the scan of the documents. An item
+that must share r of its s seeds shares one of any s - r + 1, so candidate pairs come
+from a join on that many of its rarest seeds: a phrase that stands in most items and
+documents makes no pairs. Documents that share the same passages are compared once.
 """
 
 from __future__ import annotations
@@ -93,10 +94,28 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     ))
     flags = np.zeros(3 << _BITS, bool)
     places = seeds.select(F.explode(parts).alias("place")).distinct()
-    flags[[row.place for row in places.collect()]] = True  # at most one row per flag
+    flags[places.toArrow()["place"].to_numpy()] = True  # at most one row per flag
     return flags
 
 
+def candidates(passages: DataFrame, items: DataFrame, least: int, coverage: float) -> DataFrame:
+    """Pairs of ``key`` and ``item`` whose ``seeds`` overlap enough for tiles to cover the
+    item, and some others: every pair shares one of the item's rarest seeds.
+
+    ``items`` has ``item``, ``words`` and ``seeds``, and ``passages`` has ``key`` and ``seeds``.
+    """
+    seeds = items.select("item", F.size("words").alias("item_words"), F.explode("seeds").alias("seed"))
+    # Tiles of at least `least` words that cover c words hold at least c / least seeds.
+    held = passages.select("key", F.explode("seeds").alias("seed"))
+    common = seeds.join(held.groupBy("seed").agg(F.count("*").alias("n")), "seed", "left")
+    by_rarity = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "seed")))
+    needed = F.ceil(F.col("item_words") * coverage / least - 1e-9).cast("int")
+    rarest = common.groupBy("item", "item_words").agg(by_rarity.alias("seeds")).select(
+        "item", F.explode(F.slice("seeds", 1, F.greatest(F.size("seeds") - F.greatest(needed, F.lit(1)) + 1, F.lit(0)))).alias("s")
+    ).where("s.n > 0").select("item", "s.seed")
+    return held.join(rarest, "seed").select("key", "item").distinct()
+
+
 def contained_items(
     docs: DataFrame, items: DataFrame, least: int = 5, coverage: float = 0.8
 ) -> DataFrame:
@@ -120,8 +139,8 @@ def contained_items(
 
     bench = add_columns(items.select("item_id", "text"), "words array<long>, seeds array<long>", item_words, carry=["item_id"])
     bench = bench.where("size(seeds) > 0").select("item_id", "words", "seeds", F.xxhash64("words").alias("item")).checkpoint()
-    seeds = bench.dropDuplicates(["item"]).select("item", F.size("words").alias("item_words"), F.explode("seeds").alias("seed"))
-    flags = docs.sparkSession.sparkContext.broadcast(_seed_filter(seeds))
+    items_once = bench.dropDuplicates(["item"]).select("item", "words", "seeds")
+    flags = docs.sparkSession.sparkContext.broadcast(_seed_filter(items_once.select(F.explode("seeds").alias("seed"))))
 
     def shared(batches):
         for batch in batches:
@@ -148,23 +167,20 @@ def contained_items(
     found = found.withColumn("key", F.xxhash64("passage")).checkpoint()
     passages = found.groupBy("key").agg(F.any_value("passage").alias("passage"), F.any_value("seeds").alias("seeds"))
 
-    # Tiles of at least `least` words that cover c words hold at least c / least seeds.
-    pairs = (
-        passages.select("key", F.explode("seeds").alias("seed")).join(seeds, "seed")
-        .groupBy("key", "item").agg(F.count("*").alias("n"), F.first("item_words").alias("item_words"))
-        .where(F.col("n") * least >= F.col("item_words") * coverage).select("key", "item")
-    )
+    pairs = candidates(passages, items_once, least, coverage)
 
     def compare(batches):
         for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("passage", "words")))
-            matched = [sum(t[2] for t in tile(np.array(p), np.array(w), least)) for p, w in rows]
+            matched = []
+            for passage, own, words, seeds in zip(*(batch[c] for c in ("passage", "own", "words", "seeds"))):
+                passage, own, words, seeds = (x.values.to_numpy() for x in (passage, own, words, seeds))
+                enough = np.isin(seeds, own).sum() * least >= len(words) * coverage
+                matched.append(sum(t[2] for t in tile(passage, words, least)) if enough else 0)
             yield pa.RecordBatch.from_arrays([batch["key"], batch["item"], pa.array(matched, pa.int64())], ["key", "item", "matched_words"])
 
-    items_once = bench.dropDuplicates(["item"]).select("item", "words")
     tiled = (
-        pairs.join(passages.select("key", "passage"), "key").join(items_once, "item")
-        .select("key", "item", "passage", "words").mapInArrow(compare, "key long, item long, matched_words long")
+        pairs.join(passages.select("key", "passage", F.col("seeds").alias("own")), "key").join(items_once, "item")
+        .select("key", "item", "passage", "own", "words", "seeds").mapInArrow(compare, "key long, item long, matched_words long")
     )
     result = tiled.join(bench.select("item", "item_id", F.size("words").cast("long").alias("item_words")), "item")
     result = result.where(F.col("matched_words") >= coverage * F.col("item_words"))

@@ -24,6 +24,8 @@ from .batches import gather
 #: Payloads below this many bytes are stored again each time.
 LEAST_REVISIT_BYTES = 100
 _FEED = 1 << 16
+#: Bytes of records that are written together, and how many such pieces a file holds.
+PIECE_BYTES, FILE_PIECES = 1 << 22, 32
 
 INDEX = (
     "url_key string, captured_at string, page_id long, url string, record_type string, refers_to long, "
@@ -68,7 +70,7 @@ def _record(page: int | None, url: str, time: str, payload: bytes, digest: str,
     member = _gzip(raw)
     # Spark ends each row with a zero byte. A gzip member ends with one unless its
     # content is very long; then an empty member follows, which always does.
-    return (member if member[-1] == 0 else member + _gzip(b""))[:-1]
+    return member if member[-1] == 0 else member + _gzip(b"")
 
 
 def _gzip(raw: bytes) -> bytes:
@@ -76,7 +78,10 @@ def _gzip(raw: bytes) -> bytes:
     return packer.compress(raw) + packer.flush()
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: str = "timestamp'1970-01-01'") -> None:
+def write_archives(
+    pages: DataFrame, folder: str, captured_at: str = "timestamp'1970-01-01'",
+    piece_bytes: int = PIECE_BYTES, file_pieces: int = FILE_PIECES,
+) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to ``folder``.
 
     ``captured_at`` is a SQL expression for the time of capture. Among payloads
@@ -84,6 +89,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = "timestamp'
     the smallest ``page_id`` is written in full and the others refer to it.
     Repeats of that page are written in full as well, as are rows without a
     ``page_id``. A NULL ``html`` is an empty payload, a NULL ``url`` an empty URL.
+    A file ends after ``file_pieces`` pieces, each of which ends once it holds
+    ``piece_bytes``; that keeps files small enough to be read as one value.
     """
     rows = pages.select(
         "page_id",
@@ -97,14 +104,24 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = "timestamp'
     marked = rows.join(firsts, "digest", "left").withColumn("first", F.when(F.col("page_id") > F.col("first"), F.col("first")))
 
     def run(batches):
+        held, size = [], 0
+
+        def piece():
+            return pa.RecordBatch.from_pydict({"raw": pa.array([b"".join(held)[:-1]], pa.binary())})
+
         for batch in batches:
             for row in batch.to_pylist():
                 payload = row["html"].encode()
-                raw = _record(row["page_id"], row["url"], row["time"], payload, row["digest"], row["first"])
-                yield pa.RecordBatch.from_pydict({"raw": pa.array([raw], pa.binary())})
+                held.append(_record(row["page_id"], row["url"], row["time"], payload, row["digest"], row["first"]))
+                size += len(held[-1])
+                if size >= piece_bytes:
+                    yield piece()
+                    held, size = [], 0
+        if held:
+            yield piece()
 
     raw = marked.mapInArrow(run, "raw binary").select(F.col("raw").cast("string"))
-    raw.write.option("lineSep", "\0").text(folder)
+    raw.write.option("lineSep", "\0").option("maxRecordsPerFile", file_pieces).text(folder)
 
 
 def _members(content: bytes) -> Iterator[tuple[int, int, bytes]]:

@@ -208,3 +208,14 @@ def test_overlap_finds_rearranged_items_only(spark):
     }
     assert overlap.contained_items(frame(spark, texts).limit(0), items).count() == 0
     assert overlap.contained_items(frame(spark, texts), items.limit(0)).count() == 0
+
+
+def test_a_phrase_that_all_share_makes_no_candidates(spark):
+    phrase = [1, 2, 3]  # made-up seeds: every item and passage holds these three
+    items = [(i, list(range(30)), phrase + [100 * i + n for n in range(10, 33)]) for i in range(1, 41)]
+    passages = [(k, phrase + ([100 * k + n for n in range(10, 14)] if k <= 5 else [])) for k in range(1, 301)]
+    found = overlap.candidates(
+        spark.createDataFrame(passages, "key long, seeds array<long>"),
+        spark.createDataFrame(items, "item long, words array<long>, seeds array<long>"), 5, 0.8,
+    )
+    assert sorted((r.key, r.item) for r in found.collect()) == [(k, k) for k in range(1, 6)]

@@ -75,6 +75,14 @@ def test_archives_and_index(spark, scratch):
         assert r.url.encode() in gzip.decompress(raw)
 
 
+def test_long_archives_are_cut_into_files(spark, scratch):
+    pages = spark.range(60).selectExpr("id as page_id", "'http://a.org' as url", "repeat(cast(id as string), 300) as html")
+    warc.write_archives(pages.coalesce(1), f"{scratch}/cut", piece_bytes=2000, file_pieces=2)
+    assert len(glob.glob(f"{scratch}/cut/part-*")) > 3
+    found = warc.index_runs(spark, f"{scratch}/cut").collect()
+    assert sorted((r.page_id, r.payload_bytes) for r in found) == [(i, 300 * len(str(i))) for i in range(60)]
+
+
 def test_merge_of_sorted_runs():
     draw = random.Random(8)
     for _ in range(100):
