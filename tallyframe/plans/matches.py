@@ -9,6 +9,9 @@ repeated result counts once per copy.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -563,6 +566,51 @@ WHERE NOT EXISTS (
 """
 
 
+def match_dates(goals: DataFrame, results: DataFrame) -> DataFrame:
+    """Goal rows as stored, with ``known`` (a result has their date and teams) and
+    ``match_date``: where none has, the date of the only result of these teams one day
+    before or after. It is NULL if both days or neither have one.
+    """
+    shift = F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("shift")
+    near = results.select("date", "home_team", "away_team", shift)
+    other = F.when(F.col("shift") != 0, F.col("date"))
+    near = near.select(F.date_add("date", F.col("shift")).alias("day"), "home_team", "away_team", "shift", other.alias("other"))
+    near = near.groupBy(F.col("day").alias("date"), "home_team", "away_team").agg(
+        F.bool_or(F.col("shift") == 0).alias("exact"), F.min("other").alias("first"), F.max("other").alias("last")
+    )
+    known = F.coalesce("exact", F.lit(False))
+    only = F.when(~known & (F.col("first") == F.col("last")), F.col("first"))
+    return goals.join(near, MATCH_KEYS, "left").select(*goals.columns, known.alias("known"), only.alias("match_date"))
+
+
+def reattach_lost_goals(goals: DataFrame, results: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write all goals to ``path`` (Parquet), dated as the match they belong to where it was
+    found, and return those that join no result, as stored, with their ``match_date``.
+    With ``replace`` an earlier table there is replaced; otherwise a folder is an error."""
+    dated = match_dates(goals, results)
+    right = dated.withColumn("date", F.coalesce("match_date", "date")).select(*goals.columns)
+    right.write.mode(write_mode(replace)).parquet(path)
+    return dated.where(~F.col("known")).drop("known")
+
+
+def run_reattach_lost_goals(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`reattach_lost_goals` on the tables in ``folder``, replacing this job's
+    earlier table of goals."""
+    goals, results = (read_table(spark, folder, name) for name in ("goal_scorers", "match_results"))
+    return reattach_lost_goals(goals, results, job_folder(spark, "reattach_lost_goals", folder), replace=True)
+
+
+REATTACH_LOST_GOALS_SQL = """
+WITH keys AS (SELECT DISTINCT date, home_team, away_team FROM match_results),
+lost AS (SELECT * FROM goal_scorers g WHERE NOT EXISTS (
+    SELECT 1 FROM keys k WHERE k.date = g.date AND k.home_team = g.home_team AND k.away_team = g.away_team))
+SELECT l.*, (SELECT CASE WHEN count(*) = 1 THEN min(k.date) END FROM keys k
+             WHERE k.home_team = l.home_team AND k.away_team = l.away_team
+               AND (k.date = l.date - 1 OR k.date = l.date + 1)) AS match_date
+FROM lost l
+"""
+
+
 def conflicting_results(results: DataFrame) -> DataFrame:
     """Validation: match keys (date, home_team, away_team) that occur with more
     than one score, with the number of rows (``copies``) and of distinct
@@ -857,3 +905,109 @@ def team_strength(results: DataFrame) -> DataFrame:
 def run_team_strength(spark: SparkSession, folder: str) -> DataFrame:
     """Read the tables from ``folder`` and run :func:`team_strength`."""
     return team_strength(read_table(spark, folder, "match_results"))
+
+
+# -------------------------------------------------------------- title holders
+
+_MATCH_ORDER = [*MATCH_KEYS, "home_score", "away_score"]
+
+
+def _in_order(matches: pd.DataFrame) -> Iterator[tuple]:
+    """Date, teams, winner and loser of each match; both are None after a draw."""
+    for date, home, away, ours, theirs in matches.sort_values(_MATCH_ORDER)[_MATCH_ORDER].itertuples(index=False):
+        yield date, (home, away), *((None, None) if ours == theirs else (home, away) if ours > theirs else (away, home))
+
+
+def _passes(matches: pd.DataFrame) -> pd.DataFrame:
+    """Who has the title after a range of matches, by who had it before (None: nobody yet).
+    Teams that keep it are left out."""
+    after = {None: None}
+    for *_, winner, loser in reversed(list(_in_order(matches))):
+        if winner is not None:
+            after[loser] = after[None] = after.get(winner, winner)
+    return pd.DataFrame({"range": matches["__seg"].iloc[0], "before": list(after), "after": list(after.values())}, dtype=object)
+
+
+def _holders(passes: pd.DataFrame) -> pd.DataFrame:
+    """Who has the title before each range."""
+    holder, rows = None, []
+    for number, changes in passes.groupby("range"):
+        rows.append((number, holder))
+        changes = {None if pd.isna(b) else b: a for b, a in zip(changes["before"], changes["after"])}
+        holder = changes.get(holder, holder)
+    return pd.DataFrame(rows, columns=["__seg", "entering"], dtype=object)
+
+
+def _reigns(matches: pd.DataFrame) -> pd.DataFrame:
+    """The reigns, or parts of them, in a range of matches; number 0 began before it."""
+    entering = matches["entering"].iloc[0]
+    holder = None if pd.isna(entering) else entering
+    rows = [[0, holder, None, None, None, 0]]
+    for date, teams, winner, loser in _in_order(matches):
+        if winner is not None and holder in (None, loser):
+            rows[-1][4] = date if holder else None
+            rows.append([len(rows), winner, holder, date, None, 0])
+            holder = winner
+        elif holder in teams:
+            rows[-1][5] += 1
+    reigns = pd.DataFrame(rows, columns=["number", "holder", "taken_from", "won_on", "lost_on", "defences"], dtype=object)
+    return reigns.assign(range=matches["__seg"].iloc[0])
+
+
+def title_holders(results: DataFrame, ranges: int | None = None) -> DataFrame:
+    """The reigns of an unofficial title that passes to whoever beats its holder.
+
+    The winner of the first match that is not a draw is the first holder. Matches follow
+    each other by date, teams and score. Repeated rows are one match, a corrected score is
+    another; unknown scores and teams that play themselves are left out.
+
+    Matches are cut into ``ranges`` of about equal size (by default as many as shuffle
+    partitions). Each range is read twice: first to find where the title ends up for every
+    team that could bring it in, then, once the real holder is known, for its reigns. One
+    task links the ranges, with at most one row per range and team.
+    """
+    matches = results.select(*_MATCH_ORDER).dropna().where(F.col("home_team") != F.col("away_team")).distinct()
+    cut = range_segments(matches.withColumn("__all", F.lit(0)), "__all", _MATCH_ORDER, ranges).drop("__all")
+    passes = cut.groupBy("__seg").applyInPandas(_passes, "range int, before string, after string")
+    holders = passes.groupBy().applyInPandas(_holders, "__seg int, entering string")
+    parts = cut.join(holders, "__seg", "left").groupBy("__seg").applyInPandas(
+        _reigns, "number long, holder string, taken_from string, won_on date, lost_on date, defences long, range int"
+    ).where("holder is not null").checkpoint()
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    begun = parts.groupBy("range").agg(F.max("number").alias("n")).select("range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begun"))
+    return parts.join(begun, "range").groupBy((F.col("begun") + F.col("number")).alias("reign")).agg(
+        F.any_value("holder").alias("holder"), *(F.max(c).alias(c) for c in ("taken_from", "won_on", "lost_on")),
+        F.sum("defences").alias("defences"),
+    )
+
+
+def run_title_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the tables from ``folder`` and run :func:`title_holders`."""
+    return title_holders(read_table(spark, folder, "match_results"))
+
+
+TITLE_HOLDERS_SQL = """
+WITH RECURSIVE played AS (
+    SELECT row_number() OVER (ORDER BY date, home_team, away_team, home_score, away_score) AS k, *
+    FROM (SELECT DISTINCT date, home_team, away_team, home_score, away_score FROM match_results
+          WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND home_team <> away_team)
+),
+decided AS (
+    SELECT k, date, CASE WHEN home_score > away_score THEN home_team ELSE away_team END AS winner,
+           CASE WHEN home_score > away_score THEN away_team ELSE home_team END AS loser
+    FROM played WHERE home_score <> away_score
+),
+steps AS (
+    SELECT d.k, d.date, d.winner, d.loser, n.k AS next_k, n.date AS next_date
+    FROM decided d ASOF LEFT JOIN decided n ON d.winner = n.loser AND d.k < n.k
+),
+reigns AS (
+    SELECT 1 AS reign, CAST(NULL AS VARCHAR) AS taken_from, steps.* FROM steps WHERE k = (SELECT min(k) FROM decided)
+    UNION ALL
+    SELECT r.reign + 1, s.loser, s.* FROM reigns r JOIN steps s ON s.k = r.next_k
+)
+SELECT CAST(reign AS BIGINT) AS reign, winner AS holder, taken_from, date AS won_on, next_date AS lost_on,
+       (SELECT count(*) FROM played p WHERE (p.home_team = r.winner OR p.away_team = r.winner)
+           AND p.k > r.k AND p.k < coalesce(r.next_k, 9000000000)) AS defences
+FROM reigns r
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import blank_line, line_tokens, word_total
+from ..operators.groups import top_per_group
 from ..sources.tables import read_table
 
 
@@ -222,3 +223,45 @@ WHERE rtrim(line, ' ') <> ''
 GROUP BY doc_id, line
 HAVING count(*) > 1
 """
+
+
+def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each document that tell it apart, with ``rank``, count ``n`` and ``score``.
+
+    A word scores its count in the document times the natural logarithm of all documents
+    over those that contain it, rounded to six decimals. Ties go to the smaller word, and
+    words of every document are left out. Words are what stands between spaces; rows with
+    the same document and line number are copies.
+
+    The join on the word has a hot key for each common one; adaptive execution splits
+    such a key, since the other side holds one row per word.
+    """
+    total = lines.select("doc_id").distinct().count()
+    once = lines.dropDuplicates(["doc_id", "line_no"])
+    words = once.select("doc_id", F.explode(F.split("line", " ")).alias("word")).where("word != ''")
+    counts = words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") < total)
+    score = F.round(F.col("n") * F.log(F.lit(total) / F.col("d")), 6)
+    scored = counts.join(spread, "word").select("doc_id", "word", "n", score.alias("score"))
+    best = top_per_group(scored, ["doc_id"], [F.desc("score"), F.asc("word")], k, method="row_number")
+    return best.select("doc_id", "rank", "word", "n", "score")
+
+
+def run_document_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the table from ``folder`` and run :func:`document_keywords`."""
+    return document_keywords(read_table(spark, folder, "note_lines"))
+
+
+DOCUMENT_KEYWORDS_SQL = """
+WITH once AS (SELECT doc_id, line_no, min(line) AS line FROM note_lines GROUP BY doc_id, line_no),
+words AS (SELECT doc_id, unnest(string_split(line, ' ')) AS word FROM once),
+counts AS (SELECT doc_id, word, count(*) AS n FROM words WHERE word <> '' GROUP BY doc_id, word),
+spread AS (SELECT word, count(*) AS d FROM counts GROUP BY word),
+total AS (SELECT count(DISTINCT doc_id) AS docs FROM note_lines),
+scored AS (
+    SELECT doc_id, word, n, round(n * ln(docs / d), 6) AS score
+    FROM counts JOIN spread USING (word), total WHERE d < docs
+)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, score
+FROM scored QUALIFY rank <= 10
+"""

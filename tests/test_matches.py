@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tallyframe.plans import matches as m
+from tallyframe.sources.tables import read_table
 
 from .conftest import data_dir
 from .oracle import assert_same, duckdb_rows
@@ -24,6 +25,8 @@ CASES = [
     (m.run_goals_by_match_period, m.GOALS_BY_MATCH_PERIOD_SQL),
     (m.run_penalty_share_by_scorer, m.PENALTY_SHARE_BY_SCORER_SQL),
     (m.run_comeback_wins, m.COMEBACK_WINS_SQL),
+    (m.run_reattach_lost_goals, m.REATTACH_LOST_GOALS_SQL),
+    (m.run_title_holders, m.TITLE_HOLDERS_SQL),
 ]
 
 
@@ -59,3 +62,29 @@ def test_teams_without_a_decided_match_are_rated(spark):
     assert found["A"] == pytest.approx(found["B"]) and found["C"] > found["A"]
     assert sum(found.values()) == pytest.approx(1)
     assert m.team_strength(results.limit(0)).count() == 0
+
+
+def test_a_title_passes_from_range_to_range(spark):
+    folder = f"{data_dir()}/odd"
+    found = m.title_holders(read_table(spark, folder, "match_results"), ranges=7)
+    assert_same(found, m.TITLE_HOLDERS_SQL, folder)
+    assert m.title_holders(read_table(spark, folder, "match_results").limit(0)).count() == 0
+
+
+def test_goals_are_written_with_the_date_of_their_match(spark, scratch):
+    keys = "cast(date as date) as date, home_team, away_team"
+    results = spark.createDataFrame(
+        [("2020-01-02", "A", "B"), ("2020-01-02", "A", "B"), ("2020-01-04", "A", "B"), ("2020-03-01", "C", "D")],
+        "date string, home_team string, away_team string",
+    ).selectExpr(*keys.split(", "))
+    days = ["2020-01-01", "2020-01-02", "2020-01-03", "2020-01-05", "2020-02-29", "2020-01-06"]
+    goals = spark.createDataFrame(
+        [(day, *(("C", "D") if day == "2020-02-29" else ("A", "B")), day) for day in days],
+        "date string, home_team string, away_team string, scorer string",
+    ).selectExpr(*keys.split(", "), "scorer")
+    lost = m.reattach_lost_goals(goals, results, f"{scratch}/goals")
+    text = lambda date: date and date.isoformat()
+    right = {"2020-01-01": "2020-01-02", "2020-01-03": None, "2020-01-05": "2020-01-04", "2020-02-29": "2020-03-01", "2020-01-06": None}
+    assert {r.scorer: text(r.match_date) for r in lost.collect()} == right
+    written = {r.scorer: text(r.date) for r in spark.read.parquet(f"{scratch}/goals").collect()}
+    assert written == {day: right.get(day) or day for day in days}

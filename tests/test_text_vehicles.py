@@ -15,6 +15,7 @@ CASES = [
     (t.run_top_words, t.TOP_WORDS_SQL),
     (t.run_document_text_stats, t.DOCUMENT_TEXT_STATS_SQL),
     (t.run_repeated_lines_per_document, t.REPEATED_LINES_PER_DOCUMENT_SQL),
+    (t.run_document_keywords, t.DOCUMENT_KEYWORDS_SQL),
     (v.run_cities_by_make, v.CITIES_BY_MAKE_SQL),
     (v.run_top_cities_in_raw_lines, v.TOP_CITIES_IN_RAW_LINES_SQL),
     (v.run_county_mean_model_year, v.COUNTY_MEAN_MODEL_YEAR_SQL),
