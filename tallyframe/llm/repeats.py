@@ -183,7 +183,8 @@ def repeated_spans(docs: DataFrame, by_doc: DataFrame, least: int) -> DataFrame:
     seeds.mapInArrow(sort_out, "doc long, at int, seed long, open boolean").write.parquet(found)
     sorted_out = spark.read.parquet(found)
     left = sorted_out.where("open").groupBy("doc").agg(F.collect_list(F.struct("at", "seed")).alias("seeds"))
-    cut = by_doc.join(left, "doc").select("doc", "text", "seeds").mapInArrow(surroundings, "seed long, doc long, at int, bytes binary")
+    # all columns of by_doc, as in the other join: Spark only shares a shuffle of the same columns
+    cut = by_doc.join(left, "doc").select(*by_doc.columns, "seeds").mapInArrow(surroundings, "seed long, doc long, at int, bytes binary")
     compared = cut.repartition("seed").mapInArrow(compare, "doc long, low int, high int")
     copied = sorted_out.where("not open").select("doc", F.greatest(F.col("at") - reach, F.lit(0)).alias("low"), (F.col("at") + least).alias("high"))
     return copied.unionByName(compared).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
@@ -220,7 +221,9 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     """
     work_root(docs.sparkSession)
     rows = _numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")))
-    by_doc = rows.repartition("doc")  # one shuffle of the texts serves both joins
+    # a column that can't be NULL gets no filter in the joins, so one shuffle of the texts serves both
+    rows = rows.withColumn("doc", F.coalesce("doc", F.lit(0)))
+    by_doc = rows.repartition("doc")
     spans = repeated_spans(rows, by_doc, least)
 
     def cut(batches):
@@ -242,5 +245,5 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
                     ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
                 )
 
-    joined = by_doc.join(spans, "doc", "left").select("doc_id", "text", "spans")
+    joined = by_doc.join(spans, "doc", "left").select(*by_doc.columns, "spans")
     return joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -131,6 +131,16 @@ def test_repeats_among_texts_with_the_same_id_or_none(spark):
     assert any(row[3] for row in expected)
 
 
+def test_texts_are_shuffled_once(spark, scratch):
+    frame(spark, ODD).write.parquet(f"{scratch}/texts")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = repeats.remove_repeats(spark.read.parquet(f"{scratch}/texts"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "ReusedExchange [doc_id" in plan
+
+
 def test_near_duplicates(spark):
     draw = random.Random(9)
     words = [f"w{i}" for i in range(400)]
