@@ -14,8 +14,9 @@ from .words import Words
 
 #: Pieces that a worker remembers.
 PIECES = 800_000
-#: Bytes of text whose distinct pieces are looked up together.
-TEXT_BYTES = 1 << 21
+#: Bytes of text whose distinct pieces are looked up together. For a moment, the arrays
+#: of positions and hashes take many times as much memory.
+TEXT_BYTES = 1 << 19
 _MARKS = ".,;:!?*#%&$|"
 
 
@@ -34,26 +35,42 @@ def plain_words(piece: str) -> tuple[str, str] | None:
 
 class PieceTable:
     """Remembers the ids of pieces; ``learn`` gives those of new ones, as little-endian
-    32-bit integers. After ``limit`` pieces it forgets all and begins anew."""
+    32-bit integers. After ``limit`` pieces it forgets all and begins anew.
+
+    Pieces are told apart by their 64-bit hashes. A few large arrays hold these in order and
+    the ids, which takes much less memory than an object for each piece."""
 
     def __init__(self, learn: Callable[[list[str]], list[bytes]], limit: int = PIECES):
         self.learn, self.limit = learn, limit
-        self.known: dict[bytes, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts = self.ends = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def add(self, hashes: np.ndarray, places: np.ndarray, found: list[bytes]) -> None:
+        """Remember the ids of new pieces; ``places`` says where their hashes belong."""
+        ends = len(self.ids) + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)
+        starts = np.concatenate([[len(self.ids)], ends[:-1]])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
+        self.hashes = np.insert(self.hashes, places, hashes)
+        self.starts, self.ends = np.insert(self.starts, places, starts), np.insert(self.ends, places, ends)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and where each text starts and ends in it."""
         words = Words(texts)
-        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        raw = words.buffer.tobytes()
-        pieces = [raw[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-        if len(self.known) > self.limit:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        self.known.update(zip(new, self.learn([p.decode() for p in new]), strict=True))
-        found = [self.known[p] for p in pieces]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        begins = np.cumsum(sizes) - sizes
-        counts = sizes[which]
+        hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > self.limit:
+            self.forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.searchsorted(self.hashes, hashes, "right") == at
+        if new.any():
+            raw, places = memoryview(words.buffer), first[new]
+            pieces = [str(raw[a:b], "utf-8") for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist())]
+            self.add(hashes[new], at[new], self.learn(pieces))
+            at = np.searchsorted(self.hashes, hashes)
+        begins, counts = self.starts[at], (self.ends[at] - self.starts[at])[which]
         bounds = np.concatenate([[0], np.cumsum(counts)])
         places = np.repeat(begins[which] - bounds[:-1], counts) + np.arange(bounds[-1])
-        return np.frombuffer(b"".join(found), "<u4")[places], bounds[words.first]
+        return self.ids[places], bounds[words.first]

@@ -38,7 +38,7 @@ _NO_ID = -(1 << 63)
 #: Token ids that a block holds before the next one starts.
 BLOCK_IDS = 1 << 20
 #: Pieces of text, and plain words in them, that a worker remembers.
-_PIECES = 500_000
+_PIECES = 2_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -73,23 +73,26 @@ class Library:
         self.last = np.zeros(max(vocab.values()) + 1, bool)
         self.last[[number for token, number in vocab.items() if token.endswith(suffix)]] = True
         self.bits = max(len(self.last) - 1, 1).bit_length()
-        self.words = {"": b""}
+        self.words = PieceTable(self.spell, _PIECES)
         self.pieces = PieceTable(self.learn, _PIECES)
 
-    def learn(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece as little-endian 32-bit integers."""
-        plain = list(map(plain_words, pieces))
-        if len(self.words) > _PIECES:
-            self.words = {"": b""}
-        words = list({w for found in plain if found for w in found}.difference(self.words))
+    def spell(self, words: list[str]) -> list[bytes]:
+        """The ids of each plain word as little-endian 32-bit integers."""
         ids = np.array(self.library.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
         ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
         raw = ids.tobytes()
-        self.words.update(zip(words, (raw[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        return [raw[a:b] for a, b, _ in zip([0, *ends[:-1]], ends, words, strict=True)]
+
+    def learn(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as little-endian 32-bit integers."""
+        plain = list(map(plain_words, pieces))
+        ids, bounds = self.words.encode([" ".join(found).encode() for found in plain if found])
+        raw, bounds = ids.tobytes(), (4 * bounds).tolist()
+        known = iter([raw[a:b] for a, b in zip(bounds, bounds[1:])])
         rest = [p for p, found in zip(pieces, plain) if not found]
         encoded = self.library.encode_batch_fast(rest, add_special_tokens=False)
         others = iter([np.array(e.ids, "<u4").tobytes() for e in encoded])
-        return [self.words[found[0]] + self.words[found[1]] if found else next(others) for found in plain]
+        return [next(known if found else others) for found in plain]
 
 
 @functools.lru_cache(maxsize=2)

@@ -3,12 +3,14 @@
 import glob
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tallyframe.llm import bpe, token_files
+from tallyframe.llm.pieces import PieceTable
 from tallyframe.llm.queries import TOKENIZER
 
 # Made-up texts: special tokens written out, marks, odd white space and scripts.
@@ -50,6 +52,30 @@ def test_automaton_accepts_one_path_per_word():
     assert not automaton.arc(0, 1) and not automaton.arc(0, 0) and automaton.arc(3, 0)
 
 
+def test_remembered_pieces_take_little_memory_and_are_learned_once():
+    learned = []
+
+    def learn(pieces):
+        learned.extend(pieces)
+        return [np.array([int(p), len(p)][: int(p) % 3], "<u4").tobytes() for p in pieces]
+
+    table = PieceTable(learn, limit=50_000)
+    table.encode([b"1"])
+    learned.clear()
+    tracemalloc.start()
+    for start in range(0, 40_000, 10_000):
+        texts = [f"{i} {max(i - 5_000, 0)}".encode() for i in range(start, start + 10_000)]
+        ids, bounds = table.encode(texts)
+        expected = [[x for p in t.decode().split() for x in [int(p), len(p)][: int(p) % 3]] for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected
+    assert sorted(map(int, learned)) == [0, *range(2, 40_000)]
+    learned.clear()
+    del ids, bounds, texts, expected
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 64 * 40_000
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001, dtype=np.uint64).astype("<u4")
