@@ -580,7 +580,8 @@ def match_dates(goals: DataFrame, results: DataFrame) -> DataFrame:
     )
     known = F.coalesce("exact", F.lit(False))
     only = F.when(~known & (F.col("first") == F.col("last")), F.col("first"))
-    return goals.join(near, MATCH_KEYS, "left").select(*goals.columns, known.alias("known"), only.alias("match_date"))
+    # near has three days for each result, many more bytes than Spark expects from the size of the file
+    return goals.join(near.hint("merge"), MATCH_KEYS, "left").select(*goals.columns, known.alias("known"), only.alias("match_date"))
 
 
 def reattach_lost_goals(goals: DataFrame, results: DataFrame, path: str, replace: bool = False) -> DataFrame:

@@ -64,6 +64,15 @@ def test_teams_without_a_decided_match_are_rated(spark):
     assert m.team_strength(results.limit(0)).count() == 0
 
 
+def plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_results_near_lost_goals_do_not_pass_through_the_driver(spark):
+    goals, results = (read_table(spark, f"{data_dir()}/sf0.01", name) for name in ("goal_scorers", "match_results"))
+    assert "Broadcast" not in plan(m.match_dates(goals, results))
+
+
 def test_a_title_passes_from_range_to_range(spark):
     folder = f"{data_dir()}/odd"
     found = m.title_holders(read_table(spark, folder, "match_results"), ranges=7)
