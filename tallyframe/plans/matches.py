@@ -898,7 +898,7 @@ def team_strength(results: DataFrame) -> DataFrame:
     wins = defeats.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("wins"))
     lost = defeats.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("defeats"))
     return (
-        rated.join(wins, "node", "left").join(lost, "node", "left").fillna(0, ["wins", "defeats"])
+        rated.join(wins.hint("merge"), "node", "left").join(lost.hint("merge"), "node", "left").fillna(0, ["wins", "defeats"])
         .select(F.col("node").alias("team"), "strength", "wins", "defeats")
     )
 

@@ -73,6 +73,22 @@ def test_results_near_lost_goals_do_not_pass_through_the_driver(spark):
     assert "Broadcast" not in plan(m.match_dates(goals, results))
 
 
+def test_strengths_do_not_pass_through_the_driver(spark, monkeypatch):
+    results = read_table(spark, f"{data_dir()}/sf0.01", "match_results")
+    kind, plans = type(results), []
+    checkpoint = kind.checkpoint
+
+    def noted(rows):
+        kept = checkpoint(rows)
+        plans.append(plan(rows))
+        return kept
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    rated = m.team_strength(results)
+    rated.collect()
+    assert len(plans) > 4 and not any("Broadcast" in p for p in [*plans, plan(rated)])
+
+
 def test_a_title_passes_from_range_to_range(spark):
     folder = f"{data_dir()}/odd"
     found = m.title_holders(read_table(spark, folder, "match_results"), ranges=7)
